@@ -1,0 +1,6 @@
+-- Ids holding more than one property row, with their row count.
+SELECT id_persona, count(*) AS properties
+FROM property_titles
+WHERE id_persona IS NOT NULL
+GROUP BY id_persona
+HAVING count(*) > 1

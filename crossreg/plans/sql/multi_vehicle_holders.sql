@@ -1,0 +1,6 @@
+-- People over the vehicle limit with their matched plate count.
+SELECT p.id_persona, count(x.dominio) AS plates
+FROM person_data p
+JOIN vehicle_titles x ON x.id_persona = p.id_persona
+GROUP BY p.id_persona
+HAVING count(x.dominio) > 2
