@@ -131,8 +131,8 @@ _ROSTER_COLUMNS = (
     "otro_municipio", "prov_orig", "telefono", "ocupacion", "descr_trabajo", "cod_actividad",
     "actividad", "local_actividad", "prov_actividad", "obra", "coop_proyecto", "cuit_orig",
     "resolucion", "campo1", "periodo_original", "prog", "montoprg", "montoredles",
-    "monto_orig", "estado_sintys", "tipo_prestacion_sintys", "tipo_beneficiario_sintys",
-    "canal_financiacion_sintys", "subprograma_sintys",
+    "monto_orig", "estado_sist", "tipo_prestacion_sist", "tipo_beneficiario_sist",
+    "canal_financiacion_sist", "subprograma_sist",
 )
 
 _VEHICLE_COLUMNS = (

@@ -103,7 +103,7 @@ def typed(value: Column, sql_type: str) -> Column:
         return value
     if sql_type == "date":
         return F.when(F.regexp_like(value, F.lit(_ISO_DATE)),
-                      F.try_to_date(value, F.lit("yyyy-MM-dd")))
+                      F.try_to_date(value, "yyyy-MM-dd"))
     return F.when(is_number_text(value, sql_type), value.try_cast(sql_type))
 
 
