@@ -254,3 +254,27 @@ BENEFIT_MEMBERS = ("PNC", "RUBPS", "ASIGNACIONES")
 
 #: Every member a delivery is expected to hold, data tables first.
 EXPECTED_MEMBERS = tuple(DATA_MEMBERS) + CODE_TABLES
+
+
+def _spark_types():
+    from pyspark.sql import types as T
+    return {
+        "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+        "double": T.DoubleType(), "date": T.DateType(), "boolean": T.BooleanType(),
+        "timestamp": T.TimestampType(), "binary": T.BinaryType(),
+    }
+
+
+def spark_type(name: str):
+    """The Spark data type for a catalog type name (``bigint``, ``string`` ...)."""
+    return _spark_types()[name]
+
+
+def schema_of(ddl: str):
+    """A ``StructType`` from ``"name type, name type"`` text, without needing a session."""
+    from pyspark.sql.types import StructField, StructType
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, spark_type(type_name)))
+    return StructType(fields)

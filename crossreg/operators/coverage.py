@@ -32,21 +32,24 @@ def registry_sources(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]
     return out
 
 
-def registry_bits(registries: list[tuple[str, DataFrame]], extra: list[tuple[DataFrame, Column]] = ()) -> DataFrame:
+def registry_bits(registries: list[tuple[str, DataFrame]], extra: list[tuple[DataFrame, Column]] = (),
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """``(id_persona, bits)``: bit ``i`` set when the person is in the ``i``-th registry."""
-    return key_bits([(df, bit(i)) for i, (_, df) in enumerate(registries)] + list(extra))
+    return key_bits([(df, bit(i)) for i, (_, df) in enumerate(registries)] + list(extra), by=by)
 
 
-def _sex_hub(enrollees: DataFrame, persons: DataFrame) -> DataFrame:
+def _sex_hub(enrollees: DataFrame, persons: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Enrollee rows paired with every sex code the person has (null when unmatched)."""
-    codes = persons.where(F.col(KEY).isNotNull()).select(KEY, F.col("sexo").alias("sexo_code")).distinct()
-    hub = enrollees.select(KEY, F.col("prov_actividad").alias("provincia"), "localidad")
-    return left_join_skipping_null_keys(hub, codes, KEY)
+    codes = (persons.where(F.col(KEY).isNotNull())
+             .select(*by, KEY, F.col("sexo").alias("sexo_code")).distinct())
+    hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "localidad")
+    return left_join_skipping_null_keys(hub, codes, KEY, by)
 
 
 def coverage_counts(enrollees: DataFrame, persons: DataFrame,
                     registries: list[tuple[str, DataFrame]], drop_null_keys: bool = False,
-                    approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+                    approximate: bool = False, rsd: float = 0.01,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Per (provincia, localidad, sexo_code): distinct enrolled people and, per registry,
     distinct enrolled people present in it.
 
@@ -54,22 +57,22 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
     ``approximate`` the distinct counts are HyperLogLog++ sketches merged
     map-side (relative standard deviation ``rsd``), skipping the distinct step.
     """
-    keys = ["provincia", "localidad", "sexo_code"]
-    hub = _sex_hub(enrollees, persons)
+    keys = [*by, "provincia", "localidad", "sexo_code"]
+    hub = _sex_hub(enrollees, persons, by)
     if drop_null_keys:
         hub = hub.where(F.col("provincia").isNotNull() & F.col("localidad").isNotNull()
                         & F.col("sexo_code").isNotNull())
-    bits = registry_bits(registries)
+    bits = registry_bits(registries, by=by)
     names = [m for m, _ in registries]
 
     if approximate:
-        rows = left_join_skipping_null_keys(hub, bits, KEY)
+        rows = left_join_skipping_null_keys(hub, bits, KEY, by)
         aggs = [F.approx_count_distinct(KEY, rsd).alias("efectores")] + [
             F.approx_count_distinct(F.when(has_bit(F.col("bits"), i), F.col(KEY)), rsd).alias(m)
             for i, m in enumerate(names)
         ]
     else:
-        rows = left_join_skipping_null_keys(hub.select(*keys, KEY).distinct(), bits, KEY)
+        rows = left_join_skipping_null_keys(hub.select(*keys, KEY).distinct(), bits, KEY, by)
         person = F.col(KEY).isNotNull()
         aggs = [F.count(KEY).alias("efectores")] + [
             F.count_if(person & has_bit(F.col("bits"), i)).alias(m) for i, m in enumerate(names)
@@ -78,7 +81,7 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
         *keys, *[F.col(m).cast("long").alias(m) for m in ["efectores"] + names])
 
 
-def label_sex(counts: DataFrame, mode: str) -> DataFrame:
+def label_sex(counts: DataFrame, mode: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Replace ``sexo_code`` by the report's ``sexo`` column.
 
     ``label``: 'M' for 1, 'F' otherwise; ``strict``: 'M' for 1, 'F' for 2, null
@@ -86,35 +89,38 @@ def label_sex(counts: DataFrame, mode: str) -> DataFrame:
     """
     code = F.col("sexo_code")
     sexo = {"label": sex_label(code), "strict": sex_label_strict(code), "raw": code}[mode]
-    cols = [c for c in counts.columns if c not in ("provincia", "localidad", "sexo_code")]
-    return counts.select("provincia", "localidad", sexo.alias("sexo"), "sexo_code", *cols)
+    cols = [c for c in counts.columns if c not in (*by, "provincia", "localidad", "sexo_code")]
+    return counts.select(*by, "provincia", "localidad", sexo.alias("sexo"), "sexo_code", *cols)
 
 
 def with_total(report: DataFrame, keys: list[str], measures: list[str],
-               order: list[str] | None = None) -> DataFrame:
+               order: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Append one ``provincia = 'TOTAL'`` row holding the sum of every measure (0 when empty).
 
     The total is summed from the report rows, so a person in two groups counts
     twice. Output is ordered by the group keys (nulls first) with the total last.
+    With ``by`` there is one total per ``by`` group, after that group's rows.
     """
     sums = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures]
-    total = report.agg(*sums).select(
+    grouped = report.groupBy(*by) if by else report
+    total = grouped.agg(*sums).select(
+        *by,
         F.lit(TOTAL).alias(keys[0]),
         *[F.lit(None).cast(report.schema[k].dataType).alias(k) for k in report.columns
-          if k != keys[0] and k not in measures],
+          if k != keys[0] and k not in measures and k not in by],
         *measures,
     )
     ordered = (
         report.withColumn("_is_total", F.lit(0))
         .unionByName(total.withColumn("_is_total", F.lit(1)))
-        .orderBy("_is_total", *(order or keys))
+        .orderBy(*by, "_is_total", *(order or keys))
         .drop("_is_total")
     )
     return ordered
 
 
 def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
-                    registries: list[tuple[str, DataFrame]]) -> DataFrame:
+                    registries: list[tuple[str, DataFrame]], by: tuple[str, ...] = ()) -> DataFrame:
     """Per activity province: distinct enrolled people per registry, each next to its
     ``_activos`` twin counting hub rows matched to the active tax-id list.
 
@@ -124,12 +130,12 @@ def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
     """
     weights = (active_ids.where(F.col("cuit").isNotNull())
                .groupBy("cuit").agg(F.count(F.lit(1)).alias("_w")))
-    hub = enrollees.select(KEY, F.col("prov_actividad").alias("provincia"), "cuit")
+    hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "cuit")
     hub = left_join_skipping_null_keys(hub, weights, "cuit")
-    per_person = hub.groupBy("provincia", KEY).agg(
+    per_person = hub.groupBy(*by, "provincia", KEY).agg(
         F.coalesce(F.sum("_w"), F.lit(0)).alias("_w"))
-    bits = registry_bits(registries)
-    rows = left_join_skipping_null_keys(per_person, bits, KEY)
+    bits = registry_bits(registries, by=by)
+    rows = left_join_skipping_null_keys(per_person, bits, KEY, by)
 
     person = F.col(KEY).isNotNull()
     aggs = [F.count(KEY).alias("efectores"), F.sum("_w").alias("efectores_activos")]
@@ -139,6 +145,6 @@ def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
                  F.sum(F.when(inside, F.col("_w")).otherwise(F.lit(0))).alias(f"{m}_activos")]
     measures = ["efectores", "efectores_activos"] + [
         c for m, _ in registries for c in (m, f"{m}_activos")]
-    report = rows.groupBy("provincia").agg(*aggs).select(
-        "provincia", *[F.col(c).cast("long").alias(c) for c in measures])
-    return with_total(report, ["provincia"], measures)
+    report = rows.groupBy(*by, "provincia").agg(*aggs).select(
+        *by, "provincia", *[F.col(c).cast("long").alias(c) for c in measures])
+    return with_total(report, ["provincia"], measures, by=by)

@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 from crossreg.catalog import KEY
 
 
-def rows_per_key(df: DataFrame, name: str, where=None, key: str = KEY) -> DataFrame:
+def rows_per_key(df: DataFrame, name: str, where=None, key: str = KEY,
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, name)``: row count per non-null key, optionally of rows matching ``where``."""
     rows = df.where(F.col(key).isNotNull())
     if where is not None:
         rows = rows.where(where)
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return rows.groupBy(*by, key).agg(F.count(F.lit(1)).alias(name))
 
 
 def matched_counts(persons: DataFrame, assets: DataFrame, name: str,
-                   count_null_items: bool, item: str, key: str = KEY) -> DataFrame:
+                   count_null_items: bool, item: str, key: str = KEY,
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """``(key, name)``: pairs of (person row, asset row) per key present in both tables.
 
     With ``count_null_items`` false only asset rows whose ``item`` is set count.
     """
-    p = rows_per_key(persons, "_persons", key=key)
-    a = rows_per_key(assets, "_assets", None if count_null_items else F.col(item).isNotNull(), key)
-    return p.join(a, key).select(key, (F.col("_persons") * F.col("_assets")).alias(name))
+    p = rows_per_key(persons, "_persons", key=key, by=by)
+    a = rows_per_key(assets, "_assets", None if count_null_items else F.col(item).isNotNull(), key, by)
+    return p.join(a, [*by, key]).select(*by, key, (F.col("_persons") * F.col("_assets")).alias(name))
 
 
 def over_limit(counts: DataFrame, name: str, limit: int) -> DataFrame:
@@ -39,22 +41,24 @@ def over_limit(counts: DataFrame, name: str, limit: int) -> DataFrame:
     return counts.where(F.col(name) > F.lit(limit))
 
 
-def detail_of(detail: DataFrame, holders: DataFrame, key: str = KEY) -> DataFrame:
+def detail_of(detail: DataFrame, holders: DataFrame, key: str = KEY,
+              by: tuple[str, ...] = ()) -> DataFrame:
     """Every row of ``detail`` whose key is among ``holders``' keys; copies kept, columns unchanged."""
-    return detail.join(holders.select(key), key, "left_semi").select(*detail.columns)
+    return detail.join(holders.select(*by, key), [*by, key], "left_semi").select(*detail.columns)
 
 
 def vehicle_holders(persons: DataFrame, vehicles: DataFrame, max_vehicles: int = 2,
-                    count_null_plates: bool = False) -> DataFrame:
+                    count_null_plates: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """``(id_persona, plates)`` of people in ``persons`` with more than ``max_vehicles`` matched plates.
 
     Plates are counted per (person row, vehicle row) pair, so a person listed
     twice counts every plate twice; ``count_null_plates`` counts rows instead.
     """
-    counts = matched_counts(persons, vehicles, "plates", count_null_plates, "dominio")
+    counts = matched_counts(persons, vehicles, "plates", count_null_plates, "dominio", by=by)
     return over_limit(counts, "plates", max_vehicles)
 
 
-def property_holders(properties: DataFrame, max_properties: int = 1) -> DataFrame:
+def property_holders(properties: DataFrame, max_properties: int = 1,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """``(id_persona, properties)`` of ids with more than ``max_properties`` property rows."""
-    return over_limit(rows_per_key(properties, "properties"), "properties", max_properties)
+    return over_limit(rows_per_key(properties, "properties", by=by), "properties", max_properties)

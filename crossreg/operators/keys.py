@@ -38,35 +38,40 @@ def has_bit(bits: Column, n: int) -> Column:
     return F.coalesce(F.shiftright(bits, n).bitwiseAND(F.lit(1)) == 1, F.lit(False))
 
 
-def key_bits(sources: list[tuple[DataFrame, Column]], key: str = KEY, name: str = "bits") -> DataFrame:
+def key_bits(sources: list[tuple[DataFrame, Column]], key: str = KEY, name: str = "bits",
+             by: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-null key: the OR of the bit masks of every source row with that key.
 
     ``sources`` pairs a DataFrame holding ``key`` with a long mask expression
     evaluated on its rows. Rows with a null key are dropped before the shuffle.
+    ``by`` names columns (such as ``archive``) that partition the keys into
+    independent groups.
     """
     parts = [
-        df.where(F.col(key).isNotNull()).select(F.col(key), mask.cast("long").alias(name))
+        df.where(F.col(key).isNotNull()).select(*by, F.col(key), mask.cast("long").alias(name))
         for df, mask in sources
     ]
-    return reduce(DataFrame.unionByName, parts).groupBy(key).agg(F.bit_or(name).alias(name))
+    return reduce(DataFrame.unionByName, parts).groupBy(*by, key).agg(F.bit_or(name).alias(name))
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, on: str,
+                                 by: tuple[str, ...] = ()) -> DataFrame:
     """``left LEFT JOIN right USING (on)`` that never shuffles null keys.
 
     A null key matches nothing, but a shuffle join still sends every null-key
     row to one task. Those rows bypass the join and get nulls for the right
     side's columns; the result equals the plain left join.
     """
-    right_cols = [c for c in right.columns if c != on]
-    matched = left.where(F.col(on).isNotNull()).join(right, on, "left")
+    right_cols = [c for c in right.columns if c != on and c not in by]
+    matched = left.where(F.col(on).isNotNull()).join(right, [*by, on], "left")
     unmatched = left.where(F.col(on).isNull()).select(
         "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
     )
     return matched.unionByName(unmatched)
 
 
-def first_per_key(df: DataFrame, order: str = "line_no", key: str = KEY) -> DataFrame:
+def first_per_key(df: DataFrame, order: str = "line_no", key: str = KEY,
+                  by: tuple[str, ...] = ()) -> DataFrame:
     """The row with the smallest ``order`` for every non-null key, all columns unchanged.
 
     Written as a ``min_by`` aggregate rather than ``row_number`` over a window,
@@ -77,7 +82,7 @@ def first_per_key(df: DataFrame, order: str = "line_no", key: str = KEY) -> Data
     best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_first")
     return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        .groupBy(*by, key)
         .agg(best)
         .select(*[F.col("_first")[c].alias(c) for c in cols])
     )

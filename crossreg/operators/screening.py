@@ -86,7 +86,8 @@ def any_yes(df: DataFrame) -> DataFrame:
 
 def screen(persons: DataFrame, wages: DataFrame, pensions: DataFrame, deaths: DataFrame,
            companies: DataFrame, vehicle_holders: DataFrame, property_holders: DataFrame,
-           limit: float = INCOME_LIMIT, with_death_date: bool = True) -> DataFrame:
+           limit: float = INCOME_LIMIT, with_death_date: bool = True,
+           by: tuple[str, ...] = ()) -> DataFrame:
     """People breaking at least one rule, one row per distinct detail/record/flag combination.
 
     ``vehicle_holders`` and ``property_holders`` hold the ids of the asset
@@ -102,22 +103,22 @@ def screen(persons: DataFrame, wages: DataFrame, pensions: DataFrame, deaths: Da
         (vehicle_holders, bit(_VEHICLES)),
         (property_holders, bit(_PROPERTIES)),
         (deaths, bit(_DEATH)),
-    ])
+    ], by=by)
     flagged = bits.where(F.col("bits").bitwiseAND(F.lit(_ANY_FLAG)) != 0)
 
-    details = [KEY, "cuit", "ndoc", "deno", sex_label(F.col("sexo")).alias("sexo"), "fnac",
+    details = [*by, KEY, "cuit", "ndoc", "deno", sex_label(F.col("sexo")).alias("sexo"), "fnac",
                "grado_confiab"]
     people = persons.where(F.col(KEY).isNotNull()).select(*details).distinct()
 
     rows = (
-        people.join(flagged, KEY)
+        people.join(flagged, [*by, KEY])
         .withColumn("_job", F.explode(_present(F.col("bits"), _JOB0, 4)))
         .withColumn("_pension", F.explode(_present(F.col("bits"), _PENSION0, 2)))
     )
-    out = [KEY, "cuit", "ndoc", "deno", "sexo", "fnac"]
+    out = [*by, KEY, "cuit", "ndoc", "deno", "sexo", "fnac"]
     if with_death_date:
-        dates = deaths.where(F.col(KEY).isNotNull()).select(KEY, "ffall").distinct()
-        rows = rows.join(dates, KEY, "left")
+        dates = deaths.where(F.col(KEY).isNotNull()).select(*by, KEY, "ffall").distinct()
+        rows = rows.join(dates, [*by, KEY], "left")
         out.append("ffall")
     out.append("grado_confiab")
     return any_yes(rows.select(*out, *_flags_row()))
@@ -125,7 +126,8 @@ def screen(persons: DataFrame, wages: DataFrame, pensions: DataFrame, deaths: Da
 
 def screen_first_record(persons: DataFrame, wages: DataFrame, pensions: DataFrame,
                         deaths: DataFrame, companies: DataFrame, vehicles: DataFrame,
-                        properties: DataFrame, limit: float = INCOME_LIMIT) -> DataFrame:
+                        properties: DataFrame, limit: float = INCOME_LIMIT,
+                        by: tuple[str, ...] = ()) -> DataFrame:
     """One candidate per ``persons`` row; only each person's first job and pension are tested.
 
     Asset, company and death flags mean "has at least one row" in the raw
@@ -138,7 +140,7 @@ def screen_first_record(persons: DataFrame, wages: DataFrame, pensions: DataFram
     def part(df: DataFrame, mask: Column, job_order=null_long, job=null_int,
              pension_order=null_long, pension=null_int) -> DataFrame:
         return df.where(F.col(KEY).isNotNull()).select(
-            KEY, mask.alias("bits"), job_order.alias("_jo"), job.alias("_job"),
+            *by, KEY, mask.alias("bits"), job_order.alias("_jo"), job.alias("_job"),
             pension_order.alias("_po"), pension.alias("_pension"))
 
     zero = F.lit(0).cast("long")
@@ -150,12 +152,12 @@ def screen_first_record(persons: DataFrame, wages: DataFrame, pensions: DataFram
         .unionByName(part(vehicles, bit(_VEHICLES)))
         .unionByName(part(properties, bit(_PROPERTIES)))
         .unionByName(part(deaths, bit(_DEATH)))
-        .groupBy(KEY)
+        .groupBy(*by, KEY)
         .agg(F.bit_or("bits").alias("bits"),
              F.min_by("_job", "_jo").alias("_job"),
              F.min_by("_pension", "_po").alias("_pension"))
         .where((F.col("bits") != 0) | (F.col("_job") > 0) | (F.col("_pension") == 1))
     )
-    rows = persons.join(facts, KEY).select(
-        "line_no", KEY, "cuit", "ndoc", "deno", "sexo", "fnac", "grado_confiab", *_flags_row())
+    rows = persons.join(facts, [*by, KEY]).select(
+        *by, "line_no", KEY, "cuit", "ndoc", "deno", "sexo", "fnac", "grado_confiab", *_flags_row())
     return any_yes(rows)

@@ -44,51 +44,55 @@ NOTEBOOK_INCOME_LIMIT = 45000.0
 # --------------------------------------------------------------------------
 
 def vehicle_report(persons: DataFrame, vehicles: DataFrame, max_vehicles: int = MAX_VEHICLES,
-                   count_null_plates: bool = False) -> DataFrame:
+                   count_null_plates: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Every vehicle row of people over the vehicle limit, ordered by person."""
-    ids = holders.vehicle_holders(persons, vehicles, max_vehicles, count_null_plates)
-    return holders.detail_of(vehicles, ids).orderBy(KEY, "line_no")
+    ids = holders.vehicle_holders(persons, vehicles, max_vehicles, count_null_plates, by)
+    return holders.detail_of(vehicles, ids, by=by).orderBy(*by, KEY, "line_no")
 
 
-def property_report(properties: DataFrame, max_properties: int = MAX_PROPERTIES) -> DataFrame:
+def property_report(properties: DataFrame, max_properties: int = MAX_PROPERTIES,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Every property row of ids over the property limit, ordered by id."""
-    ids = holders.property_holders(properties, max_properties)
-    return holders.detail_of(properties, ids).orderBy(KEY, "line_no")
+    ids = holders.property_holders(properties, max_properties, by)
+    return holders.detail_of(properties, ids, by=by).orderBy(*by, KEY, "line_no")
 
 
 def screening_report(t, vehicle_rows: DataFrame | None = None, property_rows: DataFrame | None = None,
-                     limit: float = INCOME_LIMIT, with_death_date: bool = True) -> DataFrame:
+                     limit: float = INCOME_LIMIT, with_death_date: bool = True,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """Screening over the tables of ``t``.
 
     The asset flags come from the vehicle and property reports: pass their
     rows (for example as written by this run) or leave them out to compute
     the holders here.
     """
-    v_ids = (vehicle_rows.select(KEY) if vehicle_rows is not None
-             else holders.vehicle_holders(t.person_data, t.vehicle_titles, MAX_VEHICLES).select(KEY))
-    p_ids = (property_rows.select(KEY) if property_rows is not None
-             else holders.property_holders(t.property_titles, MAX_PROPERTIES).select(KEY))
+    keys = [*by, KEY]
+    v_ids = (vehicle_rows if vehicle_rows is not None
+             else holders.vehicle_holders(t.person_data, t.vehicle_titles, MAX_VEHICLES, by=by))
+    p_ids = (property_rows if property_rows is not None
+             else holders.property_holders(t.property_titles, MAX_PROPERTIES, by))
     return screen(t.person_data, t.wage_jobs, t.pension_payments, t.death_records,
-                  t.company_roles, v_ids, p_ids, limit, with_death_date)
+                  t.company_roles, v_ids.select(*keys), p_ids.select(*keys), limit, with_death_date,
+                  by)
 
 
 def coverage_report(t, sex: str = "label", drop_null_keys: bool = False, total: bool = True,
-                    approximate: bool = False) -> DataFrame:
+                    approximate: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Coverage per (provincia, localidad, sexo) with optional TOTAL row."""
     counts = cov.coverage_counts(t.enrollees, t.person_data, cov.registry_sources(t),
-                                 drop_null_keys=drop_null_keys, approximate=approximate)
-    labelled = cov.label_sex(counts, sex)
+                                 drop_null_keys=drop_null_keys, approximate=approximate, by=by)
+    labelled = cov.label_sex(counts, sex, by)
     keys = ["provincia", "localidad", "sexo_code"]
     if total:
         report = cov.with_total(labelled, ["provincia", "localidad", "sexo", "sexo_code"],
-                                list(COVERAGE_MEASURES), order=keys)
+                                list(COVERAGE_MEASURES), order=keys, by=by)
     else:
-        report = labelled.orderBy(*keys)
+        report = labelled.orderBy(*by, *keys)
     return report.drop("sexo_code")
 
 
-def active_coverage_report(t) -> DataFrame:
-    return cov.active_coverage(t.enrollees, t[ACTIVE_IDS_TABLE], cov.registry_sources(t))
+def active_coverage_report(t, by: tuple[str, ...] = ()) -> DataFrame:
+    return cov.active_coverage(t.enrollees, t[ACTIVE_IDS_TABLE], cov.registry_sources(t), by)
 
 
 def membership_report(t) -> DataFrame:
