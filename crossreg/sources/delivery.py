@@ -59,14 +59,20 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "archive", "member", "line_no", decoded_line("line").alias("text"))
 
 
-def list_members(lines: DataFrame) -> DataFrame:
-    """One row per archive member with its kind and number of lines (0 for a directory)."""
+def _member_stats(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ARCHIVE_KEYS).agg(
         F.min("received_at").alias("received_at"),
         F.min("member").alias("member"),
         F.min("is_dir").alias("is_dir"),
         F.count("line_no").alias("lines"),
-    ).select("archive", "received_at", "member_no", "member", "is_dir", "lines")
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
+    )
+
+
+def list_members(lines: DataFrame) -> DataFrame:
+    """One row per archive member with its kind and number of lines (0 for a directory)."""
+    return _member_stats(lines).select(
+        "archive", "received_at", "member_no", "member", "is_dir", "lines")
 
 
 def route_members(lines: DataFrame, names=EXPECTED_MEMBERS) -> DataFrame:
@@ -88,14 +94,14 @@ def route_members(lines: DataFrame, names=EXPECTED_MEMBERS) -> DataFrame:
 
 def manifest(lines: DataFrame, names=EXPECTED_MEMBERS) -> DataFrame:
     """For every archive and expected table: the member it reads, whether found, and data lines."""
-    listing = list_members(lines)
-    routes = route_members(lines, names).join(listing.select(*ARCHIVE_KEYS, "lines"), ARCHIVE_KEYS)
+    listing = _member_stats(lines)
+    routes = route_members(lines, names).join(listing.select(*ARCHIVE_KEYS, "data_lines"), ARCHIVE_KEYS)
     expected = listing.select("archive").distinct().select(
         "archive", F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name"))
     return expected.join(routes, ["archive", "table_name"], "left").select(
         "archive", "table_name", "member",
         F.col("member").isNotNull().alias("found"),
-        F.greatest(F.coalesce(F.col("lines") - 1, F.lit(0)), F.lit(0)).cast("long").alias("data_lines"),
+        F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
     )
 
 
@@ -128,14 +134,16 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
     positions here keeps that work off the line-level plan.
     """
     routes = route_members(lines, names)
-    first = lines.where((F.col("line_no") == 1) & F.col("line").isNotNull()).select(
-        *ARCHIVE_KEYS, header_names(split_fields(decoded_line("line"))).alias("header"))
+    first = (lines.where((F.col("line_no") == 1) & F.col("line").isNotNull())
+             .groupBy(*ARCHIVE_KEYS).agg(F.min("line").alias("line"))
+             .select(*ARCHIVE_KEYS, header_names(split_fields(decoded_line("line"))).alias("header")))
     specs = [DATA_MEMBERS[n] for n in names if n in DATA_MEMBERS]
     positions = [
         (_numeric_positions(specs, t) if specs else F.array().cast("array<int>")).alias(f"pos_{t}")
         for t in _NUMERIC_TYPES
     ]
-    return routes.join(first, ARCHIVE_KEYS).select(*ARCHIVE_KEYS, "table_name", "header", *positions)
+    return routes.join(first, ARCHIVE_KEYS, "left").select(
+        *ARCHIVE_KEYS, "table_name", "header", *positions)
 
 
 def _field_is_bad(sql_type: str):
@@ -145,15 +153,19 @@ def _field_is_bad(sql_type: str):
 def member_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) of routed members, split into null-resolved fields.
 
+    Every data row is kept: a row whose line is missing, or whose member has
+    no header line, is not well-formed and lands in the quarantine.
+
     Columns: ``archive, table_name, member_no, line_no, fields, well_formed, bad_number``.
     ``well_formed`` says the field count equals the header's; ``bad_number``
     says a non-null field bound to a numeric catalog column is not a number.
     """
-    data = lines.where((F.col("line_no") > 1) & F.col("line").isNotNull()).select(
+    data = lines.where(F.col("line_no") > 1).select(
         *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("fields"))
     meta = headers.select(*ARCHIVE_KEYS, "table_name", F.size("header").alias("_header_size"),
                           *[f"pos_{t}" for t in _NUMERIC_TYPES])
-    well_formed = F.size("fields") == F.col("_header_size")
+    # A line without bytes, or a member without a header line, cannot be bound.
+    well_formed = F.coalesce(F.size("fields") == F.col("_header_size"), F.lit(False))
     bad = F.lit(False)
     for t in _NUMERIC_TYPES:
         bad = bad | F.exists(F.col(f"pos_{t}"), _field_is_bad(t))
