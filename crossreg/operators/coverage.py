@@ -48,14 +48,17 @@ def _sex_hub(enrollees: DataFrame, persons: DataFrame, by: tuple[str, ...] = ())
 
 def coverage_counts(enrollees: DataFrame, persons: DataFrame,
                     registries: list[tuple[str, DataFrame]], drop_null_keys: bool = False,
-                    approximate: bool = False, rsd: float = 0.01,
+                    approximate: bool = False, lg_config_k: int = 14,
                     by: tuple[str, ...] = ()) -> DataFrame:
     """Per (provincia, localidad, sexo_code): distinct enrolled people and, per registry,
     distinct enrolled people present in it.
 
     With ``drop_null_keys`` groups with any null key are left out. With
-    ``approximate`` the distinct counts are HyperLogLog++ sketches merged
-    map-side (relative standard deviation ``rsd``), skipping the distinct step.
+    ``approximate`` the distinct counts come from HyperLogLog sketches
+    (Apache DataSketches, ``2**lg_config_k`` buckets: about 0.8% relative
+    error at 14) merged map-side, so no distinct step is needed. The sketches
+    stay in their compact sparse form for small groups, so partial aggregates
+    remain small even with many groups.
     """
     keys = [*by, "provincia", "localidad", "sexo_code"]
     hub = _sex_hub(enrollees, persons, by)
@@ -67,8 +70,11 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
 
     if approximate:
         rows = left_join_skipping_null_keys(hub, bits, KEY, by)
-        aggs = [F.approx_count_distinct(KEY, rsd).alias("efectores")] + [
-            F.approx_count_distinct(F.when(has_bit(F.col("bits"), i), F.col(KEY)), rsd).alias(m)
+        def approx(c: Column) -> Column:
+            return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
+        aggs = [approx(F.col(KEY)).alias("efectores")] + [
+            approx(F.when(has_bit(F.col("bits"), i), F.col(KEY))).alias(m)
             for i, m in enumerate(names)
         ]
     else:

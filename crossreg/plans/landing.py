@@ -10,7 +10,8 @@
   with a bad number.
 
 Lines are decoded and split once into a staging dataset partitioned by table,
-so each typed table reads only its own partition. Every output is written with
+so each typed table reads only its own partition; the independent table writes
+then run as concurrent Spark jobs. Every output is written with
 dynamic partition overwrite: rerunning an archive replaces its partitions and
 never appends it twice. Every row is kept; nothing is de-duplicated.
 """
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from crossreg.catalog import DATA_MEMBERS, DELIVERY_LINES_TABLE, MemberSpec, schema_of, spark_type
 from crossreg.session import new_run_dir
-from crossreg.sinks import remove_tree, write_by_archive
+from crossreg.sinks import remove_tree, run_concurrently, write_by_archive
 from crossreg.sources import delivery as dl
 from crossreg.sources.landed import read_table
 
@@ -84,19 +85,28 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str) -> DataF
     count) and ``rows_bad_number`` (landed with a null number).
     """
     stage = f"{out_root}/_staging/{uuid.uuid4().hex}"
-    headers, data = dl.parse_delivery(lines)
+    headers = dl.member_headers(lines)
     headers.write.mode("overwrite").parquet(f"{stage}/headers")
-    data.write.mode("overwrite").partitionBy("table_name").parquet(f"{stage}/data")
     staged_headers = spark.read.parquet(f"{stage}/headers")
+    data = dl.member_data(lines, staged_headers)
+    run_concurrently([
+        lambda: data.write.mode("overwrite").partitionBy("table_name").parquet(f"{stage}/data"),
+        lambda: dl.manifest(lines).write.mode("overwrite").parquet(f"{stage}/manifest"),
+    ])
     staged = spark.read.parquet(f"{stage}/data")
-
-    for member, spec in DATA_MEMBERS.items():
-        write_by_archive(dl.typed_table(staged_headers, staged, member), f"{out_root}/{spec.dataset}")
-    dl.manifest(lines).write.mode("overwrite").parquet(f"{stage}/manifest")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{stage}/manifest")
-    write_by_archive(manifest, f"{out_root}/{MANIFEST}")
-    write_by_archive(dl.malformed(staged), f"{out_root}/{QUARANTINE}")
-    write_by_archive(_summary(staged, manifest), f"{out_root}/{SUMMARY}")
+
+    writes = [
+        (lambda m=member, s=spec: write_by_archive(
+            dl.typed_table(staged_headers, staged, m), f"{out_root}/{s.dataset}"))
+        for member, spec in DATA_MEMBERS.items()
+    ]
+    writes += [
+        lambda: write_by_archive(manifest, f"{out_root}/{MANIFEST}"),
+        lambda: write_by_archive(dl.malformed(staged), f"{out_root}/{QUARANTINE}"),
+        lambda: write_by_archive(_summary(staged, manifest), f"{out_root}/{SUMMARY}"),
+    ]
+    run_concurrently(writes)
     remove_tree(spark, stage)
     return read_summary(spark, out_root)
 

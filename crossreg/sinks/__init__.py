@@ -69,3 +69,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Spark schedules jobs submitted from several driver threads at the same
+    time, so many small writes share the cluster instead of queueing. The
+    first failure is raised after every action has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
