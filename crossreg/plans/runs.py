@@ -27,7 +27,7 @@ from crossreg.operators.screening import screen_first_record
 from crossreg.plans import reports as rp
 from crossreg.plans.landing import LandedDelivery, land_delivery
 from crossreg.session import new_run_dir
-from crossreg.sinks import read_tsv, write_parquet, write_tsv
+from crossreg.sinks import read_tsv, run_concurrently, write_parquet, write_tsv
 from crossreg.sources.landed import Tables, read_table
 
 
@@ -42,13 +42,15 @@ def _count_rows(spark: SparkSession, outputs: list[tuple[str, str, object]], lab
 
 def run_live_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     """Vehicle, property, screening (limit 70981, with death date) and coverage reports."""
-    write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle")
-    write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property")
+    coverage = rp.coverage_report(t)
+    run_concurrently([
+        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
+        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+        lambda: write_tsv(coverage, f"{out_root}/coverage"),
+    ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
     properties = spark.read.parquet(f"{out_root}/multi_property")
     write_parquet(rp.screening_report(t, vehicles, properties), f"{out_root}/screening")
-    coverage = rp.coverage_report(t)
-    write_tsv(coverage, f"{out_root}/coverage")
     return _count_rows(spark, [
         ("multi_vehicle", f"{out_root}/multi_vehicle", None),
         ("multi_property", f"{out_root}/multi_property", None),
@@ -59,12 +61,14 @@ def run_live_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
 
 def run_notebook_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     """Profile, active cross-check, raw-sex coverage, vehicle, property and 45000 screening."""
-    write_parquet(rp.profile_report(t), f"{out_root}/table_profile")
-    write_parquet(rp.active_coverage_report(t), f"{out_root}/active_coverage")
     coverage = rp.coverage_report(t, sex="raw")
-    write_tsv(coverage, f"{out_root}/coverage_raw_sex")
-    write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle")
-    write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property")
+    run_concurrently([
+        lambda: write_parquet(rp.profile_report(t), f"{out_root}/table_profile"),
+        lambda: write_parquet(rp.active_coverage_report(t), f"{out_root}/active_coverage"),
+        lambda: write_tsv(coverage, f"{out_root}/coverage_raw_sex"),
+        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
+        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+    ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
     properties = spark.read.parquet(f"{out_root}/multi_property")
     write_parquet(rp.screening_report(t, vehicles, properties, limit=rp.NOTEBOOK_INCOME_LIMIT,
@@ -81,29 +85,35 @@ def run_notebook_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
 
 def run_legacy_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     """Row-count vehicle report, property report, first-record screening, and a full table dump."""
-    write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, count_null_plates=True),
-                  f"{out_root}/multi_vehicle_by_rows")
-    write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property")
     first = screen_first_record(t.person_data, t.wage_jobs, t.pension_payments, t.death_records,
                                 t.company_roles, t.vehicle_titles, t.property_titles)
-    write_parquet(first.orderBy(KEY, "line_no"), f"{out_root}/screening_first_record")
+    writes = [
+        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, count_null_plates=True),
+                              f"{out_root}/multi_vehicle_by_rows"),
+        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+        lambda: write_parquet(first.orderBy(KEY, "line_no"), f"{out_root}/screening_first_record"),
+    ]
     outputs = [(n, f"{out_root}/{n}", None)
                for n in ("multi_vehicle_by_rows", "multi_property", "screening_first_record")]
     for name in LANDED_TABLES:
-        write_parquet(t[name], f"{out_root}/dump/{name}")
+        writes.append(lambda n=name: write_parquet(t[n], f"{out_root}/dump/{n}"))
         outputs.append((name, f"{out_root}/dump/{name}", None))
+    run_concurrently(writes)
     return _count_rows(spark, outputs, "name")
 
 
 def run_reports_per_archive(spark: SparkSession, t, out_root: str) -> DataFrame:
     """The live reports with every key extended by ``archive``; ``(archive, report, rows)``."""
     by = ("archive",)
-    write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, by=by), f"{out_root}/multi_vehicle")
-    write_parquet(rp.property_report(t.property_titles, by=by), f"{out_root}/multi_property")
+    run_concurrently([
+        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, by=by),
+                              f"{out_root}/multi_vehicle"),
+        lambda: write_parquet(rp.property_report(t.property_titles, by=by), f"{out_root}/multi_property"),
+        lambda: write_parquet(rp.coverage_report(t, by=by), f"{out_root}/coverage"),
+    ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
     properties = spark.read.parquet(f"{out_root}/multi_property")
     write_parquet(rp.screening_report(t, vehicles, properties, by=by), f"{out_root}/screening")
-    write_parquet(rp.coverage_report(t, by=by), f"{out_root}/coverage")
     parts = [
         spark.read.parquet(f"{out_root}/{name}").groupBy("archive")
         .agg(F.count(F.lit(1)).alias("rows")).select("archive", F.lit(name).alias("report"), "rows")
