@@ -106,23 +106,33 @@ def with_total(report: DataFrame, keys: list[str], measures: list[str],
     The total is summed from the report rows, so a person in two groups counts
     twice. Output is ordered by the group keys (nulls first) with the total last.
     With ``by`` there is one total per ``by`` group, after that group's rows.
+
+    The report is already aggregated (one row per group), so each row is
+    exploded into itself and its contribution to the total and summed once
+    more: a small extra aggregation instead of a second pass over the inputs.
     """
-    sums = [F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures]
-    grouped = report.groupBy(*by) if by else report
-    total = grouped.agg(*sums).select(
-        *by,
-        F.lit(TOTAL).alias(keys[0]),
-        *[F.lit(None).cast(report.schema[k].dataType).alias(k) for k in report.columns
-          if k != keys[0] and k not in measures and k not in by],
-        *measures,
-    )
-    ordered = (
-        report.withColumn("_is_total", F.lit(0))
-        .unionByName(total.withColumn("_is_total", F.lit(1)))
-        .orderBy(*by, "_is_total", *(order or keys))
-        .drop("_is_total")
+    others = [c for c in report.columns if c not in measures and c not in by]
+    as_group = F.struct(F.lit(0).alias("_is_total"), *[F.col(c) for c in report.columns])
+    as_total = F.struct(
+        F.lit(1).alias("_is_total"),
+        *[F.col(c) for c in by],
+        *[(F.lit(TOTAL) if c == keys[0] else F.lit(None)).cast(report.schema[c].dataType).alias(c)
+          for c in others],
+        *[F.col(m) for m in measures],
     )
-    return ordered
+    rows = report.select(F.explode(F.array(as_group, as_total)).alias("_r")).select("_r.*")
+    if not by:
+        spark = report.sparkSession
+        zero = spark.range(1).select(
+            F.lit(1).alias("_is_total"),
+            *[(F.lit(TOTAL) if c == keys[0] else F.lit(None)).cast(report.schema[c].dataType).alias(c)
+              for c in others],
+            *[F.lit(0).cast("long").alias(m) for m in measures])
+        rows = rows.unionByName(zero)
+    summed = rows.groupBy("_is_total", *by, *others).agg(
+        *[F.sum(m).cast("long").alias(m) for m in measures])
+    return (summed.orderBy(*by, "_is_total", *(order or keys))
+            .select(*report.columns))
 
 
 def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
