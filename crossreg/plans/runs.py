@@ -154,3 +154,8 @@ def export_coverage_tsv(spark: SparkSession, t, out_path: str) -> DataFrame:
 
 def coverage_tsv_export(spark: SparkSession, root: str) -> DataFrame:
     return export_coverage_tsv(spark, Tables(spark, root), f"{new_run_dir(spark, 'coverage_tsv')}/coverage")
+
+
+def coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The coverage report, written as a tab-separated file (TOTAL last) and returned as read back."""
+    return export_coverage_tsv(spark, Tables(spark, root), f"{new_run_dir(spark, 'coverage')}/coverage")

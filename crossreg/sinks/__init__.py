@@ -8,7 +8,8 @@ output instead of appending it twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 #: Options for tab-separated text: header line, null as an empty field, fields
 #: holding a tab or quote quoted with doubled quotes, spaces kept.
@@ -37,7 +38,16 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read tab-separated text written by :func:`write_tsv` back with a known schema."""
-    return spark.read.schema(schema).options(**TSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    # an unquoted empty field is null; a quoted empty field ("") is empty text. The reader
+    # maps both to its null value, so quoted-empty fields are read as a marker first.
+    marker = "\u0000"
+    df = (spark.read.schema(schema).options(**TSV_OPTIONS).option("emptyValue", marker)
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(*[
+        F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
