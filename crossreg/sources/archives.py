@@ -20,6 +20,7 @@ an empty file, is one row with null ``line_no`` and ``line``.
 
 from __future__ import annotations
 
+import io
 import os
 import tarfile
 import zlib
@@ -27,6 +28,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crossreg.catalog import schema_of
@@ -81,6 +83,65 @@ def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 yield pd.DataFrame(buffer, columns=columns)
 
 
+def _rows_of_file(path: str, received_at, archive: str, member: str, member_no: int) -> Iterator[dict]:
+    row = {"archive": archive, "received_at": received_at, "member_no": member_no, "member": member,
+           "is_dir": False}
+    try:
+        with _open(path) as raw:
+            line_no = 0
+            for line_no, line in enumerate(io.BufferedReader(raw), start=1):
+                yield dict(row, line_no=line_no, line=line[:-1] if line.endswith(b"\n") else line)
+    except OSError as exc:
+        raise UnreadableArchive(f"unreadable member file {path}: {exc}") from exc
+    if line_no == 0:
+        yield dict(row, line_no=None, line=None)
+
+
+def _explode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = LINE_SCHEMA.fieldNames()
+    for files in batches:
+        for path, modified, archive, member, member_no in zip(
+                files["path"], files["modificationTime"], files["archive"], files["member"],
+                files["member_no"]):
+            buffer = []
+            for row in _rows_of_file(path, modified, archive, member, int(member_no)):
+                buffer.append(row)
+                if len(buffer) >= BATCH_ROWS:
+                    yield pd.DataFrame(buffer, columns=columns)
+                    buffer = []
+            if buffer:
+                yield pd.DataFrame(buffer, columns=columns)
+
+
+def read_extracted(spark: SparkSession, location: str) -> DataFrame:
+    """The line table of deliveries already extracted into folders: ``<location>/<archive>/<member>``.
+
+    Each first-level folder is one archive; its files (at any depth) are its
+    members, numbered in path order. Lines are read as raw bytes, like archive
+    members, so decoding and parsing are the same.
+    """
+    base = location.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+             .select("path", "modificationTime"))
+    relative = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(base.split(":", 1)[-1]) + r"/(.*)$", 1)
+    files = files.select(
+        "path", "modificationTime",
+        F.split(relative, "/", 2).getItem(0).alias("archive"),
+        F.split(relative, "/", 2).getItem(1).alias("member"),
+    )
+    numbered = files.withColumn(
+        "member_no", F.row_number().over(Window.partitionBy("archive").orderBy("member")) - 1)
+    return numbered.repartition(F.col("path")).mapInPandas(_explode_files, LINE_SCHEMA).select(
+        "archive", "received_at", F.col("member_no").cast("int"), "member", "is_dir",
+        F.col("line_no").cast("long"), "line")
+
+
+def _regex_escape(text: str) -> str:
+    import re
+
+    return re.escape(text)
+
+
 def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz") -> DataFrame:
     """The line table of every archive matching ``pattern`` under ``location``."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)

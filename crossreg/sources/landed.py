@@ -8,6 +8,7 @@ filters into the Parquet scan for each query.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,3 +34,15 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
+
+
+def read_key_list(spark: SparkSession, path: str, column: str = "cuit") -> DataFrame:
+    """A tab-separated key list with a header (such as active tax ids), key cast to long.
+
+    Other columns stay text; a key that is not a whole number becomes null.
+    """
+    df = spark.read.options(sep="\t", header="true", quote='"', escape='"').csv(path)
+    df = df.toDF(*[c.strip().lower() for c in df.columns])
+    key = F.when(F.regexp_like(F.trim(F.col(column)), F.lit(r"^-?[0-9]+$")),
+                 F.trim(F.col(column)).try_cast("long"))
+    return df.withColumn(column, key)

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from crossreg.plans.landing import land_delivery
-from crossreg.sources.archives import UnreadableArchive, read_archives
-from crossreg.sources.landed import read_table
+from crossreg.sources.archives import UnreadableArchive, read_archives, read_extracted
+from crossreg.sources.landed import read_key_list, read_table
 
 
 def _build_archives(root: str, folder: str) -> list[tuple]:
@@ -66,3 +66,35 @@ def test_corrupt_archive_fails_with_its_name(spark, scratch):
         read_archives(spark, scratch).collect()
     assert "broken_batch.tar.gz" in str(err.value)
     assert UnreadableArchive.__name__ in str(err.value) or "unreadable archive" in str(err.value)
+
+
+def test_extracted_folders_read_like_archives(spark, tiny, scratch):
+    rows = pq.read_table(f"{tiny}/delivery_lines.parquet").to_pylist()
+    members = defaultdict(dict)
+    for r in rows:
+        if not r["is_dir"] and r["line_no"] is not None:
+            members[(r["archive"], r["member"])][r["line_no"]] = r["line"]
+    expected = []
+    for (archive, member), lines in members.items():
+        path = os.path.join(scratch, archive, member)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(b"\n".join(lines[k] for k in sorted(lines)) + b"\n")
+        expected += [(archive, member, k, lines[k]) for k in sorted(lines)]
+    got = read_extracted(spark, scratch).select("archive", "member", "line_no", "line").collect()
+    norm = lambda rs: sorted((tuple(bytes(v) if isinstance(v, (bytes, bytearray)) else v for v in r)
+                              for r in rs), key=repr)
+    assert norm(got) == norm(expected)
+
+
+def test_key_list(spark, tiny, scratch):
+    ids = pq.read_table(f"{tiny}/active_tax_ids.parquet").to_pylist()
+    path = os.path.join(scratch, "cuits.txt")
+    with open(path, "w") as f:
+        f.write(" CUIT \tALTA\n")
+        for r in ids:
+            f.write(f"{r['cuit']}\t{r['alta'] or ''}\n")
+        f.write("not-a-number\t202401\n")  # made-up bad line
+    got = read_key_list(spark, path).collect()
+    assert sorted(r["cuit"] for r in got if r["cuit"] is not None) == sorted(r["cuit"] for r in ids)
+    assert sum(1 for r in got if r["cuit"] is None) == 1
