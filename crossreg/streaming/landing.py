@@ -74,8 +74,7 @@ class ArchiveStreamLander:
         lines = batch.select(*LINE_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive", "batch").parquet(self.inbox))
-        seen = (self.spark.read.parquet(self.inbox).where(F.col("batch") == batch_id)
-                .groupBy("archive").agg(F.min("received_at").alias("received_at"))
+        seen = (batch.groupBy("archive").agg(F.min("received_at").alias("received_at"))
                 .withColumn("landed", F.lit(False)))
         self._advance(seen, self._version(batch_id), final=False)
 
