@@ -86,27 +86,36 @@ _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# The typing rules below are written as SQL text: binding a wide member (the
+# roster has 61 columns) then costs a few driver calls instead of several per
+# column, and the plan is the same.
+
+
+def sql_literal(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def is_number_text(value: Column, sql_type: str) -> Column:
-    """True when text is a valid literal for an integer or double column."""
-    pattern = _DECIMAL if sql_type == "double" else _INTEGER
-    return F.regexp_like(value, F.lit(pattern))
 
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-def typed(value: Column, sql_type: str) -> Column:
-    """Cast delivery text to a catalog type; text that is not a clean literal gives null.
+
+def typed_sql(expr: str, sql_type: str) -> str:
+    """SQL casting delivery text to a catalog type; text that is not a clean literal gives null.
 
     Integers accept an optional '-' and digits only; doubles also accept a
     '.' fraction (so '1,5' is not a number); dates accept yyyy-MM-dd only.
     """
     if sql_type == "string":
-        return value
+        return expr
     if sql_type == "date":
-        return F.when(F.regexp_like(value, F.lit(_ISO_DATE)),
-                      F.try_to_date(value, "yyyy-MM-dd"))
-    return F.when(is_number_text(value, sql_type), value.try_cast(sql_type))
+        return (f"CASE WHEN regexp_like({expr}, {sql_literal(_ISO_DATE)}) "
+                f"THEN try_to_date({expr}, 'yyyy-MM-dd') END")
+    pattern = _DECIMAL if sql_type == "double" else _INTEGER
+    return f"CASE WHEN regexp_like({expr}, {sql_literal(pattern)}) THEN try_cast({expr} AS {sql_type}) END"
 
 
-def bad_number(value: Column, sql_type: str) -> Column:
-    """True when a non-null field bound to a numeric column does not cast cleanly."""
-    return value.isNotNull() & typed(value, sql_type).isNull()
+def bad_number_sql(expr: str, sql_type: str) -> str:
+    """SQL: a non-null field bound to a numeric column that does not cast cleanly."""
+    return f"({expr} IS NOT NULL AND ({typed_sql(expr, sql_type)}) IS NULL)"

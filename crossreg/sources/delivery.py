@@ -38,12 +38,14 @@ from crossreg.catalog import (
     MemberSpec,
 )
 from crossreg.functions.text import (
-    bad_number,
+    bad_number_sql,
     clean_fields,
     decoded_line,
     header_names,
     split_fields,
-    typed,
+    sql_literal,
+    sql_name,
+    typed_sql,
 )
 
 ARCHIVE_KEYS = ["archive", "member_no"]
@@ -112,18 +114,22 @@ def manifest(lines: DataFrame, names=EXPECTED_MEMBERS) -> DataFrame:
 _NUMERIC_TYPES = ("bigint", "int", "double")
 
 
-def _numeric_positions(specs, sql_type: str) -> Column:
-    """Per header row: 0-based positions of the catalog columns of ``sql_type`` it carries."""
-    expr = None
+def _position_sql(column: str) -> str:
+    """SQL: 0-based position of a column name in ``header``, -1 when absent."""
+    return f"CAST(array_position(header, {sql_literal(column)}) - 1 AS INT)"
+
+
+def _numeric_positions(specs, sql_type: str) -> str:
+    """SQL: per header row, 0-based positions of the catalog columns of ``sql_type`` it carries."""
+    branches = []
     for spec in specs:
         cols = [c for c in spec.columns if spec.type_of(c) == sql_type]
-        found = F.filter(
-            F.array(*[(F.array_position("header", c) - 1).cast("int") for c in cols]) if cols
-            else F.array().cast("array<int>"),
-            lambda p: p >= 0)
-        cond = F.col("table_name") == spec.member
-        expr = F.when(cond, found) if expr is None else expr.when(cond, found)
-    return expr
+        found = (f"filter(array({', '.join(_position_sql(c) for c in cols)}), p -> p >= 0)" if cols
+                 else "CAST(array() AS ARRAY<INT>)")
+        branches.append(f"WHEN {sql_literal(spec.member)} THEN {found}")
+    if not branches:
+        return "CAST(array() AS ARRAY<INT>)"
+    return f"CASE table_name {' '.join(branches)} END"
 
 
 def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
@@ -138,18 +144,11 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
              .groupBy(*ARCHIVE_KEYS).agg(F.min("line").alias("line"))
              .select(*ARCHIVE_KEYS, header_names(split_fields(decoded_line("line"))).alias("header")))
     specs = [DATA_MEMBERS[n] for n in names if n in DATA_MEMBERS]
-    positions = [
-        (_numeric_positions(specs, t) if specs else F.array().cast("array<int>")).alias(f"pos_{t}")
-        for t in _NUMERIC_TYPES
-    ]
-    return routes.join(first, ARCHIVE_KEYS, "left").select(
+    positions = [f"{_numeric_positions(specs, t)} AS pos_{t}" for t in _NUMERIC_TYPES]
+    return routes.join(first, ARCHIVE_KEYS, "left").selectExpr(
         *ARCHIVE_KEYS, "table_name", "header", *positions)
 
 
-def _field_is_bad(sql_type: str):
-    return lambda p: bad_number(F.get(F.col("fields"), p), sql_type)
-
-
 def member_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines (line_no > 1) of routed members, split into null-resolved fields.
 
@@ -165,13 +164,12 @@ def member_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
     meta = headers.select(*ARCHIVE_KEYS, "table_name", F.size("header").alias("_header_size"),
                           *[f"pos_{t}" for t in _NUMERIC_TYPES])
     # A line without bytes, or a member without a header line, cannot be bound.
-    well_formed = F.coalesce(F.size("fields") == F.col("_header_size"), F.lit(False))
-    bad = F.lit(False)
-    for t in _NUMERIC_TYPES:
-        bad = bad | F.exists(F.col(f"pos_{t}"), _field_is_bad(t))
-    return data.join(meta, ARCHIVE_KEYS).select(
+    well_formed = "coalesce(size(fields) = _header_size, false)"
+    bad = " OR ".join(f"exists(pos_{t}, p -> {bad_number_sql('get(fields, p)', t)})"
+                      for t in _NUMERIC_TYPES)
+    return data.join(meta, ARCHIVE_KEYS).selectExpr(
         "archive", "table_name", "member_no", "line_no", "fields",
-        well_formed.alias("well_formed"), (well_formed & bad).alias("bad_number"))
+        f"{well_formed} AS well_formed", f"({well_formed} AND ({bad})) AS bad_number")
 
 
 def parse_delivery(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> tuple[DataFrame, DataFrame]:
@@ -220,11 +218,8 @@ def header_drift(headers: DataFrame, specs=tuple(DATA_MEMBERS.values())) -> Data
 
 def _positions(headers: DataFrame, member: str, columns) -> DataFrame:
     """Field index (0-based, -1 when absent) of each catalog column in each member header."""
-    return headers.where(F.col("table_name") == member).select(
-        *ARCHIVE_KEYS,
-        *[(F.array_position("header", c) - 1).cast("int").alias(f"_pos_{i}")
-          for i, c in enumerate(columns)],
-    )
+    return headers.where(F.col("table_name") == member).selectExpr(
+        *ARCHIVE_KEYS, *[f"{_position_sql(c)} AS _pos_{i}" for i, c in enumerate(columns)])
 
 
 def bind(headers: DataFrame, data: DataFrame, spec: MemberSpec, columns=None, types=None) -> DataFrame:
@@ -237,10 +232,10 @@ def bind(headers: DataFrame, data: DataFrame, spec: MemberSpec, columns=None, ty
     types = types or spec.types
     pos = _positions(headers, spec.member, columns)
     rows = data.where((F.col("table_name") == spec.member) & F.col("well_formed")).join(pos, ARCHIVE_KEYS)
-    raw = {c: F.get(F.col("fields"), F.col(f"_pos_{i}")) for i, c in enumerate(columns)}
-    out = [F.col("archive"), F.col("line_no").cast("long").alias("line_no")]
-    out += [typed(raw[c], types.get(c, "string")).alias(c) for c in columns]
-    return rows.select(*out)
+    out = ["archive", "CAST(line_no AS BIGINT) AS line_no"]
+    out += [f"{typed_sql(f'get(fields, _pos_{i})', types.get(c, 'string'))} AS {sql_name(c)}"
+            for i, c in enumerate(columns)]
+    return rows.selectExpr(*out)
 
 
 def typed_table(headers: DataFrame, data: DataFrame, member: str) -> DataFrame:
