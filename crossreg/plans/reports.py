@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crossreg.catalog import ACTIVE_IDS_TABLE, COVERAGE_MEASURES, KEY, LANDED_TABLES
 from crossreg.operators import coverage as cov
 from crossreg.operators import holders
-from crossreg.operators.keys import bit, first_per_key, has_bit, key_bits
+from crossreg.operators.keys import bit, first_per_key, has_bit
 from crossreg.operators.profile import profile_tables
 from crossreg.operators.screening import INCOME_LIMIT, screen, screen_first_record
 from crossreg.sources.landed import Tables

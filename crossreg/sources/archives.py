@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tarfile
 import zlib
 from collections.abc import Iterator
@@ -123,7 +124,7 @@ def read_extracted(spark: SparkSession, location: str) -> DataFrame:
     base = location.rstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
              .select("path", "modificationTime"))
-    relative = F.regexp_extract(F.col("path"), r"^.*?" + _regex_escape(base.split(":", 1)[-1]) + r"/(.*)$", 1)
+    relative = F.regexp_extract(F.col("path"), r"^.*?" + re.escape(base.split(":", 1)[-1]) + r"/(.*)$", 1)
     files = files.select(
         "path", "modificationTime",
         F.split(relative, "/", 2).getItem(0).alias("archive"),
@@ -136,19 +137,20 @@ def read_extracted(spark: SparkSession, location: str) -> DataFrame:
         F.col("line_no").cast("long"), "line")
 
 
-def _regex_escape(text: str) -> str:
-    import re
+def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz",
+                  spread: bool = True) -> DataFrame:
+    """The line table of every archive matching ``pattern`` under ``location``.
 
-    return re.escape(text)
-
-
-def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz") -> DataFrame:
-    """The line table of every archive matching ``pattern`` under ``location``."""
+    Decompression is one task per archive. With ``spread`` the lines are then
+    hash-distributed by (archive, member, line), so parsing and writing run
+    in parallel even when one archive holds a large share of all lines.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(location)
              .select("path", "modificationTime"))
     # spread archives over tasks (gzip does not split); the path list is tiny to shuffle
     files = files.repartition(F.col("path"))
-    return files.mapInPandas(_explode_archives, LINE_SCHEMA).select(
+    lines = files.mapInPandas(_explode_archives, LINE_SCHEMA).select(
         "archive", "received_at", F.col("member_no").cast("int"), "member", "is_dir",
         F.col("line_no").cast("long"), "line")
+    return lines.repartition("archive", "member_no", "line_no") if spread else lines
