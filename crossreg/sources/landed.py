@@ -21,19 +21,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the landed tables under one root: ``Tables(spark, root).wage_jobs``."""
+    """Lazy accessor for the landed tables under one root: ``Tables(spark, root).wage_jobs``.
+
+    Each table is opened once (file listing and Parquet footers) and the same
+    DataFrame is handed out on every access.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._opened: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.root, name)
+        return self._opened[name]
 
 
 def read_key_list(spark: SparkSession, path: str, column: str = "cuit") -> DataFrame:
