@@ -60,8 +60,8 @@ def delivery_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_cells(spark: SparkSession, root: str) -> DataFrame:
-    headers, data = dl.parse_delivery(_lines(spark, root))
-    return dl.cells(headers, data)
+    lines = _lines(spark, root)
+    return dl.cells(dl.member_data(lines, dl.member_headers(lines), with_header=True))
 
 
 def header_drift(spark: SparkSession, root: str) -> DataFrame:

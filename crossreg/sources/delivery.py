@@ -149,7 +149,7 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
         *ARCHIVE_KEYS, "table_name", "header", *positions)
 
 
-def member_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False) -> DataFrame:
     """Data lines (line_no > 1) of routed members, split into null-resolved fields.
 
     Every data row is kept: a row whose line is missing, or whose member has
@@ -158,18 +158,20 @@ def member_data(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Columns: ``archive, table_name, member_no, line_no, fields, well_formed, bad_number``.
     ``well_formed`` says the field count equals the header's; ``bad_number``
     says a non-null field bound to a numeric catalog column is not a number.
+    With ``with_header`` the member's header names come along as ``header``.
     """
     data = lines.where(F.col("line_no") > 1).select(
         *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("fields"))
     meta = headers.select(*ARCHIVE_KEYS, "table_name", F.size("header").alias("_header_size"),
-                          *[f"pos_{t}" for t in _NUMERIC_TYPES])
+                          *[f"pos_{t}" for t in _NUMERIC_TYPES], *(["header"] if with_header else []))
     # A line without bytes, or a member without a header line, cannot be bound.
     well_formed = "coalesce(size(fields) = _header_size, false)"
     bad = " OR ".join(f"exists(pos_{t}, p -> {bad_number_sql('get(fields, p)', t)})"
                       for t in _NUMERIC_TYPES)
     return data.join(meta, ARCHIVE_KEYS).selectExpr(
         "archive", "table_name", "member_no", "line_no", "fields",
-        f"{well_formed} AS well_formed", f"({well_formed} AND ({bad})) AS bad_number")
+        f"{well_formed} AS well_formed", f"({well_formed} AND ({bad})) AS bad_number",
+        *(["header"] if with_header else []))
 
 
 def parse_delivery(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> tuple[DataFrame, DataFrame]:
@@ -178,11 +180,12 @@ def parse_delivery(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> tuple[DataFra
     return headers, member_data(lines, headers)
 
 
-def cells(headers: DataFrame, data: DataFrame) -> DataFrame:
-    """One row per field of every well-formed data line: column name from the header, value."""
-    joined = data.where("well_formed").join(
-        headers.select(*ARCHIVE_KEYS, "table_name", "header"), [*ARCHIVE_KEYS, "table_name"])
-    return joined.select(
+def cells(data: DataFrame) -> DataFrame:
+    """One row per field of every well-formed data line: column name from the header, value.
+
+    ``data`` comes from :func:`member_data` with ``with_header``.
+    """
+    return data.where("well_formed").select(
         "archive", "table_name", "line_no",
         F.explode(F.arrays_zip(F.col("header").alias("column_name"), F.col("fields").alias("value")))
         .alias("c"),
