@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crossreg.catalog import COVERAGE_REGISTRIES, KEY
 from crossreg.functions.labels import sex_label, sex_label_strict
-from crossreg.operators.keys import bit, has_bit, key_bits, left_join_skipping_null_keys
+from crossreg.operators.keys import bit, has_bit, key_bits, left_join_spreading_null_keys
 
 TOTAL = "TOTAL"
 
@@ -43,7 +43,7 @@ def _sex_hub(enrollees: DataFrame, persons: DataFrame, by: tuple[str, ...] = ())
     codes = (persons.where(F.col(KEY).isNotNull())
              .select(*by, KEY, F.col("sexo").alias("sexo_code")).distinct())
     hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "localidad")
-    return left_join_skipping_null_keys(hub, codes, KEY, by)
+    return left_join_spreading_null_keys(hub, codes, KEY, by)
 
 
 def coverage_counts(enrollees: DataFrame, persons: DataFrame,
@@ -69,7 +69,7 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
     names = [m for m, _ in registries]
 
     if approximate:
-        rows = left_join_skipping_null_keys(hub, bits, KEY, by)
+        rows = left_join_spreading_null_keys(hub, bits, KEY, by)
         def approx(c: Column) -> Column:
             return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
 
@@ -78,7 +78,7 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
             for i, m in enumerate(names)
         ]
     else:
-        rows = left_join_skipping_null_keys(hub.select(*keys, KEY).distinct(), bits, KEY, by)
+        rows = left_join_spreading_null_keys(hub.select(*keys, KEY).distinct(), bits, KEY, by)
         person = F.col(KEY).isNotNull()
         aggs = [F.count(KEY).alias("efectores")] + [
             F.count_if(person & has_bit(F.col("bits"), i)).alias(m) for i, m in enumerate(names)
@@ -147,11 +147,11 @@ def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
     weights = (active_ids.where(F.col("cuit").isNotNull())
                .groupBy("cuit").agg(F.count(F.lit(1)).alias("_w")))
     hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "cuit")
-    hub = left_join_skipping_null_keys(hub, weights, "cuit")
+    hub = left_join_spreading_null_keys(hub, weights, "cuit")
     per_person = hub.groupBy(*by, "provincia", KEY).agg(
         F.coalesce(F.sum("_w"), F.lit(0)).alias("_w"))
     bits = registry_bits(registries, by=by)
-    rows = left_join_skipping_null_keys(per_person, bits, KEY, by)
+    rows = left_join_spreading_null_keys(per_person, bits, KEY, by)
 
     person = F.col(KEY).isNotNull()
     aggs = [F.count(KEY).alias("efectores"), F.sum("_w").alias("efectores_activos")]

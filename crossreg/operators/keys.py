@@ -54,20 +54,24 @@ def key_bits(sources: list[tuple[DataFrame, Column]], key: str = KEY, name: str
     return reduce(DataFrame.unionByName, parts).groupBy(*by, key).agg(F.bit_or(name).alias(name))
 
 
-def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, on: str,
-                                 by: tuple[str, ...] = ()) -> DataFrame:
-    """``left LEFT JOIN right USING (on)`` that never shuffles null keys.
+NULL_KEY_BUCKETS = 1024
 
-    A null key matches nothing, but a shuffle join still sends every null-key
-    row to one task. Those rows bypass the join and get nulls for the right
-    side's columns; the result equals the plain left join.
+
+def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, on: str,
+                                  by: tuple[str, ...] = ()) -> DataFrame:
+    """``left LEFT JOIN right USING (*by, on)`` that spreads null keys over many tasks.
+
+    A null key matches nothing, but a shuffle join would send every null-key
+    row to the same task. Rows with a null key get a salt (a hash of the row,
+    so a retried task computes the same value) and the right side salt 0; the
+    join runs on ``(key, salt)``, which gives exactly the plain left join in
+    one join, without splitting and re-uniting the input.
     """
-    right_cols = [c for c in right.columns if c != on and c not in by]
-    matched = left.where(F.col(on).isNotNull()).join(right, [*by, on], "left")
-    unmatched = left.where(F.col(on).isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    )
-    return matched.unionByName(unmatched)
+    salt = F.when(F.col(on).isNull(),
+                  F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_BUCKETS)))
+    salted = left.withColumn("_null_key_salt", F.coalesce(salt, F.lit(0).cast("long")))
+    target = right.withColumn("_null_key_salt", F.lit(0).cast("long"))
+    return salted.join(target, [*by, on, "_null_key_salt"], "left").drop("_null_key_salt")
 
 
 def first_per_key(df: DataFrame, order: str = "line_no", key: str = KEY,
