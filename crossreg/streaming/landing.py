@@ -8,15 +8,17 @@ has arrived, or when the caller flushes at the end of input.
 
 Every micro-batch (``foreachBatch``) does three idempotent steps:
 
-1. its lines are written to an inbox partitioned by ``(archive, batch)`` with
-   dynamic partition overwrite, so a replayed batch replaces its own files;
-2. a small arrivals table (one row per archive: first ``received_at`` and
-   whether it has landed) is rebuilt from the previous version and the batch,
-   and saved as a new version named after the batch;
+1. its lines are written to an inbox folder of its own (``batch=<id>``),
+   overwritten if the batch is replayed;
+2. a small arrivals table (one row per archive: first ``received_at``, the
+   batches holding its lines, and whether it has landed) is rebuilt from the
+   previous version and the batch, and saved as a new version named after the
+   batch;
 3. archives that became complete are landed with
-   :func:`crossreg.plans.landing.land_delivery`, reading only their inbox
-   partitions. Landing overwrites each archive's partitions, so repeating it
-   after a restart changes nothing.
+   :func:`crossreg.plans.landing.land_delivery`, reading only the inbox
+   folders of the batches that hold them, so the work per batch does not grow
+   with the history. Landing overwrites each archive's partitions, so
+   repeating it after a restart changes nothing.
 
 Structured Streaming's checkpoint records which input was processed; together
 with the steps above no line is lost or landed twice after a stop and restart.
@@ -27,6 +29,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (
+    ArrayType, BooleanType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from crossreg.catalog import DELIVERY_LINES_TABLE, schema_of
 from crossreg.plans.landing import land_delivery, read_summary
@@ -36,7 +41,10 @@ from crossreg.sinks import path_exists
 LINE_SCHEMA = schema_of(
     "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
     "line_no bigint, line binary")
-ARRIVALS_SCHEMA = schema_of("archive string, received_at timestamp, landed boolean")
+ARRIVALS_SCHEMA = StructType([
+    StructField("archive", StringType()), StructField("received_at", TimestampType()),
+    StructField("landed", BooleanType()), StructField("batches", ArrayType(LongType())),
+])
 
 
 class ArchiveStreamLander:
@@ -71,11 +79,12 @@ class ArchiveStreamLander:
 
     # -- micro-batch work ----------------------------------------------------
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*LINE_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
-        (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive", "batch").parquet(self.inbox))
-        seen = (batch.groupBy("archive").agg(F.min("received_at").alias("received_at"))
-                .withColumn("landed", F.lit(False)))
+        batch.select(*LINE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.inbox}/batch={batch_id}")
+        seen = batch.groupBy("archive").agg(
+            F.min("received_at").alias("received_at"),
+            F.lit(False).alias("landed"),
+            F.array(F.lit(batch_id).cast("long")).alias("batches"))
         self._advance(seen, self._version(batch_id), final=False)
 
     def flush(self) -> None:
@@ -90,19 +99,26 @@ class ArchiveStreamLander:
         previous = self._arrivals_before(version)
         parts = [df for df in (previous, seen) if df is not None]
         state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        state = state.groupBy("archive").agg(F.min("received_at").alias("received_at"),
-                                             F.bool_or("landed").alias("landed"))
+        state = state.groupBy("archive").agg(
+            F.min("received_at").alias("received_at"),
+            F.bool_or("landed").alias("landed"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches"))
         state.write.mode("overwrite").parquet(f"{self.arrivals}/_next")
         state = self.spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{self.arrivals}/_next")
 
         newest = state.select(F.max("received_at")).scalar()
-        ready = state.where(
-            ~F.col("landed") & (F.lit(final) | (F.col("received_at") < newest))).select("archive")
-        if not ready.isEmpty():
-            inbox = self.spark.read.parquet(self.inbox).join(ready, "archive", "left_semi")
+        waiting = state.where(~F.col("landed") & (F.lit(final) | (F.col("received_at") < newest)))
+        ready = waiting.select("archive")
+        # batch numbers only (a few per waiting archive): they name the inbox folders to read
+        folders = sorted(r[0] for r in waiting.select(F.explode("batches")).distinct().collect())
+        if folders:
+            inbox = (self.spark.read.schema(LINE_SCHEMA)
+                     .parquet(*[f"{self.inbox}/batch={b}" for b in folders])
+                     .join(ready, "archive", "left_semi"))
             land_delivery(self.spark, inbox.select(*LINE_SCHEMA.fieldNames()), self.out_root)
         done = state.join(ready.withColumn("_now", F.lit(True)), "archive", "left").select(
-            "archive", "received_at", (F.col("landed") | F.coalesce("_now", F.lit(False))).alias("landed"))
+            "archive", "received_at", (F.col("landed") | F.coalesce("_now", F.lit(False))).alias("landed"),
+            "batches")
         done.write.mode("overwrite").parquet(f"{self.arrivals}/v={version}")
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True,
