@@ -36,7 +36,7 @@ from pyspark.sql.types import (
 from crossreg.catalog import DELIVERY_LINES_TABLE, schema_of
 from crossreg.plans.landing import land_delivery, read_summary
 from crossreg.session import new_run_dir
-from crossreg.sinks import path_exists
+from crossreg.sinks import path_exists, remove_tree
 
 LINE_SCHEMA = schema_of(
     "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
@@ -55,6 +55,7 @@ class ArchiveStreamLander:
         self.out_root = out_root
         self.inbox = f"{out_root}/_inbox"
         self.arrivals = f"{out_root}/_arrivals"
+        self._written: list[str] = []
 
     # -- versions of the arrivals table ------------------------------------
     @staticmethod
@@ -120,6 +121,17 @@ class ArchiveStreamLander:
             "archive", "received_at", (F.col("landed") | F.coalesce("_now", F.lit(False))).alias("landed"),
             "batches")
         done.write.mode("overwrite").parquet(f"{self.arrivals}/v={version}")
+        self._retire_old_versions(version)
+
+    def _retire_old_versions(self, version: str) -> None:
+        """Delete arrivals versions this lander wrote, except the last two.
+
+        The previous version stays so that a replay of the latest batch still
+        finds the state it started from.
+        """
+        self._written.append(version)
+        while len(self._written) > 2:
+            remove_tree(self.spark, f"{self.arrivals}/v={self._written.pop(0)}")
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
