@@ -1,4 +1,4 @@
-"""Command line: ``spark-submit -m crossreg <job> ...`` or ``python -m crossreg <job> ...``.
+"""Command line: ``python -m crossreg <job> ...``, or ``spark-submit --py-files crossreg.zip crossreg/__main__.py <job> ...``.
 
 Jobs
 ----
