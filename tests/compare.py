@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparing Spark results with DuckDB check SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import duckdb
 SQL_DIR = Path(__file__).resolve().parent.parent / "crossreg" / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str:
+def check_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -98,7 +98,7 @@ def test_stream_survives_crash_and_restart(spark, small, scratch):
     os.makedirs(incoming)
     out, checkpoint = f"{scratch}/stream", f"{scratch}/stream_ck"
 
-    # first round: half of the files have arrived; the job dies in batch 2
+    # first wave: half of the files have arrived; the job dies in batch 2
     for f in files[: len(files) // 2]:
         os.link(f, f"{incoming}/{os.path.basename(f)}")
     q = CrashingLander(spark, out, crash_at=2).start(stream_lines(spark, incoming), checkpoint)

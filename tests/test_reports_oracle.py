@@ -1,11 +1,11 @@
-"""Registry reports equal their DuckDB reference SQL (plain fan-out joins) on every table set."""
+"""Registry reports equal their DuckDB check SQL (plain fan-out joins) on every table set."""
 
 from __future__ import annotations
 
 import pytest
 
 from crossreg.plans import reports
-from tests.compare import assert_same_rows, reference_sql
+from tests.compare import assert_same_rows, check_sql
 
 ORACLE_QUERIES = [
     "multi_vehicle", "multi_vehicle_by_rows", "multi_vehicle_holders", "multi_property",
@@ -17,7 +17,7 @@ ORACLE_QUERIES = [
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
 @pytest.mark.parametrize("which", ["tiny", "odd", "small"])
-def test_report_matches_reference_sql(spark, request, which, name):
+def test_report_matches_check_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     df = getattr(reports, name)(spark, root)
-    assert_same_rows(df, root, reference_sql(name))
+    assert_same_rows(df, root, check_sql(name))
