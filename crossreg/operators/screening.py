@@ -23,7 +23,8 @@ the set of flag combinations a person has, encoded as bits of one mask:
 * bit 6: any company role; bit 7: vehicle holder; bit 8: property holder;
   bit 9: any death record.
 
-One union and one ``bit_or`` aggregate per person build the mask; the
+One union and one aggregate per person build the mask (and, for a
+standalone screening, count plates and properties for the asset flags); the
 combinations are then expanded with a bounded ``explode`` (at most 4 x 2 rows
 per person and death date), which equals the distinct rows of the full
 cross product.
@@ -31,12 +32,14 @@ cross product.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossreg.catalog import KEY
 from crossreg.functions.labels import over_limit, sex_label, yes_no
-from crossreg.operators.keys import bit, has_bit, key_bits, shift_left, shift_right
+from crossreg.operators.keys import bit, has_bit, shift_left, shift_right
 
 DOMESTIC_SERVICE_BASE = 105
 INCOME_LIMIT = 70981.0
@@ -84,27 +87,68 @@ def any_yes(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+def _person_facts(persons: DataFrame, wages: DataFrame, pensions: DataFrame, deaths: DataFrame,
+                  companies: DataFrame, vehicle_holders: DataFrame | None,
+                  property_holders: DataFrame | None, vehicles: DataFrame | None,
+                  properties: DataFrame | None, limit: float, max_vehicles: int,
+                  max_properties: int, by: tuple[str, ...]) -> DataFrame:
+    """``(*by, id_persona, bits)`` for people with at least one flag, from one aggregate.
+
+    Asset flags come from the holder ids when given; otherwise the plate and
+    property counts are summed in the same aggregate (plates counted per
+    (person row, vehicle row) pair, as the vehicle report does).
+    """
+    one = F.lit(1).cast("long")
+    zero = F.lit(0).cast("long")
+
+    def part(df: DataFrame, mask: Column, persons_n=zero, plates=zero, props=zero) -> DataFrame:
+        return df.where(F.col(KEY).isNotNull()).select(
+            *by, KEY, mask.cast("long").alias("bits"), persons_n.alias("_persons"),
+            plates.alias("_plates"), props.alias("_props"))
+
+    parts = [
+        part(wages, shift_left(one, _job_combo(F.col("base"), F.col("monto"), limit))),
+        part(pensions, shift_left(one, over_limit(F.col("monto"), limit).cast("int") + _PENSION0)),
+        part(companies, bit(_COMPANY)),
+        part(deaths, bit(_DEATH)),
+    ]
+    if vehicle_holders is not None:
+        parts.append(part(vehicle_holders, bit(_VEHICLES)))
+    else:
+        parts.append(part(persons, zero, persons_n=one))
+        parts.append(part(vehicles.where(F.col("dominio").isNotNull()), zero, plates=one))
+    if property_holders is not None:
+        parts.append(part(property_holders, bit(_PROPERTIES)))
+    else:
+        parts.append(part(properties, zero, props=one))
+    facts = reduce(DataFrame.unionByName, parts).groupBy(*by, KEY).agg(
+        F.bit_or("bits").alias("bits"), F.sum("_persons").alias("_persons"),
+        F.sum("_plates").alias("_plates"), F.sum("_props").alias("_props"))
+    assets = (F.when(F.col("_persons") * F.col("_plates") > max_vehicles, bit(_VEHICLES)).otherwise(zero)
+              .bitwiseOR(F.when(F.col("_props") > max_properties, bit(_PROPERTIES)).otherwise(zero)))
+    return (facts.select(*by, KEY, F.col("bits").bitwiseOR(assets).alias("bits"))
+            .where(F.col("bits").bitwiseAND(F.lit(_ANY_FLAG)) != 0))
+
+
 def screen(persons: DataFrame, wages: DataFrame, pensions: DataFrame, deaths: DataFrame,
-           companies: DataFrame, vehicle_holders: DataFrame, property_holders: DataFrame,
-           limit: float = INCOME_LIMIT, with_death_date: bool = True,
-           by: tuple[str, ...] = ()) -> DataFrame:
+           companies: DataFrame, vehicle_holders: DataFrame | None = None,
+           property_holders: DataFrame | None = None, limit: float = INCOME_LIMIT,
+           with_death_date: bool = True, by: tuple[str, ...] = (),
+           vehicles: DataFrame | None = None, properties: DataFrame | None = None,
+           max_vehicles: int = 2, max_properties: int = 1) -> DataFrame:
     """People breaking at least one rule, one row per distinct detail/record/flag combination.
 
-    ``vehicle_holders`` and ``property_holders`` hold the ids of the asset
-    reports. Amounts are tested row by row and never summed; null and NaN are
-    never over the limit. With ``with_death_date`` the death date is part of
-    the row, so two death dates give two rows.
+    The asset flags come from ``vehicle_holders`` and ``property_holders``
+    (ids of the asset reports) when given; otherwise they are counted from the
+    raw ``vehicles`` and ``properties`` inside the same per-person aggregate,
+    with the limits ``max_vehicles`` and ``max_properties``. Amounts are
+    tested row by row and never summed; null and NaN are never over the limit.
+    With ``with_death_date`` the death date is part of the row, so two death
+    dates give two rows.
     """
-    bits = key_bits([
-        (wages, shift_left(F.lit(1).cast("long"), _job_combo(F.col("base"), F.col("monto"), limit))),
-        (pensions, shift_left(F.lit(1).cast("long"),
-                              over_limit(F.col("monto"), limit).cast("int") + _PENSION0)),
-        (companies, bit(_COMPANY)),
-        (vehicle_holders, bit(_VEHICLES)),
-        (property_holders, bit(_PROPERTIES)),
-        (deaths, bit(_DEATH)),
-    ], by=by)
-    flagged = bits.where(F.col("bits").bitwiseAND(F.lit(_ANY_FLAG)) != 0)
+    flagged = _person_facts(persons, wages, pensions, deaths, companies, vehicle_holders,
+                            property_holders, vehicles, properties, limit, max_vehicles,
+                            max_properties, by)
 
     details = [*by, KEY, "cuit", "ndoc", "deno", sex_label(F.col("sexo")).alias("sexo"), "fnac",
                "grado_confiab"]

@@ -63,17 +63,17 @@ def screening_report(t, vehicle_rows: DataFrame | None = None, property_rows: Da
     """Screening over the tables of ``t``.
 
     The asset flags come from the vehicle and property reports: pass their
-    rows (for example as written by this run) or leave them out to compute
-    the holders here.
+    rows (for example as written by this run), or leave them out to count
+    plates and properties within the screening's own per-person aggregate.
     """
     keys = [*by, KEY]
-    v_ids = (vehicle_rows if vehicle_rows is not None
-             else holders.vehicle_holders(t.person_data, t.vehicle_titles, MAX_VEHICLES, by=by))
-    p_ids = (property_rows if property_rows is not None
-             else holders.property_holders(t.property_titles, MAX_PROPERTIES, by))
-    return screen(t.person_data, t.wage_jobs, t.pension_payments, t.death_records,
-                  t.company_roles, v_ids.select(*keys), p_ids.select(*keys), limit, with_death_date,
-                  by)
+    return screen(
+        t.person_data, t.wage_jobs, t.pension_payments, t.death_records, t.company_roles,
+        vehicle_holders=None if vehicle_rows is None else vehicle_rows.select(*keys),
+        property_holders=None if property_rows is None else property_rows.select(*keys),
+        limit=limit, with_death_date=with_death_date, by=by,
+        vehicles=t.vehicle_titles, properties=t.property_titles,
+        max_vehicles=MAX_VEHICLES, max_properties=MAX_PROPERTIES)
 
 
 def coverage_report(t, sex: str = "label", drop_null_keys: bool = False, total: bool = True,
