@@ -43,7 +43,7 @@ def _sex_hub(enrollees: DataFrame, persons: DataFrame, by: tuple[str, ...] = ())
     codes = (persons.where(F.col(KEY).isNotNull())
              .select(*by, KEY, F.col("sexo").alias("sexo_code")).distinct())
     hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "localidad")
-    return left_join_spreading_null_keys(hub, codes, KEY, by)
+    return hub.join(codes, [*by, KEY], "left")
 
 
 def coverage_counts(enrollees: DataFrame, persons: DataFrame,
@@ -69,7 +69,8 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
     names = [m for m, _ in registries]
 
     if approximate:
-        rows = left_join_spreading_null_keys(hub, bits, KEY, by)
+        rows = hub.join(bits, [*by, KEY], "left")
+
         def approx(c: Column) -> Column:
             return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
 
@@ -78,7 +79,9 @@ def coverage_counts(enrollees: DataFrame, persons: DataFrame,
             for i, m in enumerate(names)
         ]
     else:
-        rows = left_join_spreading_null_keys(hub.select(*keys, KEY).distinct(), bits, KEY, by)
+        # plain joins on the person id: the hub stays partitioned by id, so the
+        # distinct step and the registry join need no further shuffle
+        rows = hub.select(*keys, KEY).distinct().join(bits, [*by, KEY], "left")
         person = F.col(KEY).isNotNull()
         aggs = [F.count(KEY).alias("efectores")] + [
             F.count_if(person & has_bit(F.col("bits"), i)).alias(m) for i, m in enumerate(names)
@@ -151,7 +154,7 @@ def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
     per_person = hub.groupBy(*by, "provincia", KEY).agg(
         F.coalesce(F.sum("_w"), F.lit(0)).alias("_w"))
     bits = registry_bits(registries, by=by)
-    rows = left_join_spreading_null_keys(per_person, bits, KEY, by)
+    rows = per_person.join(bits, [*by, KEY], "left")
 
     person = F.col(KEY).isNotNull()
     aggs = [F.count(KEY).alias("efectores"), F.sum("_w").alias("efectores_activos")]

@@ -66,11 +66,18 @@ def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, on: str,
     so a retried task computes the same value) and the right side salt 0; the
     join runs on ``(key, salt)``, which gives exactly the plain left join in
     one join, without splitting and re-uniting the input.
+
+    Use it where null keys are common and nothing downstream relies on the
+    join's partitioning by key; elsewhere a plain left join keeps that
+    partitioning, and AQE splits an oversized partition of null keys.
     """
     salt = F.when(F.col(on).isNull(),
                   F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_BUCKETS)))
     salted = left.withColumn("_null_key_salt", F.coalesce(salt, F.lit(0).cast("long")))
-    target = right.withColumn("_null_key_salt", F.lit(0).cast("long"))
+    # the right side's salt must stay a join key: a literal 0 would be folded into a
+    # filter and the join would again be partitioned by the key alone
+    target = right.withColumn("_null_key_salt",
+                              F.when(F.col(on).isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     return salted.join(target, [*by, on, "_null_key_salt"], "left").drop("_null_key_salt")
 
 
