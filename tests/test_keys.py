@@ -31,3 +31,17 @@ def test_first_per_key(spark):
     rows = spark.createDataFrame([(1, 5, "late"), (1, 2, "first"), (2, 9, "only"), (None, 1, "no key")],
                                  "id_persona bigint, line_no bigint, v string")
     assert sorted(tuple(r) for r in first_per_key(rows).collect()) == [(1, 2, "first"), (2, 9, "only")]
+
+
+def test_salt_stays_a_join_key(spark):
+    left = spark.createDataFrame([(None, "a"), (1, "b")], "k bigint, v string")
+    right = spark.createDataFrame([(1, "x")], "k bigint, w string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = left_join_spreading_null_keys(left, right, "k")
+        joined.write.format("noop").mode("overwrite").save()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin [k, _null_key_salt]" in plan
