@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from crossreg.operators.keys import first_per_key, key_bits, left_join_spreading_null_keys
@@ -44,4 +46,4 @@ def test_salt_stays_a_join_key(spark):
         plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "SortMergeJoin [k, _null_key_salt]" in plan
+    assert re.search(r"SortMergeJoin \[k#\d+L, _null_key_salt#\d+L\]", plan), plan
