@@ -9,7 +9,8 @@ yielded in bounded batches, so memory does not depend on the archive size.
 
 Gzip does not split, so one archive is one task; a delivery of many archives
 spreads over the cluster. Files are opened through ``pyarrow.fs`` so the same
-code reads local, HDFS or object-store paths.
+code reads local, HDFS or object-store paths (HDFS needs libhdfs on the
+executors; object stores need the usual credentials in their environment).
 
 Output columns are those of the line table:
 ``archive, received_at, member_no, member, is_dir, line_no, line`` where
