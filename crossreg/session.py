@@ -2,35 +2,33 @@
 
 Jobs that write (landing, report bundles, TSV exports) or cut lineage need a
 folder every executor can reach. The cluster names it in
-``spark.checkpoint.dir``; we read that setting and never invent a
-machine-local folder, except on a ``local[...]`` master where the machine is
-the whole cluster (tests and single-node runs).
+``spark.checkpoint.dir``; where that is unset, the session's warehouse folder
+serves, which is always set and shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate datasets (the cluster's checkpoint dir)."""
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        return path.rstrip("/")
-    if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="crossreg-")
-        sc.setCheckpointDir(path)
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: name a folder all executors share "
-        "(for example on HDFS or object storage)."
-    )
+    """The shared folder for intermediate datasets: the checkpoint folder, else the warehouse."""
+    path = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+    return path.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/crossreg/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under a run folder and read it back, which cuts its lineage.
+
+    A lost executor then costs a read of the files, not a rerun of the plan.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
