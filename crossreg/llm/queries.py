@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crossreg.sources.landed import read_table
 
 from .line_dedup import drop_shared_lines
+from .mixing import mix_sources
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -15,3 +16,9 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     kept = drop_shared_lines(docs, totals=("n_lines", "n_dropped"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mixing(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words the mix takes of it."""
+    taken = mix_sources(read_table(spark, root, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
