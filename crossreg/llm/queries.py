@@ -9,6 +9,7 @@ from crossreg.sources.landed import read_table
 
 from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
+from .packing import pack, token_pieces
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -22,3 +23,8 @@ def source_mixing(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words the mix takes of it."""
     taken = mix_sources(read_table(spark, root, "documents"))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token pieces with the training sequence and offset each is packed at."""
+    return pack(token_pieces(read_table(spark, root, "documents"), keep_ids=False))
