@@ -105,7 +105,12 @@ class Words:
         ends[edges - 1] = solid[edges - 1]
         self.start, self.end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.bounds = np.searchsorted(self.start, offsets)
-        self.hashes = RollingHash(data, seed)(self.start, self.end)
+        self.rolling = RollingHash(data, seed)
+        self.hashes = self.rolling(self.start, self.end)
+
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of every word that is longer; others are left out."""
+        return self.rolling(self.start[self.end - self.start > size], self.start[self.end - self.start > size] + size)
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from crossreg.sources.landed import read_table
 from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
 from .packing import pack, token_pieces
+from .toxicity import toxicity_scores, train
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -28,3 +29,12 @@ def source_mixing(spark: SparkSession, root: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces with the training sequence and offset each is packed at."""
     return pack(token_pieces(read_table(spark, root, "documents"), keep_ids=False))
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its toxicity score, from a model that has not seen every fifth document's label."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = train(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
