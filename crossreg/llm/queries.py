@@ -9,6 +9,7 @@ from crossreg.sources.landed import read_table
 
 from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
+from .ngram_join import similar_documents
 from .packing import pack, token_pieces
 from .toxicity import toxicity_scores, train
 
@@ -38,3 +39,8 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = train(docs, read_table(spark, root, "labels").where(~held_out))
     return toxicity_scores(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the size of its shingle set and the smallest id among the documents it is linked with."""
+    return similar_documents(read_table(spark, root, "documents"))

@@ -32,9 +32,9 @@ BEGINNINGS = (4, 5, 6)
 MAX_LABELLED = 50_000
 #: Buckets that the model keeps at most, and the least chi-square of their counts.
 MAX_TERMS = 4096
-LEAST_CHI_SQUARE = 30.0
+LEAST_CHI_SQUARE = 12.0
 FACTORS = 8
-EPOCHS = 30
+EPOCHS = 40
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
