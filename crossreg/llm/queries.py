@@ -11,6 +11,7 @@ from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
 from .ngram_join import similar_documents
 from .packing import pack, token_pieces
+from .page_text import main_text
 from .toxicity import toxicity_scores, train
 
 
@@ -44,3 +45,8 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the size of its shingle set and the smallest id among the documents it is linked with."""
     return similar_documents(read_table(spark, root, "documents"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Per web page: its main text and how many characters it has."""
+    return main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
