@@ -9,9 +9,11 @@ from crossreg.sources.landed import read_table
 
 from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
+from .nearest import nearest
 from .ngram_join import similar_documents
 from .packing import pack, token_pieces
 from .page_text import main_text
+from .top_products import top_products
 from .toxicity import toxicity_scores, train
 
 
@@ -50,3 +52,15 @@ def ngram_jaccard_join(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Per web page: its main text and how many characters it has."""
     return main_text(read_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest vectors found, by cosine, of every vector whose id is divisible by 50."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest integer inner products of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings")
+    return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
