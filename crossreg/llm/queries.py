@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from crossreg.sources.landed import read_table
 
+from .language_model import text_scores, train_language_model
 from .line_dedup import drop_shared_lines
 from .mixing import mix_sources
 from .nearest import nearest
 from .ngram_join import similar_documents
 from .packing import pack, token_pieces
 from .page_text import main_text
+from .repeated_bytes import cut_repeats
 from .top_products import top_products
 from .toxicity import toxicity_scores, train
 
@@ -64,3 +66,19 @@ def top_inner_products(spark: SparkSession, root: str) -> DataFrame:
     """The 10 highest integer inner products of every vector whose id is divisible by 100."""
     vectors = read_table(spark, root, "embeddings")
     return top_products(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: log10 probabilities from a model that has not seen every seventh document."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = train_language_model(docs.where(~held_out))
+    return text_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how much of it occurred earlier in the corpus, and a digest of the rest."""
+    cut = cut_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
