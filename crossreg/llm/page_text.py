@@ -141,7 +141,7 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: s
     first = open_.groupBy("host").agg(F.min(F.struct("page_id", "row"))["row"].alias("first"))
     pairs = (open_.withColumn("near", F.coalesce(F.lag("row").over(near), F.lead("row").over(near)))
              .join(first, "host").select("row", F.coalesce("near", "first").alias("near")).where("near <> row"))
-    other = rows.select(F.col("row").alias("near"), F.col("lines").alias("near_lines"))
+    other = rows.where("undecided").select(F.col("row").alias("near"), F.col("lines").alias("near_lines"))
     undecided = rows.where("undecided").join(pairs.join(other, "near").drop("near"), "row", "left")
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
