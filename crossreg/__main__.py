@@ -7,14 +7,15 @@ reports   run the live, notebook or legacy report job over landed tables
 per-archive  land a line table, then run the live reports separately for every archive
 stream    land archives continuously from a folder of line files (restartable)
 
-Every job prints a small summary table and writes its outputs under ``--out``.
+Every job prints the totals of its summary and writes its outputs under ``--out``.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crossreg.plans import landing, runs
 from crossreg.sources.archives import read_archives, read_extracted
@@ -30,6 +31,13 @@ def _lines(spark: SparkSession, args):
     return spark.read.parquet(args.lines)
 
 
+def _print_totals(summary: DataFrame, where: str) -> None:
+    """Totals over all rows of a job's summary, and where the whole summary is."""
+    numbers = [c for c, t in summary.dtypes if t in ("int", "bigint")]
+    totals = summary.agg(F.count("*").alias("summary_rows"), *[F.sum(c).alias(c) for c in numbers]).first()
+    print(", ".join(f"{k}: {v}" for k, v in totals.asDict().items()), f"(details: {where})")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="crossreg", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -61,15 +69,15 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"crossreg-{args.job}").getOrCreate()
 
     if args.job == "land":
-        landing.land_delivery(spark, _lines(spark, args), args.out).show(1000, truncate=False)
+        _print_totals(landing.land_delivery(spark, _lines(spark, args), args.out), f"{args.out}/{landing.SUMMARY}")
     elif args.job == "reports":
         job = {"live": runs.run_live_reports, "notebook": runs.run_notebook_reports,
                "legacy": runs.run_legacy_reports}[args.kind]
-        job(spark, Tables(spark, args.root), args.out).show(100, truncate=False)
+        _print_totals(job(spark, Tables(spark, args.root), args.out), args.out)
     elif args.job == "per-archive":
         landing.land_delivery(spark, spark.read.parquet(args.lines), f"{args.out}/landed")
-        runs.run_reports_per_archive(spark, landing.LandedDelivery(spark, f"{args.out}/landed"),
-                                     f"{args.out}/reports").show(1000, truncate=False)
+        _print_totals(runs.run_reports_per_archive(spark, landing.LandedDelivery(spark, f"{args.out}/landed"),
+                                                   f"{args.out}/reports"), f"{args.out}/reports")
     else:
         lander = ArchiveStreamLander(spark, args.out)
         query = lander.start(stream_lines(spark, args.incoming), f"{args.out}/_checkpoint",
@@ -77,7 +85,7 @@ def main(argv=None) -> None:
         query.awaitTermination()
         if args.once:
             lander.flush()
-            landing.read_summary(spark, args.out).show(1000, truncate=False)
+            _print_totals(landing.read_summary(spark, args.out), f"{args.out}/{landing.SUMMARY}")
 
 
 if __name__ == "__main__":

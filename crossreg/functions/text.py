@@ -82,9 +82,9 @@ def header_names(fields: Column) -> Column:
     return F.transform(fields, lambda f: F.lower(F.trim(f)))
 
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"\A-?[0-9]+\z"
+_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+_ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # The typing rules below are written as SQL text: binding a wide member (the
 # roster has 61 columns) then costs a few driver calls instead of several per

@@ -42,7 +42,7 @@ def _sex_hub(enrollees: DataFrame, persons: DataFrame, by: tuple[str, ...] = ())
     """Enrollee rows paired with every sex code the person has (null when unmatched)."""
     codes = (persons.where(F.col(KEY).isNotNull())
              .select(*by, KEY, F.col("sexo").alias("sexo_code")).distinct())
-    hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "localidad")
+    hub = enrollees.select(*by, KEY, F.col("prov_actividad").alias("provincia"), "localidad").distinct()
     return hub.join(codes, [*by, KEY], "left")
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from crossreg.catalog import KEY
 
+#: Parts that the rows of one key are dealt to.
+KEY_PARTS = 16
+
 
 def rows_per_key(df: DataFrame, name: str, where=None, key: str = KEY,
                  by: tuple[str, ...] = ()) -> DataFrame:
@@ -43,8 +46,15 @@ def over_limit(counts: DataFrame, name: str, limit: int) -> DataFrame:
 
 def detail_of(detail: DataFrame, holders: DataFrame, key: str = KEY,
               by: tuple[str, ...] = ()) -> DataFrame:
-    """Every row of ``detail`` whose key is among ``holders``' keys; copies kept, columns unchanged."""
-    return detail.join(holders.select(*by, key), [*by, key], "left_semi").select(*detail.columns)
+    """Every row of ``detail`` whose key is among ``holders``' keys; copies kept, columns unchanged.
+
+    Detail rows are dealt to ``KEY_PARTS`` parts by a hash of the row and each
+    key is repeated once per part, so one holder's rows spread over many tasks.
+    """
+    part = F.pmod(F.xxhash64(*detail.columns), F.lit(KEY_PARTS)).cast("int")
+    keys = (holders.select(*by, key)
+            .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))))
+    return detail.withColumn("_part", part).join(keys, [*by, key, "_part"], "left_semi").select(*detail.columns)
 
 
 def vehicle_holders(persons: DataFrame, vehicles: DataFrame, max_vehicles: int = 2,

@@ -42,7 +42,7 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # maps both to its null value, so quoted-empty fields are read as a marker first.
     marker = "\u0000"
     df = (spark.read.schema(schema).options(**TSV_OPTIONS).option("emptyValue", marker)
-          .option("mode", "FAILFAST").csv(path))
+          .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
     return df.select(*[
         F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)

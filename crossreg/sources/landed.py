@@ -50,6 +50,6 @@ def read_key_list(spark: SparkSession, path: str, column: str = "cuit") -> DataF
     """
     df = spark.read.options(sep="\t", header="true", quote='"', escape='"').csv(path)
     df = df.toDF(*[c.strip().lower() for c in df.columns])
-    key = F.when(F.regexp_like(F.trim(F.col(column)), F.lit(r"^-?[0-9]+$")),
+    key = F.when(F.regexp_like(F.trim(F.col(column)), F.lit(r"\A-?[0-9]+\z")),
                  F.trim(F.col(column)).try_cast("long"))
     return df.withColumn(column, key)

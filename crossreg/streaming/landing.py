@@ -3,8 +3,9 @@
 Archive lines arrive as a stream (any streaming DataFrame with the line
 columns: ``archive, received_at, member_no, member, is_dir, line_no, line``),
 in ``received_at`` order. An archive may be spread over several micro-batches,
-so it is landed only once it is complete: when a line received later than it
-has arrived, or when the caller flushes at the end of input.
+so it is landed when it seems complete: when a line received later than it has
+arrived, or when the caller flushes at the end of input. Lines that come for an
+archive already landed have it landed again, from all its lines.
 
 Every micro-batch (``foreachBatch``) does three idempotent steps:
 
@@ -37,6 +38,7 @@ from crossreg.catalog import DELIVERY_LINES_TABLE, schema_of
 from crossreg.plans.landing import land_delivery, read_summary
 from crossreg.session import new_run_dir
 from crossreg.sinks import path_exists, remove_tree
+from crossreg.sources.landed import table_path
 
 LINE_SCHEMA = schema_of(
     "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
@@ -102,7 +104,7 @@ class ArchiveStreamLander:
         state = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         state = state.groupBy("archive").agg(
             F.min("received_at").alias("received_at"),
-            F.bool_or("landed").alias("landed"),
+            F.bool_and("landed").alias("landed"),  # new lines have the archive landed again
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("batches")))).alias("batches"))
         state.write.mode("overwrite").parquet(f"{self.arrivals}/_next")
         state = self.spark.read.schema(ARRIVALS_SCHEMA).parquet(f"{self.arrivals}/_next")
@@ -144,6 +146,11 @@ class ArchiveStreamLander:
         return writer.start()
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  files_per_batch: int = 1) -> DataFrame:
     """Archive lines as a stream of Parquet files landing in ``folder``, oldest first."""
@@ -158,8 +165,10 @@ def delivery_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land ``<root>/delivery_lines.parquet`` as a stream, then flush; returns the landing summary."""
     out_root = new_run_dir(spark, "delivery_stream_landing")
     lander = ArchiveStreamLander(spark, out_root)
-    query = lander.start(stream_lines(spark, root, f"{DELIVERY_LINES_TABLE}.parquet"),
-                         f"{out_root}/_checkpoint")
+    table = table_path(root, DELIVERY_LINES_TABLE)
+    lines = (stream_lines(spark, table) if _is_folder(spark, table)
+             else stream_lines(spark, root, f"{DELIVERY_LINES_TABLE}.parquet"))
+    query = lander.start(lines, f"{out_root}/_checkpoint")
     query.awaitTermination()
     lander.flush()
     return read_summary(spark, out_root)

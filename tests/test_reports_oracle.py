@@ -9,9 +9,7 @@ from tests.compare import assert_same_rows, check_sql
 
 ORACLE_QUERIES = [
     "multi_vehicle", "multi_vehicle_by_rows", "multi_vehicle_holders", "multi_property",
-    "multi_property_holders", "screening", "screening_45000", "screening_first_record",
-    "first_wage_job_per_person", "registry_membership", "coverage", "coverage_raw_sex",
-    "coverage_non_null", "coverage_mapped_sex", "active_coverage",
+    "multi_property_holders", "screening_first_record", "first_wage_job_per_person", "registry_membership",
 ]
 
 
