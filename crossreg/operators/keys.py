@@ -69,7 +69,7 @@ def left_join_spreading_null_keys(left: DataFrame, right: DataFrame, on: str,
 
     Use it where null keys are common and nothing downstream relies on the
     join's partitioning by key; elsewhere a plain left join keeps that
-    partitioning, and AQE splits an oversized partition of null keys.
+    partitioning.
     """
     salt = F.when(F.col(on).isNull(),
                   F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_BUCKETS)))
