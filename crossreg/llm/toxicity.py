@@ -89,11 +89,15 @@ class FactorizationMachine:
                 size = bounds[batch + 1] - bounds[batch]
                 own = np.repeat(np.arange(len(batch)), size)
                 ids = at[np.repeat(bounds[batch] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-                logit, total = self.sums(own, ids, len(batch))
+                # a small dense table of texts by terms: matrix products are much faster here than indexed sums
+                has = np.zeros((len(batch), len(self.terms)))
+                has[own, ids] = 1
+                total = has @ self.factors
+                pairs = (total**2 - has @ self.factors**2).sum(axis=1) / 2
+                logit = self.base + has @ self.weights + pairs
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[batch]) / len(batch)
-                steps = [np.zeros_like(self.weights), np.zeros_like(self.factors)]
-                np.add.at(steps[0], ids, error[own])
-                np.add.at(steps[1], ids, error[own, None] * (total[own] - self.factors[ids]))
+                steps = [error @ has]
+                steps.append(has.T @ (error[:, None] * total) - steps[0][:, None] * self.factors)
                 for parameter, step, past in zip((self.weights, self.factors), steps, seen, strict=True):
                     step += 1e-5 * parameter
                     past += step**2
