@@ -4,7 +4,7 @@ Jobs
 ----
 land      land return archives (.tar.gz folder, extracted folders or a line table) as typed tables
 reports   run the live, notebook or legacy report job over landed tables
-per-archive  land a line table, then run the live reports separately for every archive
+per-archive  land return archives, then run the live reports separately for every archive
 stream    land archives continuously from a folder of line files (restartable)
 
 Every job prints the totals of its summary and writes its outputs under ``--out``.
@@ -17,12 +17,24 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossreg.catalog import ACTIVE_IDS_TABLE
 from crossreg.plans import landing, runs
 from crossreg.sources.archives import read_archives, read_extracted
-from crossreg.sources.landed import Tables
+from crossreg.sources.landed import Tables, read_key_list
 from crossreg.streaming.landing import ArchiveStreamLander, stream_lines
 
 
+def _add_source(parser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archives", help="folder of .tar.gz archives")
+    source.add_argument("--extracted", help="folder of extracted deliveries, one subfolder per archive")
+    source.add_argument("--lines", help="Parquet line table")
+
+
+def _land(spark: SparkSession, args, out: str) -> DataFrame:
+    return landing.land_delivery(spark, _lines(spark, args), out, copy_lines=not args.lines)
+
+
 def _lines(spark: SparkSession, args):
     if args.archives:
         return read_archives(spark, args.archives)
@@ -44,19 +56,17 @@ def main(argv=None) -> None:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     land = jobs.add_parser("land", help="land return archives as typed tables")
-    source = land.add_mutually_exclusive_group(required=True)
-    source.add_argument("--archives", help="folder of .tar.gz archives")
-    source.add_argument("--extracted", help="folder of extracted deliveries, one subfolder per archive")
-    source.add_argument("--lines", help="Parquet line table")
+    _add_source(land)
     land.add_argument("--out", required=True, help="landing root")
 
     rep = jobs.add_parser("reports", help="run a report job over landed tables")
     rep.add_argument("--root", required=True, help="folder of landed tables (<root>/<table>.parquet)")
     rep.add_argument("--out", required=True, help="bundle root")
     rep.add_argument("--kind", choices=["live", "notebook", "legacy"], default="live")
+    rep.add_argument("--active-ids", help="tab-separated list of active tax ids (column cuit) for the notebook job")
 
-    per = jobs.add_parser("per-archive", help="land a line table and report per archive")
-    per.add_argument("--lines", required=True, help="Parquet line table")
+    per = jobs.add_parser("per-archive", help="land archives and report per archive")
+    _add_source(per)
     per.add_argument("--out", required=True, help="output root")
 
     stream = jobs.add_parser("stream", help="land archives continuously from line files")
@@ -69,13 +79,14 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"crossreg-{args.job}").getOrCreate()
 
     if args.job == "land":
-        _print_totals(landing.land_delivery(spark, _lines(spark, args), args.out), f"{args.out}/{landing.SUMMARY}")
+        _print_totals(_land(spark, args, args.out), f"{args.out}/{landing.SUMMARY}")
     elif args.job == "reports":
         job = {"live": runs.run_live_reports, "notebook": runs.run_notebook_reports,
                "legacy": runs.run_legacy_reports}[args.kind]
-        _print_totals(job(spark, Tables(spark, args.root), args.out), args.out)
+        given = {ACTIVE_IDS_TABLE: read_key_list(spark, args.active_ids)} if args.active_ids else {}
+        _print_totals(job(spark, Tables(spark, args.root, **given), args.out), args.out)
     elif args.job == "per-archive":
-        landing.land_delivery(spark, spark.read.parquet(args.lines), f"{args.out}/landed")
+        _land(spark, args, f"{args.out}/landed")
         _print_totals(runs.run_reports_per_archive(spark, landing.LandedDelivery(spark, f"{args.out}/landed"),
                                                    f"{args.out}/reports"), f"{args.out}/reports")
     else:

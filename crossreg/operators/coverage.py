@@ -103,12 +103,14 @@ def label_sex(counts: DataFrame, mode: str, by: tuple[str, ...] = ()) -> DataFra
 
 
 def with_total(report: DataFrame, keys: list[str], measures: list[str],
-               order: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+               order: list[str] | None = None, by: tuple[str, ...] = (),
+               groups: DataFrame | None = None) -> DataFrame:
     """Append one ``provincia = 'TOTAL'`` row holding the sum of every measure (0 when empty).
 
     The total is summed from the report rows, so a person in two groups counts
     twice. Output is ordered by the group keys (nulls first) with the total last.
-    With ``by`` there is one total per ``by`` group, after that group's rows.
+    With ``by`` there is one total per ``by`` group, after that group's rows;
+    ``groups`` names groups that get a total even without report rows.
 
     The report is already aggregated (one row per group), so each row is
     exploded into itself and its contribution to the total and summed once
@@ -125,9 +127,10 @@ def with_total(report: DataFrame, keys: list[str], measures: list[str],
     )
     rows = report.select(F.explode(F.array(as_group, as_total)).alias("_r")).select("_r.*")
     if not by:
-        spark = report.sparkSession
-        zero = spark.range(1).select(
-            F.lit(1).alias("_is_total"),
+        groups = report.sparkSession.range(1)
+    if groups is not None:
+        zero = groups.select(
+            F.lit(1).alias("_is_total"), *by,
             *[(F.lit(TOTAL) if c == keys[0] else F.lit(None)).cast(report.schema[c].dataType).alias(c)
               for c in others],
             *[F.lit(0).cast("long").alias(m) for m in measures])

@@ -12,8 +12,8 @@
 Lines are decoded and split once into a staging dataset partitioned by table,
 so each typed table reads only its own partition; the independent table writes
 then run as concurrent Spark jobs. Every output is written with
-dynamic partition overwrite: rerunning an archive replaces its partitions and
-never appends it twice. Every row is kept; nothing is de-duplicated.
+dynamic partition overwrite: rerunning an archive replaces its partitions, also
+where it no longer has rows, and never appends it twice. Every row is kept; nothing is de-duplicated.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from crossreg.catalog import DATA_MEMBERS, DELIVERY_LINES_TABLE, MemberSpec, schema_of, spark_type
-from crossreg.session import new_run_dir
-from crossreg.sinks import remove_tree, run_concurrently, write_by_archive
+from crossreg.session import new_run_dir, staged
+from crossreg.sinks import path_exists, remove_tree, run_concurrently, write_by_archive
 from crossreg.sources import delivery as dl
 from crossreg.sources.landed import read_table
 
@@ -77,14 +77,29 @@ def _summary(data: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+def _landed_before(spark: SparkSession, out_root: str, manifest: DataFrame, path: str) -> DataFrame | None:
+    """The archives of ``manifest`` that an earlier run landed, or began to; None without any."""
+    if not path_exists(spark, f"{out_root}/{MANIFEST}/_SUCCESS"):
+        return None
+    old = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out_root}/{MANIFEST}")
+    again = staged(old.join(manifest, "archive", "left_semi").select("archive").distinct(), path)
+    return None if again.isEmpty() else again
+
+
+def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lines: bool = True) -> DataFrame:
     """Land every archive of ``lines`` under ``out_root``; returns the landing summary.
 
     The summary has one row per archive and data table: ``found``,
     ``rows_landed`` (well-formed data lines), ``rows_rejected`` (wrong field
     count) and ``rows_bad_number`` (landed with a null number).
+
+    The lines are read several times. ``copy_lines`` writes them once first, so
+    that each archive is opened and unpacked once; lines that already are a
+    Parquet table need no copy.
     """
     stage = f"{out_root}/_staging/{uuid.uuid4().hex}"
+    if copy_lines:
+        lines = staged(lines, f"{stage}/lines")
     headers = dl.member_headers(lines)
     headers.write.mode("overwrite").parquet(f"{stage}/headers")
     staged_headers = spark.read.parquet(f"{stage}/headers")
@@ -93,18 +108,20 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str) -> DataF
         lambda: data.write.mode("overwrite").partitionBy("table_name").parquet(f"{stage}/data"),
         lambda: dl.manifest(lines).write.mode("overwrite").parquet(f"{stage}/manifest"),
     ])
-    staged = spark.read.parquet(f"{stage}/data")
+    parsed = spark.read.schema(data.schema).parquet(f"{stage}/data")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{stage}/manifest")
 
+    again = _landed_before(spark, out_root, manifest, f"{stage}/again")
+    # the manifest goes first: it tells a restarted run which archives have partitions to replace
+    write_by_archive(manifest, f"{out_root}/{MANIFEST}")
     writes = [
         (lambda m=member, s=spec: write_by_archive(
-            dl.typed_table(staged_headers, staged, m), f"{out_root}/{s.dataset}"))
+            dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}", again))
         for member, spec in DATA_MEMBERS.items()
     ]
     writes += [
-        lambda: write_by_archive(manifest, f"{out_root}/{MANIFEST}"),
-        lambda: write_by_archive(dl.malformed(staged), f"{out_root}/{QUARANTINE}"),
-        lambda: write_by_archive(_summary(staged, manifest), f"{out_root}/{SUMMARY}"),
+        lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}", again),
+        lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}"),
     ]
     run_concurrently(writes)
     remove_tree(spark, stage)
@@ -119,7 +136,7 @@ def read_summary(spark: SparkSession, out_root: str) -> DataFrame:
 def delivery_landing(spark: SparkSession, root: str) -> DataFrame:
     """Land the archives of ``<root>/delivery_lines.parquet`` into a fresh run folder."""
     out_root = new_run_dir(spark, "delivery_landing")
-    return land_delivery(spark, read_table(spark, root, DELIVERY_LINES_TABLE), out_root)
+    return land_delivery(spark, read_table(spark, root, DELIVERY_LINES_TABLE), out_root, copy_lines=False)
 
 
 class LandedDelivery:
@@ -146,6 +163,12 @@ class LandedDelivery:
         self.spark = spark
         self.out_root = out_root
 
+    @property
+    def archives(self) -> DataFrame:
+        """Every landed archive, with or without rows."""
+        return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.out_root}/{MANIFEST}")
+                .select("archive").distinct())
+
     def __getitem__(self, name: str) -> DataFrame:
         if name == "social_benefits":
             parts = []

@@ -45,16 +45,16 @@ NOTEBOOK_INCOME_LIMIT = 45000.0
 
 def vehicle_report(persons: DataFrame, vehicles: DataFrame, max_vehicles: int = MAX_VEHICLES,
                    count_null_plates: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
-    """Every vehicle row of people over the vehicle limit, ordered by person."""
+    """Every vehicle row of people over the vehicle limit."""
     ids = holders.vehicle_holders(persons, vehicles, max_vehicles, count_null_plates, by)
-    return holders.detail_of(vehicles, ids, by=by).orderBy(*by, KEY, "line_no")
+    return holders.detail_of(vehicles, ids, by=by)
 
 
 def property_report(properties: DataFrame, max_properties: int = MAX_PROPERTIES,
                     by: tuple[str, ...] = ()) -> DataFrame:
-    """Every property row of ids over the property limit, ordered by id."""
+    """Every property row of ids over the property limit."""
     ids = holders.property_holders(properties, max_properties, by)
-    return holders.detail_of(properties, ids, by=by).orderBy(*by, KEY, "line_no")
+    return holders.detail_of(properties, ids, by=by)
 
 
 def screening_report(t, vehicle_rows: DataFrame | None = None, property_rows: DataFrame | None = None,
@@ -77,15 +77,16 @@ def screening_report(t, vehicle_rows: DataFrame | None = None, property_rows: Da
 
 
 def coverage_report(t, sex: str = "label", drop_null_keys: bool = False, total: bool = True,
-                    approximate: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
-    """Coverage per (provincia, localidad, sexo) with optional TOTAL row."""
+                    approximate: bool = False, by: tuple[str, ...] = (),
+                    groups: DataFrame | None = None) -> DataFrame:
+    """Coverage per (provincia, localidad, sexo) with optional TOTAL row (one for each of ``groups`` with ``by``)."""
     counts = cov.coverage_counts(t.enrollees, t.person_data, cov.registry_sources(t),
                                  drop_null_keys=drop_null_keys, approximate=approximate, by=by)
     labelled = cov.label_sex(counts, sex, by)
     keys = ["provincia", "localidad", "sexo_code"]
     if total:
         report = cov.with_total(labelled, ["provincia", "localidad", "sexo", "sexo_code"],
-                                list(COVERAGE_MEASURES), order=keys, by=by)
+                                list(COVERAGE_MEASURES), order=keys, by=by, groups=groups)
     else:
         report = labelled.orderBy(*by, *keys)
     return report.drop("sexo_code")

@@ -40,12 +40,17 @@ def _count_rows(spark: SparkSession, outputs: list[tuple[str, str, object]], lab
     return reduce(DataFrame.unionByName, parts)
 
 
+def _write_sorted(rows: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
+    """Write report rows in the order of people and their lines."""
+    write_parquet(rows.orderBy(*by, KEY, "line_no"), path)
+
+
 def run_live_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     """Vehicle, property, screening (limit 70981, with death date) and coverage reports."""
     coverage = rp.coverage_report(t)
     run_concurrently([
-        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
-        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+        lambda: _write_sorted(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
+        lambda: _write_sorted(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
         lambda: write_tsv(coverage, f"{out_root}/coverage"),
     ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
@@ -66,8 +71,8 @@ def run_notebook_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
         lambda: write_parquet(rp.profile_report(t), f"{out_root}/table_profile"),
         lambda: write_parquet(rp.active_coverage_report(t), f"{out_root}/active_coverage"),
         lambda: write_tsv(coverage, f"{out_root}/coverage_raw_sex"),
-        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
-        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+        lambda: _write_sorted(rp.vehicle_report(t.person_data, t.vehicle_titles), f"{out_root}/multi_vehicle"),
+        lambda: _write_sorted(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
     ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
     properties = spark.read.parquet(f"{out_root}/multi_property")
@@ -88,9 +93,9 @@ def run_legacy_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     first = screen_first_record(t.person_data, t.wage_jobs, t.pension_payments, t.death_records,
                                 t.company_roles, t.vehicle_titles, t.property_titles)
     writes = [
-        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, count_null_plates=True),
+        lambda: _write_sorted(rp.vehicle_report(t.person_data, t.vehicle_titles, count_null_plates=True),
                               f"{out_root}/multi_vehicle_by_rows"),
-        lambda: write_parquet(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
+        lambda: _write_sorted(rp.property_report(t.property_titles), f"{out_root}/multi_property"),
         lambda: write_parquet(first.orderBy(KEY, "line_no"), f"{out_root}/screening_first_record"),
     ]
     outputs = [(n, f"{out_root}/{n}", None)
@@ -102,24 +107,30 @@ def run_legacy_reports(spark: SparkSession, t, out_root: str) -> DataFrame:
     return _count_rows(spark, outputs, "name")
 
 
-def run_reports_per_archive(spark: SparkSession, t, out_root: str) -> DataFrame:
-    """The live reports with every key extended by ``archive``; ``(archive, report, rows)``."""
+def run_reports_per_archive(spark: SparkSession, t: LandedDelivery, out_root: str) -> DataFrame:
+    """The live reports with every key extended by ``archive``: ``(archive, report, rows)``.
+
+    Every landed archive has a row for every report, with 0 where it is empty;
+    the coverage of an archive without a roster is its TOTAL row of zeros.
+    """
     by = ("archive",)
     run_concurrently([
-        lambda: write_parquet(rp.vehicle_report(t.person_data, t.vehicle_titles, by=by),
-                              f"{out_root}/multi_vehicle"),
-        lambda: write_parquet(rp.property_report(t.property_titles, by=by), f"{out_root}/multi_property"),
-        lambda: write_parquet(rp.coverage_report(t, by=by), f"{out_root}/coverage"),
+        lambda: _write_sorted(rp.vehicle_report(t.person_data, t.vehicle_titles, by=by),
+                              f"{out_root}/multi_vehicle", by),
+        lambda: _write_sorted(rp.property_report(t.property_titles, by=by), f"{out_root}/multi_property", by),
+        lambda: write_parquet(rp.coverage_report(t, by=by, groups=t.archives), f"{out_root}/coverage"),
     ])
     vehicles = spark.read.parquet(f"{out_root}/multi_vehicle")
     properties = spark.read.parquet(f"{out_root}/multi_property")
     write_parquet(rp.screening_report(t, vehicles, properties, by=by), f"{out_root}/screening")
-    parts = [
+    names = ("multi_vehicle", "multi_property", "screening", "coverage")
+    counts = reduce(DataFrame.unionByName, [
         spark.read.parquet(f"{out_root}/{name}").groupBy("archive")
         .agg(F.count(F.lit(1)).alias("rows")).select("archive", F.lit(name).alias("report"), "rows")
-        for name in ("multi_vehicle", "multi_property", "screening", "coverage")
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        for name in names])
+    every = t.archives.select("archive", F.explode(F.array(*[F.lit(n) for n in names])).alias("report"))
+    return every.join(counts, ["archive", "report"], "left").select(
+        "archive", "report", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 # --------------------------------------------------------------------------
@@ -141,7 +152,8 @@ def legacy_report_run(spark: SparkSession, root: str) -> DataFrame:
 def reports_per_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Land every archive of ``<root>/delivery_lines.parquet``, then report per archive."""
     run = new_run_dir(spark, "reports_per_delivery")
-    land_delivery(spark, read_table(spark, root, DELIVERY_LINES_TABLE), f"{run}/landed")
+    land_delivery(spark, read_table(spark, root, DELIVERY_LINES_TABLE), f"{run}/landed",
+                  copy_lines=False)
     return run_reports_per_archive(spark, LandedDelivery(spark, f"{run}/landed"), f"{run}/reports")
 
 

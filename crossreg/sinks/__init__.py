@@ -32,7 +32,11 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = True) -> None:
     ``single_file`` writes one part file; use it for reports whose size is
     bounded by their groups (provinces, localities), not by people.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df
+    if single_file:
+        # one task may take the sorted partitions in any order, so it sorts by their numbering again
+        out = (df.withColumn("_place", F.monotonically_increasing_id()).coalesce(1)
+               .sortWithinPartitions("_place").drop("_place"))
     out.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
@@ -54,18 +58,26 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_archive(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``archive``, replacing only the archives present in ``df``.
+def write_by_archive(df: DataFrame, path: str, again: DataFrame | None = None) -> None:
+    """Write a table partitioned by ``archive``, replacing the partitions of the archives in ``df``.
 
-    Rerunning the landing of an archive replaces that archive's partition;
-    other archives already landed stay untouched.
+    ``again`` names archives landed before: those without rows in ``df`` get an
+    empty partition in place of their old one. Other archives stay untouched.
+    A new table starts with a file without rows, so it can always be read with
+    its columns. Rows are rebalanced by archive, which keeps files few and
+    still splits a large archive.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark = df.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        df.limit(0).write.mode("append").parquet(path)
+    (df.hint("rebalance", "archive").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive").parquet(path))
-
-
-def append_by_archive(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("archive").parquet(path)
+    if again is None:
+        return
+    old = spark.read.schema(df.schema).parquet(path).join(again, "archive", "left_semi").select("archive").distinct()
+    folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    for row in old.join(df.select("archive").distinct(), "archive", "left_anti").collect():
+        df.drop("archive").limit(0).write.mode("overwrite").parquet(f"{path}/{folder('archive', row.archive)}")
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:

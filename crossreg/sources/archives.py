@@ -3,9 +3,10 @@
 Spark has no tar format: reading a tar as text returns tar headers as data. The
 archive list comes from Spark's ``binaryFile`` source (paths and modification
 times only; the bytes are not loaded by Spark), and each archive is streamed on
-an executor by ``mapInPandas``: the gzip stream is read sequentially
-(``tarfile`` mode ``r|gz``), each member is split into lines, and rows are
-yielded in bounded batches, so memory does not depend on the archive size.
+an executor by ``mapInArrow``: the gzip stream is read in order, each member is
+split into lines, and lines are yielded in bounded batches, so memory does not
+depend on the archive size. An archive that is cut short or damaged fails with
+its name, also where what is left of it could be read.
 
 Gzip does not split, so one archive is one task; a delivery of many archives
 spreads over the cluster. Files are opened through ``pyarrow.fs`` so the same
@@ -21,6 +22,7 @@ an empty file, is one row with null ``line_no`` and ``line``.
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import re
@@ -28,7 +30,7 @@ import tarfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -38,7 +40,11 @@ from crossreg.catalog import schema_of
 LINE_SCHEMA = schema_of(
     "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
     "line_no bigint, line binary")
-BATCH_ROWS = 50_000
+#: Bytes of lines in a batch, and of an archive read at once.
+BATCH_BYTES = 8 << 20
+READ_BYTES = 1 << 18
+#: Tar archives consist of blocks of this size and end with blocks of zeros.
+BLOCK = 512
 
 
 class UnreadableArchive(RuntimeError):
@@ -52,67 +58,72 @@ def _open(path: str):
     return filesystem.open_input_stream(inner, compression=None)
 
 
-def _rows_of_archive(path: str, received_at) -> Iterator[dict]:
+class _Unpacked:
+    """The unpacked bytes of an archive, with their number and that of the zeros at their end."""
+
+    def __init__(self, raw):
+        self.file = gzip.GzipFile(fileobj=raw, mode="rb")
+        self.size = self.zeros = 0
+
+    def read(self, n: int) -> bytes:
+        data = self.file.read(n)
+        kept = len(data.rstrip(b"\0"))
+        self.zeros = len(data) - kept if kept else self.zeros + len(data)
+        self.size += len(data)
+        return data
+
+
+def _lines_of(file, archive: str, received_at: pa.Scalar, member_no: int, member: str,
+              is_dir: bool = False) -> Iterator[pa.RecordBatch]:
+    """Batches of the lines of one member; one row without a line if it has none."""
+    def batch(numbers, lines):
+        same = [pa.repeat(v, len(lines)) for v in (
+            pa.scalar(archive), received_at, pa.scalar(member_no, pa.int32()), pa.scalar(member), pa.scalar(is_dir))]
+        return pa.RecordBatch.from_arrays(
+            [*same, pa.array(numbers, pa.int64()), pa.array(lines, pa.binary())], names=LINE_SCHEMA.fieldNames())
+
+    seen = 0
+    while file is not None and (lines := file.readlines(BATCH_BYTES)):
+        yield batch(range(seen + 1, seen + len(lines) + 1), [line.removesuffix(b"\n") for line in lines])
+        seen += len(lines)
+    if not seen:
+        yield batch([None], [None])
+
+
+def archive_lines(path: str, received_at: pa.Scalar) -> Iterator[pa.RecordBatch]:
+    """Batches of the lines of every member of one archive, read to its end and checked."""
     archive = os.path.basename(path.rstrip("/"))
-    base = {"archive": archive, "received_at": received_at}
     try:
-        with _open(path) as raw, tarfile.open(fileobj=raw, mode="r|gz") as tar:
-            for member_no, info in enumerate(tar):
-                row = dict(base, member_no=member_no, member=info.name, is_dir=info.isdir())
-                if not info.isfile():
-                    yield dict(row, line_no=None, line=None)
-                    continue
-                line_no = 0
-                for line_no, line in enumerate(tar.extractfile(info), start=1):
-                    yield dict(row, line_no=line_no, line=line[:-1] if line.endswith(b"\n") else line)
-                if line_no == 0:
-                    yield dict(row, line_no=None, line=None)
+        with _open(path) as raw:
+            unpacked = _Unpacked(raw)
+            with tarfile.open(fileobj=unpacked, mode="r|", bufsize=READ_BYTES) as tar:
+                for member_no, info in enumerate(tar):
+                    yield from _lines_of(tar.extractfile(info) if info.isfile() else None, archive, received_at,
+                                         member_no, info.name, info.isdir())
+                while unpacked.read(READ_BYTES):  # to the checksum at the end
+                    pass
+                # reading also stops at a header that is damaged: only zeros may follow the last member
+                if not BLOCK <= unpacked.size - tar.offset <= unpacked.zeros:
+                    raise tarfile.ReadError(f"damaged after byte {tar.offset} of the unpacked archive")
     except (tarfile.TarError, zlib.error, EOFError, OSError) as exc:
         raise UnreadableArchive(f"unreadable archive {path}: {exc}") from exc
 
 
-def _explode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = LINE_SCHEMA.fieldNames()
+def _explode_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for path, modified in zip(files["path"], files["modificationTime"]):
-            buffer = []
-            for row in _rows_of_archive(path, modified):
-                buffer.append(row)
-                if len(buffer) >= BATCH_ROWS:
-                    yield pd.DataFrame(buffer, columns=columns)
-                    buffer = []
-            if buffer:
-                yield pd.DataFrame(buffer, columns=columns)
-
-
-def _rows_of_file(path: str, received_at, archive: str, member: str, member_no: int) -> Iterator[dict]:
-    row = {"archive": archive, "received_at": received_at, "member_no": member_no, "member": member,
-           "is_dir": False}
-    try:
-        with _open(path) as raw:
-            line_no = 0
-            for line_no, line in enumerate(io.BufferedReader(raw), start=1):
-                yield dict(row, line_no=line_no, line=line[:-1] if line.endswith(b"\n") else line)
-    except OSError as exc:
-        raise UnreadableArchive(f"unreadable member file {path}: {exc}") from exc
-    if line_no == 0:
-        yield dict(row, line_no=None, line=None)
+        for path, modified in zip(*files.columns):
+            yield from archive_lines(path.as_py(), modified)
 
 
-def _explode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = LINE_SCHEMA.fieldNames()
+def _explode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for path, modified, archive, member, member_no in zip(
-                files["path"], files["modificationTime"], files["archive"], files["member"],
-                files["member_no"]):
-            buffer = []
-            for row in _rows_of_file(path, modified, archive, member, int(member_no)):
-                buffer.append(row)
-                if len(buffer) >= BATCH_ROWS:
-                    yield pd.DataFrame(buffer, columns=columns)
-                    buffer = []
-            if buffer:
-                yield pd.DataFrame(buffer, columns=columns)
+        for path, modified, archive, member, member_no in zip(*files.columns):
+            try:
+                with _open(path.as_py()) as raw:
+                    yield from _lines_of(io.BufferedReader(raw), archive.as_py(), modified,
+                                         member_no.as_py(), member.as_py())
+            except OSError as exc:
+                raise UnreadableArchive(f"unreadable member file {path}: {exc}") from exc
 
 
 def read_extracted(spark: SparkSession, location: str) -> DataFrame:
@@ -133,9 +144,7 @@ def read_extracted(spark: SparkSession, location: str) -> DataFrame:
     )
     numbered = files.withColumn(
         "member_no", F.row_number().over(Window.partitionBy("archive").orderBy("member")) - 1)
-    return numbered.repartition(F.col("path")).mapInPandas(_explode_files, LINE_SCHEMA).select(
-        "archive", "received_at", F.col("member_no").cast("int"), "member", "is_dir",
-        F.col("line_no").cast("long"), "line")
+    return numbered.repartition(F.col("path")).mapInArrow(_explode_files, LINE_SCHEMA)
 
 
 def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz",
@@ -151,7 +160,5 @@ def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz",
              .select("path", "modificationTime"))
     # spread archives over tasks (gzip does not split); the path list is tiny to shuffle
     files = files.repartition(F.col("path"))
-    lines = files.mapInPandas(_explode_archives, LINE_SCHEMA).select(
-        "archive", "received_at", F.col("member_no").cast("int"), "member", "is_dir",
-        F.col("line_no").cast("long"), "line")
+    lines = files.mapInArrow(_explode_archives, LINE_SCHEMA)
     return lines.repartition("archive", "member_no", "line_no") if spread else lines

@@ -61,6 +61,12 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         "archive", "member", "line_no", decoded_line("line").alias("text"))
 
 
+def _of_members(lines: DataFrame, names) -> DataFrame:
+    """Lines of members that a table of ``names`` may read: a filter that reaches the Parquet scan."""
+    return lines.where(reduce(Column.__or__, [F.col("member").contains(n) for n in names],
+                              F.col("member").isNull()))
+
+
 def _member_stats(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*ARCHIVE_KEYS).agg(
         F.min("received_at").alias("received_at"),
@@ -83,7 +89,7 @@ def route_members(lines: DataFrame, names=EXPECTED_MEMBERS) -> DataFrame:
     Each regular member is matched against the table names with one array
     expression (no join); the first match in archive order wins.
     """
-    members = (lines.where(~F.col("is_dir"))
+    members = (_of_members(lines, names).where(~F.col("is_dir"))
                .select("archive", "member_no", "member").distinct())
     candidates = F.filter(F.array(*[F.lit(n) for n in names]), lambda n: F.col("member").contains(n))
     return (
@@ -140,7 +146,7 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
     positions here keeps that work off the line-level plan.
     """
     routes = route_members(lines, names)
-    first = (lines.where((F.col("line_no") == 1) & F.col("line").isNotNull())
+    first = (_of_members(lines, names).where((F.col("line_no") == 1) & F.col("line").isNotNull())
              .groupBy(*ARCHIVE_KEYS).agg(F.min("line").alias("line"))
              .select(*ARCHIVE_KEYS, header_names(split_fields(decoded_line("line"))).alias("header")))
     specs = [DATA_MEMBERS[n] for n in names if n in DATA_MEMBERS]
@@ -149,7 +155,8 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
         *ARCHIVE_KEYS, "table_name", "header", *positions)
 
 
-def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False) -> DataFrame:
+def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False,
+                names=tuple(DATA_MEMBERS)) -> DataFrame:
     """Data lines (line_no > 1) of routed members, split into null-resolved fields.
 
     Every data row is kept: a row whose line is missing, or whose member has
@@ -160,7 +167,7 @@ def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False)
     says a non-null field bound to a numeric catalog column is not a number.
     With ``with_header`` the member's header names come along as ``header``.
     """
-    data = lines.where(F.col("line_no") > 1).select(
+    data = _of_members(lines, names).where(F.col("line_no") > 1).select(
         *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("fields"))
     meta = headers.select(*ARCHIVE_KEYS, "table_name", F.size("header").alias("_header_size"),
                           *[f"pos_{t}" for t in _NUMERIC_TYPES], *(["header"] if with_header else []))
@@ -177,7 +184,7 @@ def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False)
 def parse_delivery(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> tuple[DataFrame, DataFrame]:
     """``(headers, data)`` of the routed members of ``names``."""
     headers = member_headers(lines, names)
-    return headers, member_data(lines, headers)
+    return headers, member_data(lines, headers, names=names)
 
 
 def cells(data: DataFrame) -> DataFrame:
@@ -283,7 +290,7 @@ def code_tables(lines: DataFrame, names=CODE_TABLES) -> DataFrame:
     Line 1 is a header and is skipped; fields bind by position and stay text exactly.
     """
     routes = route_members(lines, names)
-    body = lines.where((F.col("line_no") > 1) & F.col("line").isNotNull()).select(
+    body = _of_members(lines, names).where((F.col("line_no") > 1) & F.col("line").isNotNull()).select(
         *ARCHIVE_KEYS, "line_no", F.split(decoded_line("line"), "\t", -1).alias("f"))
     return body.join(routes, ARCHIVE_KEYS).select(
         "archive", F.col("table_name").alias("tabla"), F.col("line_no").cast("long").alias("line_no"),
@@ -299,7 +306,7 @@ def headerless(lines: DataFrame, member: str = "DATOS", names=PERSONS_HEADERLESS
     Lines whose field count differs from ``len(names)`` are left out.
     """
     routes = route_members(lines, (member,))
-    body = lines.where(F.col("line").isNotNull()).select(
+    body = _of_members(lines, (member,)).where(F.col("line").isNotNull()).select(
         *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("f"))
     return (
         body.join(routes, ARCHIVE_KEYS)

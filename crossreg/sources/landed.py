@@ -24,13 +24,14 @@ class Tables:
     """Lazy accessor for the landed tables under one root: ``Tables(spark, root).wage_jobs``.
 
     Each table is opened once (file listing and Parquet footers) and the same
-    DataFrame is handed out on every access.
+    DataFrame is handed out on every access. Tables passed by name are used in
+    place of those under the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
         self.spark = spark
         self.root = root
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = dict(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

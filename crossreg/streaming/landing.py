@@ -118,7 +118,7 @@ class ArchiveStreamLander:
             inbox = (self.spark.read.schema(LINE_SCHEMA)
                      .parquet(*[f"{self.inbox}/batch={b}" for b in folders])
                      .join(ready, "archive", "left_semi"))
-            land_delivery(self.spark, inbox.select(*LINE_SCHEMA.fieldNames()), self.out_root)
+            land_delivery(self.spark, inbox.select(*LINE_SCHEMA.fieldNames()), self.out_root, copy_lines=False)
         done = state.join(ready.withColumn("_now", F.lit(True)), "archive", "left").select(
             "archive", "received_at", (F.col("landed") | F.coalesce("_now", F.lit(False))).alias("landed"),
             "batches")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import tarfile
+import tempfile
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from crossreg.plans.landing import land_delivery
-from crossreg.sources.archives import UnreadableArchive, read_archives, read_extracted
+from crossreg.__main__ import main
+from crossreg.plans.landing import LandedDelivery, land_delivery
+from crossreg.plans.runs import run_reports_per_archive
+from crossreg.sources.archives import UnreadableArchive, archive_lines, read_archives, read_extracted
 from crossreg.sources.landed import read_key_list, read_table
 
 
@@ -68,6 +73,62 @@ def test_corrupt_archive_fails_with_its_name(spark, scratch):
     assert UnreadableArchive.__name__ in str(err.value) or "unreadable archive" in str(err.value)
 
 
+def _damaged(path: str, data: bytes) -> None:
+    with open(path, "wb") as f:
+        f.write(data)
+    with pytest.raises(UnreadableArchive, match="damaged_batch.tar.gz"):
+        for _ in archive_lines(path, pa.scalar(None, pa.timestamp("us", "UTC"))):
+            pass
+
+
+def test_every_cut_and_a_damaged_header_fail(scratch):
+    # made-up members for the test; the second one's header is damaged on purpose
+    plain, path = io.BytesIO(), os.path.join(scratch, "damaged_batch.tar.gz")
+    with tarfile.open(fileobj=plain, mode="w") as tar:
+        for name in ("A.txt", "B.txt", "C.txt"):
+            info = tarfile.TarInfo(name)
+            info.size = 600
+            tar.addfile(info, io.BytesIO(b"x\ty\n" * 150))
+    whole = gzip.compress(plain.getvalue())
+    for cut in range(len(whole)):
+        _damaged(path, whole[:cut])
+    for place in (1536, 3072):
+        broken = bytearray(plain.getvalue())
+        broken[place + 150] ^= 1
+        _damaged(path, gzip.compress(bytes(broken)))
+    _damaged(path, gzip.compress(plain.getvalue()[:1536]))
+
+
+def test_landing_reads_archives_once(spark, tiny, scratch):
+    _build_archives(tiny, scratch)
+    reads = os.path.join(scratch, "reads")
+    os.makedirs(reads)
+
+    def noted(batches):
+        tempfile.mkstemp(dir=reads)
+        yield from batches
+
+    lines = read_archives(spark, scratch).coalesce(1)
+    land_delivery(spark, lines.mapInArrow(noted, lines.schema), f"{scratch}/landed")
+    assert len(os.listdir(reads)) == 1
+
+
+def test_archives_to_reports_with_one_lacking_a_roster(spark, tiny, scratch):
+    _build_archives(tiny, scratch)
+    with tarfile.open(os.path.join(scratch, "no_roster.tar.gz"), "w:gz") as tar:  # a made-up archive
+        info = tarfile.TarInfo("DATOS.txt")
+        info.size = 20
+        tar.addfile(info, io.BytesIO(b"id_persona\tcuit\n1\t2\n"[:20]))
+    main(["per-archive", "--archives", scratch, "--out", f"{scratch}/out"])
+    archives = {n for n in os.listdir(scratch) if n.endswith(".tar.gz")}
+    coverage = spark.read.parquet(f"{scratch}/out/reports/coverage").where("provincia = 'TOTAL'").collect()
+    assert {r["archive"] for r in coverage} == archives and len(coverage) == len(archives)
+    rows = run_reports_per_archive(spark, LandedDelivery(spark, f"{scratch}/out/landed"), f"{scratch}/again").collect()
+    assert len(rows) == 4 * len(archives) == len({(r["archive"], r["report"]) for r in rows})
+    assert {r["report"]: r["rows"] for r in rows if r["archive"] == "no_roster.tar.gz"} == {
+        "multi_vehicle": 0, "multi_property": 0, "screening": 0, "coverage": 1}
+
+
 def test_extracted_folders_read_like_archives(spark, tiny, scratch):
     rows = pq.read_table(f"{tiny}/delivery_lines.parquet").to_pylist()
     members = defaultdict(dict)

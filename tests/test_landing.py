@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from crossreg.catalog import DATA_MEMBERS
 from crossreg.plans import ingest
-from crossreg.plans.landing import land_delivery, read_landed, read_summary
+from crossreg.plans.landing import QUARANTINE, land_delivery, read_landed, read_summary
 from crossreg.sources.landed import read_table
-from crossreg.streaming.landing import ArchiveStreamLander, stream_lines
+from crossreg.streaming.landing import ArchiveStreamLander, delivery_stream_landing, stream_lines
 
 
 def _bag(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_summary_adds_up_to_manifest(spark, odd, scratch):
@@ -59,6 +59,32 @@ def test_absent_table_lands_empty_with_columns(spark, tiny, scratch):
     assert aircraft.columns == list(DATA_MEMBERS["AERONAVES"].output_columns)
     found = {r["found"] for r in summary.where(F.col("table_name") == "AERONAVES").collect()}
     assert found == {False}
+    plain = spark.read.parquet(f"{scratch}/{DATA_MEMBERS['AERONAVES'].dataset}")
+    assert plain.count() == 0 and set(plain.columns) == set(aircraft.columns)
+
+
+def test_rerun_replaces_tables_that_lost_their_rows(spark, odd, scratch):
+    lines = read_table(spark, odd, "delivery_lines")
+    land_delivery(spark, lines, scratch)
+    every = {s.dataset for s in DATA_MEMBERS.values()} | {QUARANTINE}
+    name = read_landed(spark, scratch, "PADRON_AUTOMOTORES").first()["archive"]
+    before = {t: _bag(spark.read.parquet(f"{scratch}/{t}").where(F.col("archive") != name)) for t in every}
+    # the archive comes again with the header lines only, and without vehicles
+    again = lines.where((F.col("archive") == name) & (F.col("line_no") == 1)
+                        & ~F.col("member").contains("PADRON_AUTOMOTORES"))
+    land_delivery(spark, again, scratch)
+    for table in every:
+        landed = spark.read.parquet(f"{scratch}/{table}")
+        assert landed.where(F.col("archive") == name).count() == 0, table
+        assert _bag(landed) == before[table], table
+
+
+def test_few_files_per_archive_and_table(spark, tiny, scratch):
+    lines = read_table(spark, tiny, "delivery_lines").repartition(16)
+    land_delivery(spark, lines, scratch)
+    landed = spark.read.parquet(f"{scratch}/persons")
+    files = landed.select("archive", F.col("_metadata.file_path").alias("f")).distinct().groupBy("archive").count()
+    assert files.agg(F.max("count")).first()[0] == 1
 
 
 def _arrival_files(root, folder):
@@ -121,3 +147,25 @@ def test_stream_survives_crash_and_restart(spark, small, scratch):
     assert _bag(read_summary(spark, out)) == _bag(batch)
     for member in ("EMPLEO_DEPENDIENTE", "B00", "DATOS"):
         assert _bag(read_landed(spark, out, member)) == _bag(read_landed(spark, f"{scratch}/batch", member))
+
+
+def test_late_lines_land_their_archive_again(spark, tiny, scratch):
+    """Half of each archive lands at a flush; the rest comes later, newest archive first."""
+    files = _arrival_files(tiny, f"{scratch}/arrivals")
+    incoming, out, checkpoint = f"{scratch}/incoming", f"{scratch}/stream", f"{scratch}/stream_ck"
+    os.makedirs(incoming)
+    for wave in (files[::2][:-1], [*files[1::2][::-1], files[::2][-1]]):
+        for f in wave:
+            os.link(f, f"{incoming}/{os.path.basename(f)}")
+        lander = ArchiveStreamLander(spark, out)
+        lander.start(stream_lines(spark, incoming, files_per_batch=3), checkpoint).awaitTermination()
+        lander.flush()
+    batch = land_delivery(spark, read_table(spark, tiny, "delivery_lines"), f"{scratch}/batch")
+    assert _bag(read_summary(spark, out)) == _bag(batch)
+    for table in [s.dataset for s in DATA_MEMBERS.values()] + [QUARANTINE]:
+        assert _bag(spark.read.parquet(f"{out}/{table}")) == _bag(spark.read.parquet(f"{scratch}/batch/{table}")), table
+
+
+def test_stream_reads_a_folder_of_part_files(spark, tiny, scratch):
+    read_table(spark, tiny, "delivery_lines").repartition(3).write.parquet(f"{scratch}/delivery_lines.parquet")
+    assert _bag(delivery_stream_landing(spark, scratch)) == _bag(delivery_stream_landing(spark, tiny))
