@@ -52,6 +52,23 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return both // BUCKETS, both % BUCKETS
 
 
+def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
+    """One list of values for each of n texts, from pairs in order of the texts."""
+    cuts = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(cuts), pa.array(values.astype(np.int32)))
+
+
+def _pairs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The (text, value) pairs of a column of lists without nulls."""
+    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    return owner, lists.flatten().to_numpy().astype(np.int64)
+
+
+def _column_sums(group: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows of each of n groups."""
+    return np.stack([np.bincount(group, column, n) for column in rows.T], axis=1)
+
+
 @dataclass
 class FactorizationMachine:
     """Base logit, and per kept bucket (sorted) a weight and a factor vector."""
@@ -71,10 +88,8 @@ class FactorizationMachine:
 
     def sums(self, owner: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Logits of n texts, and the sum of factor vectors of each."""
-        total, squares = np.zeros((n, FACTORS)), np.zeros((n, FACTORS))
-        np.add.at(total, owner, self.factors[at])
-        np.add.at(squares, owner, self.factors[at] ** 2)
-        pairs = (total**2 - squares).sum(axis=1) / 2
+        total = _column_sums(owner, self.factors[at], n)
+        pairs = (total**2 - _column_sums(owner, self.factors[at] ** 2, n)).sum(axis=1) / 2
         return self.base + np.bincount(owner, self.weights[at], n) + pairs, total
 
     def fit(self, owner: np.ndarray, at: np.ndarray, labels: np.ndarray) -> None:
@@ -89,15 +104,13 @@ class FactorizationMachine:
                 size = bounds[batch + 1] - bounds[batch]
                 own = np.repeat(np.arange(len(batch)), size)
                 ids = at[np.repeat(bounds[batch] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
-                # a small dense table of texts by terms: matrix products are much faster here than indexed sums
-                has = np.zeros((len(batch), len(self.terms)))
-                has[own, ids] = 1
-                total = has @ self.factors
-                pairs = (total**2 - has @ self.factors**2).sum(axis=1) / 2
-                logit = self.base + has @ self.weights + pairs
+                present = self.factors.take(ids, axis=0)
+                total = _column_sums(own, present, len(batch))
+                pairs = (total**2 - _column_sums(own, present**2, len(batch))).sum(axis=1) / 2
+                logit = self.base + np.bincount(own, self.weights[ids], len(batch)) + pairs
                 error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[batch]) / len(batch)
-                steps = [error @ has]
-                steps.append(has.T @ (error[:, None] * total) - steps[0][:, None] * self.factors)
+                steps = [np.bincount(ids, error[own], len(self.terms)),
+                         _column_sums(ids, error[own, None] * (total.take(own, axis=0) - present), len(self.terms))]
                 for parameter, step, past in zip((self.weights, self.factors), steps, seen, strict=True):
                     step += 1e-5 * parameter
                     past += step**2
@@ -114,22 +127,29 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
               .groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
     sample = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
+
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _lists(
+                *_terms(batch.column(1)), batch.num_rows)], names=["id", "label", "terms"])
+
     # the sample's ids are few by construction, so the texts stay where they are
-    sample = staged(sample.join(F.broadcast(marked), "id").select("id", "text", "label"),
-                    f"{new_run_dir(spark, 'toxicity')}/sample")
+    sample = (sample.join(F.broadcast(marked), "id").select("id", "text", "label")
+              .mapInArrow(terms_of, "id long, label int, terms array<int>"))
+    sample = staged(sample, f"{new_run_dir(spark, 'toxicity')}/sample")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, bucket = _terms(batch.column(0))
-            ones = batch.column(1).to_numpy()[owner]
+            owner, bucket = _pairs(batch.column(1))
+            ones = batch.column(0).to_numpy()[owner]
             terms, at = np.unique(bucket, return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(np.bincount(at, ones).astype(np.int64)),
                                               pa.array(np.bincount(at, 1 - ones).astype(np.int64))],
                                              names=["term", "toxic", "clean"])
 
-    counts = (sample.select("text", "label").mapInArrow(count, "term long, toxic long, clean long")
+    counts = (sample.select("label", "terms").mapInArrow(count, "term long, toxic long, clean long")
               .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")))
     a, b, n = F.col("a"), F.col("b"), float(toxic + clean)
     spread = (a + b) * (n - a - b) * float(toxic) * float(clean)
@@ -144,10 +164,9 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owner, at = model.kept(*_terms(batch.column(1)))
-            cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.ListArray.from_arrays(
-                pa.array(cuts), pa.array(at.astype(np.int32)))], names=["id", "label", "terms"])
+            kept = model.kept(*_pairs(batch.column(2)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(*kept, batch.num_rows)],
+                                             names=["id", "label", "terms"])
 
     # at most max_labelled short lists
     rows = sample.mapInArrow(known, "id long, label int, terms array<int>").toPandas().sort_values("id", kind="stable")
