@@ -56,16 +56,17 @@ def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, int, np.ndarray,
 
 def shingle_sets(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                  words: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: doc_id, n_shingles and ``key``, equal for equal sets."""
+    """Per document: doc_id, n_shingles, ``key``, equal for equal sets, and ``text_hash``."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, keys = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for first, last, _, owner, key in _sets(batch.column(1), words):
                 n[first:last], keys[first:last] = np.bincount(owner, minlength=last - first), key
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(keys)],
-                                             names=["doc_id", "n_shingles", "key"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(keys), batch.column(2)],
+                                             names=["doc_id", "n_shingles", "key", "text_hash"])
 
-    return _texts(docs, text, doc_id).mapInArrow(describe, "doc_id long, n_shingles long, key long")
+    return (_texts(docs, text, doc_id).withColumn("text_hash", F.xxhash64("text"))
+            .mapInArrow(describe, "doc_id long, n_shingles long, key long, text_hash long"))
 
 
 def _texts(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -227,10 +228,9 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
     return groups.groupBy("home", "i", "j").applyInArrow(link, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                      words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """Per document: doc_id, n_shingles, and component_id, the smallest id reachable by links."""
-    path = new_run_dir(docs.sparkSession, "ngram_join")
+def _groups(docs: DataFrame, path: str, text: str, doc_id: str, words: int,
+            percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' sets, and for keys that several documents or links share: component and its smallest id."""
     sets = staged(shingle_sets(docs, text, doc_id, words), f"{path}/sets")
     found = connected_components(links(docs, sets, path, text, doc_id, words, percent), f"{path}/components")
     classes = (sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
@@ -238,7 +238,39 @@ def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                .withColumn("component", F.coalesce("component", "key")))
     smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("copies").alias("size"))
     # documents that are alone need no lookup
-    named = staged(classes.join(smallest.where("size > 1"), "component").select("key", "component_id"), f"{path}/named")
+    named = classes.join(smallest.where("size > 1"), "component").select("key", "component", "component_id")
+    return sets, staged(named, f"{path}/named")
+
+
+def similar_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                      words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, and component_id, the smallest id reachable by links."""
+    sets, named = _groups(docs, new_run_dir(docs.sparkSession, "ngram_join"), text, doc_id, words, percent)
     return (sets.join(named, "key", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of similar documents: that with the smallest id.
+
+    Rows without an id come last in their group. Of rows with equal ids each is
+    judged by its own text, and of repeated rows one stays. Texts without words
+    are in no group, so all of them stay.
+    """
+    path = new_run_dir(docs.sparkSession, "ngram_join")
+    sets, named = _groups(docs, path, text, doc_id, words, percent)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    members = staged(sets.where("n_shingles > 0").join(named, "key")
+                     .groupBy("component", row.alias("row")).agg(F.count("*").alias("n")), f"{path}/members")
+    firsts = members.groupBy("component").agg(F.min("row").alias("first"))
+    # rows to leave out, and those of which one comes back because they are repeated
+    judged = staged(members.join(firsts, "component").withColumn("stays", F.col("row") == F.col("first"))
+                    .where("not stays or n > 1")
+                    .select(F.col("row.doc_id").alias("__id"), F.col("row.text_hash").alias("__hash"), "stays"),
+                    f"{path}/judged")
+    same = (docs[doc_id].cast("long").eqNullSafe(F.col("__id"))
+            & (F.xxhash64(docs[text].cast("string")) == F.col("__hash")))
+    repeated = docs.join(judged.where("stays"), same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(judged, same, "left_anti").unionByName(repeated)

@@ -8,7 +8,7 @@ import re
 import pytest
 
 from crossreg.llm import ngram_join
-from crossreg.llm.ngram_join import similar_documents
+from crossreg.llm.ngram_join import one_of_each, similar_documents
 
 
 def shingle_set(text):
@@ -60,3 +60,14 @@ def test_equals_all_pairs(spark, monkeypatch, block):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_one_row_of_each_group_stays(spark):
+    same, other = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(3, same, "a"), (5, same.upper(), "b"), (5, other, "c"), (7, other, "d"), (None, same, "e"),
+            (8, "repeated row of its own here", "f"), (8, "repeated row of its own here", "f"),
+            (9, None, "g"), (9, None, "g"), (10, "", "h"), (11, "alone", "i"), (None, "without an id", "j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    kept = one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert "".join(sorted(r["key"] for r in kept.collect())) == "acfgghij"
