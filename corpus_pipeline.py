@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crossreg.llm.line_dedup import drop_shared_lines
 from crossreg.llm.mixing import mix_sources, repeat_documents
-from crossreg.llm.ngram_join import similar_documents
+from crossreg.llm.ngram_join import one_of_each
 from crossreg.llm.packing import pack, token_pieces
 from crossreg.llm.toxicity import train, without_toxic
 from crossreg.session import new_run_dir, staged
@@ -36,9 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the smallest id of each group; rows without an id stay."""
-    copies = similar_documents(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    return one_of_each(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
