@@ -26,7 +26,7 @@ from pyspark.sql.types import StructField, StructType
 
 from crossreg.catalog import DATA_MEMBERS, DELIVERY_LINES_TABLE, MemberSpec, schema_of, spark_type
 from crossreg.session import new_run_dir, staged
-from crossreg.sinks import path_exists, remove_tree, run_concurrently, write_by_archive
+from crossreg.sinks import empty_archive, path_exists, remove_tree, run_concurrently, write_by_archive
 from crossreg.sources import delivery as dl
 from crossreg.sources.landed import read_table
 
@@ -86,6 +86,21 @@ def _landed_before(spark: SparkSession, out_root: str, manifest: DataFrame, path
     return None if again.isEmpty() else again
 
 
+def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame) -> None:
+    """Empty the partitions of tables in which archives landed again have no rows any more."""
+    summary = read_summary(spark, out_root).join(again, "archive", "left_semi")
+    without = summary.where("rows_landed = 0").select("archive", "table_name").unionByName(
+        summary.groupBy("archive").agg(F.sum(F.col("rows_rejected") + F.col("rows_bad_number")).alias("n"))
+        .where("n = 0").select("archive", F.lit(QUARANTINE).alias("table_name")))
+    # names of archives and tables only
+    for archive, table in without.collect():
+        if table == QUARANTINE:
+            empty_archive(spark, f"{out_root}/{QUARANTINE}", archive, QUARANTINE_SCHEMA)
+        else:
+            spec = DATA_MEMBERS[table]
+            empty_archive(spark, f"{out_root}/{spec.dataset}", archive, table_schema(spec))
+
+
 def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lines: bool = True) -> DataFrame:
     """Land every archive of ``lines`` under ``out_root``; returns the landing summary.
 
@@ -116,14 +131,16 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lin
     write_by_archive(manifest, f"{out_root}/{MANIFEST}")
     writes = [
         (lambda m=member, s=spec: write_by_archive(
-            dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}", again))
+            dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}"))
         for member, spec in DATA_MEMBERS.items()
     ]
     writes += [
-        lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}", again),
+        lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}"),
         lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}"),
     ]
     run_concurrently(writes)
+    if again is not None:
+        _empty_old_partitions(spark, out_root, again)
     remove_tree(spark, stage)
     return read_summary(spark, out_root)
 

@@ -58,26 +58,27 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_archive(df: DataFrame, path: str, again: DataFrame | None = None) -> None:
+def write_by_archive(df: DataFrame, path: str) -> None:
     """Write a table partitioned by ``archive``, replacing the partitions of the archives in ``df``.
 
-    ``again`` names archives landed before: those without rows in ``df`` get an
-    empty partition in place of their old one. Other archives stay untouched.
-    A new table starts with a file without rows, so it can always be read with
-    its columns. Rows are rebalanced by archive, which keeps files few and
-    still splits a large archive.
+    Other archives stay untouched. A new table starts with a file without
+    rows, so it can always be read with its columns. Rows are rebalanced by
+    archive, which keeps files few and still splits a large archive.
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        df.limit(0).write.mode("append").parquet(path)
+        spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
     (df.hint("rebalance", "archive").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("archive").parquet(path))
-    if again is None:
-        return
-    old = spark.read.schema(df.schema).parquet(path).join(again, "archive", "left_semi").select("archive").distinct()
+
+
+def empty_archive(spark: SparkSession, path: str, archive: str, schema: StructType) -> None:
+    """Replace an archive's partition of a table, if it has one, by one without rows."""
     folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    for row in old.join(df.select("archive").distinct(), "archive", "left_anti").collect():
-        df.drop("archive").limit(0).write.mode("overwrite").parquet(f"{path}/{folder('archive', row.archive)}")
+    partition = f"{path}/{folder('archive', archive)}"
+    if path_exists(spark, partition):
+        columns = StructType([f for f in schema.fields if f.name != "archive"])
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(partition)
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:
