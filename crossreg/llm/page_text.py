@@ -4,12 +4,14 @@ A page is read as lines: the texts of its blocks. Lines in menus, headers,
 footers, forms, adverts, comments and the like are left out by their markup,
 and lines of an article element are content. What remains is undecided, as are
 all lines of pages without an article: these are aligned, by longest common
-subsequence, with those of the page nearest by URL path on the same host, and
-lines that both pages share are site furniture and go.
-
-Defined cases: a null or empty page has empty text; a page alone on its host
-keeps its undecided lines unless it has an article; rows with equal ids are
-pages of their own; pages without URL share one host.
+subsequence, with those of the page that shares the longest URL path on the same
+host, and lines that both pages share are site furniture and go. Pages with
+the same lines are copies of each other and say nothing about furniture, so the
+nearest page with other lines is taken.
+
+Defined cases: a null or empty page has empty text; a page without another on
+its host keeps its undecided lines unless it has an article; rows with equal ids
+are pages of their own; pages without URL share one host.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crossreg.session import new_run_dir, staged
@@ -88,12 +90,12 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     return reader.lines
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
+def common_lines(a: list, b: list) -> set[int]:
     """Places in ``a`` of a longest common subsequence of both, by bit-parallel rows."""
     both = set(a) & set(b)
     at = [i for i, x in enumerate(a) if x in both]
     b = [x for x in b if x in both]
-    where: dict[str, int] = {}
+    where: dict = {}
     for j, x in enumerate(b):
         where[x] = where.get(x, 0) | 1 << j
     full, row, rows = (1 << len(b)) - 1, (1 << len(b)) - 1, []
@@ -114,6 +116,47 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def own_text(lines: list[str], article: list[bool], marks: list[int], near: list[int] | None) -> list[str]:
+    """The lines of a page that are its own: those of its article, else those its neighbour doesn't share."""
+    if any(article):
+        return [x for x, inside in zip(lines, article, strict=True) if inside]
+    shared = common_lines(marks, near or [])
+    return [x for i, x in enumerate(lines) if i not in shared]
+
+
+def _nearest(pages: DataFrame, path: str) -> DataFrame:
+    """Per key of ``pages(key, host, path, look)``: ``near``, the key of the nearest page of its host.
+
+    In order of path the nearest page stands next to a page, before or after it.
+    Pages that look the same are passed over. Hosts are read in ranges of paths,
+    and the ends of the ranges are then compared with each other.
+    """
+    def beside(rows: DataFrame, *group: str) -> DataFrame:
+        for name, order in (("before", F.asc("at")), ("after", F.desc("at"))):
+            near = Window.partitionBy(*group).orderBy(order)
+            rows = rows.withColumn("last", F.lag("at").over(near))
+            other = F.when(F.col("last.look") != F.col("at.look"), F.col("last"))
+            rows = rows.withColumn(name, F.last(other, ignorenulls=True).over(near.rowsBetween(Window.unboundedPreceding, 0)))
+        return rows.drop("last")
+
+    ranges = (pages.select("host", F.struct("path", "look", "key").alias("at")).repartitionByRange("host", "at")
+              .withColumn("range", F.spark_partition_id()))
+    rows = beside(staged(ranges, f"{path}/ranges"), "host", "range")
+    ends = rows.groupBy("host", "range").agg(F.array_distinct(F.array_compact(F.array(
+        F.min("at"), F.min_by("after", "at"), F.max_by("before", "at"), F.max("at")))).alias("ends"))
+    outer = (beside(ends.select("host", "range", F.explode("ends").alias("at")), "host").groupBy("host", "range")
+             .agg(F.min_by("before", "at").alias("outer_before"), F.max_by("after", "at").alias("outer_after")))
+
+    def shared(other: str) -> Column:
+        same = F.zip_with(F.split("at.path", ""), F.split(f"{other}.path", ""), lambda x, y: x.eqNullSafe(y))
+        return F.when(F.col("at.path") == F.col(f"{other}.path"), F.lit(2**31)).otherwise(F.array_position(same, False))
+
+    rows = (rows.join(outer, ["host", "range"])
+            .withColumns({"before": F.coalesce("before", "outer_before"), "after": F.coalesce("after", "outer_after")}))
+    near = F.when(F.col("before").isNull() | (shared("after") > shared("before")), F.col("after.key")).otherwise(F.col("before.key"))
+    return rows.select("at.key", near.alias("near")).where("near is not null")
+
+
 def main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id") -> DataFrame:
     """Per page: page_id, url and text, its main text with blocks joined by one space."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,38 +164,30 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url", page_id: s
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 lines = [page_lines(h.as_py() or "") for h in part.column(3)]
-                has_article = [any(c for _, c in x) for x in lines]
                 yield pa.RecordBatch.from_arrays([
-                    *part.columns[:3],
-                    pa.array([[t for t, c in x if c or not a] for x, a in zip(lines, has_article, strict=True)],
-                             pa.list_(pa.string())),
-                    pa.array([not a for a in has_article])], names=["row", "page_id", "url", "lines", "undecided"])
-
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(page_id).cast("long"),
-                        F.col(url).cast("string"), F.col(html).cast("string"))
-    rows = staged(rows.mapInArrow(read, "row long, page_id long, url string, lines array<string>, undecided boolean"),
-                  f"{new_run_dir(pages.sparkSession, 'page_text')}/lines")
-
-    # neighbours by path among the pages that differ in their last characters, else the host's first page
-    parts = F.regexp_replace(F.regexp_replace("url", r"^[a-zA-Z]+://", ""), r"[?#].*$", "")
-    host = F.coalesce(F.lower(F.substring_index(parts, "/", 1)), F.lit(""))
-    open_ = rows.where("undecided").select("row", "page_id", host.alias("host"), F.coalesce(parts, F.lit("")).alias("path"))
-    near = Window.partitionBy("host", F.expr("left(path, length(path) - 3)")).orderBy("path", "page_id", "row")
-    first = open_.groupBy("host").agg(F.min(F.struct("page_id", "row"))["row"].alias("first"))
-    pairs = (open_.withColumn("near", F.coalesce(F.lag("row").over(near), F.lead("row").over(near)))
-             .join(first, "host").select("row", F.coalesce("near", "first").alias("near")).where("near <> row"))
-    other = rows.where("undecided").select(F.col("row").alias("near"), F.col("lines").alias("near_lines"))
-    undecided = rows.where("undecided").join(pairs.join(other, "near").drop("near"), "row", "left")
+                    *part.columns[:3], pa.array([[t for t, _ in x] for x in lines], pa.list_(pa.string())),
+                    pa.array([[c for _, c in x] for x in lines], pa.list_(pa.bool_()))],
+                    names=["key", "page_id", "url", "lines", "article"])
+
+    # pages with equal URL and source have one key, and one text
+    address, source = F.col(url).cast("string"), F.col(html).cast("string")
+    rows = (pages.select(F.xxhash64(F.coalesce(address, F.lit("")), F.coalesce(source, F.lit(""))).alias("key"),
+                         F.col(page_id).cast("long").alias("page_id"), address.alias("url"), source.alias("html"))
+            .mapInArrow(read, "key long, page_id long, url string, lines array<string>, article array<boolean>"))
+    marks = F.transform("lines", lambda line: F.xxhash64(line))
+
+    path = new_run_dir(pages.sparkSession, "page_text")
+    place = F.coalesce(F.regexp_replace(F.regexp_replace("url", r"^[a-zA-Z]+://", ""), r"[?#].*$", ""), F.lit(""))
+    known = staged(rows.select("key", F.lower(F.substring_index(place, "/", 1)).alias("host"), place.alias("path"), marks.alias("marks"))
+                   .dropDuplicates(["key"]), f"{path}/marks")
+    near = _nearest(known.select("key", "host", "path", F.xxhash64("marks").alias("look")), path)
+    near = near.join(known.select(F.col("key").alias("near"), F.col("marks").alias("near_marks")), "near").drop("near")
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for own, near_ in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                shared = common_lines(own, near_ or [])
-                kept.append(" ".join(x for i, x in enumerate(own) if i not in shared))
+            kept = [" ".join(own_text(*page)) for page in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(kept, pa.string())],
                                              names=["page_id", "url", "text"])
 
-    decided = rows.where("not undecided").select("page_id", "url", F.array_join("lines", " ").alias("text"))
-    return decided.union(undecided.select("page_id", "url", "lines", "near_lines")
-                         .mapInArrow(differ, "page_id long, url string, text string"))
+    return (rows.join(near, "key", "left").select("page_id", "url", "lines", "article", marks.alias("marks"), "near_marks")
+            .mapInArrow(differ, "page_id long, url string, text string"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
-from crossreg.llm.page_text import common_lines, main_text
+from crossreg.llm.page_text import _nearest, common_lines, main_text
 
 
 def test_longest_common_lines():
@@ -31,3 +32,31 @@ def test_pages(spark):
     assert got == {1: "A & B One twothree four", 2: "A & B One twothree four", 3: "", 4: "first", 5: "second",
                    6: "Site name alone Shared words All rights", None: "deep"}
     assert main_text(pages.limit(0)).collect() == []
+
+
+def test_neighbours_without_articles(spark):
+    page = "<div>Site name</div><p>{}</p><div>{} footer</div>"
+    rows = [(1, "http://a.org/n/10", page.format("one", "News")), (2, "http://a.org/n/10?print=1", page.format("one", "News")),
+            (2, "http://a.org/n/10?print=1", page.format("one", "News")), (3, "http://a.org/n/2000", page.format("two", "News")),
+            (4, "http://a.org/a", page.format("first", "Start")), (5, "http://a.org/s/77", page.format("three", "Shop")),
+            (6, "http://a.org/s/8123", page.format("four", "Shop")), (7, "http://b.org/1", page.format("copy", "B")),
+            (8, "http://b.org/2", page.format("copy", "B"))]
+    want = [(1, "one"), (2, "one"), (2, "one"), (3, "two"), (4, "first Start footer"), (5, "three"), (6, "four"),
+            (7, "Site name copy B footer"), (8, "Site name copy B footer")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    assert sorted((r.page_id, r.text) for r in main_text(pages).collect()) == want
+
+
+def test_nearest_page_across_ranges(spark, scratch):
+    r = random.Random(5)
+    rows = [(i, r.choice("ab"), "/".join(r.choices("xyz", k=r.randrange(1, 6))), r.choice([0, 0, 0, 1, 2])) for i in range(400)]
+    found = _nearest(spark.createDataFrame(rows, "key long, host string, path string, look long"), scratch)
+    near = {x.key: x.near for x in found.collect()}
+
+    def shared(a, b):
+        return len(a) + 1 if a == b else len(os.path.commonprefix([a, b]))
+
+    for key, host, path, look in rows:
+        _, near_host, near_path, near_look = rows[near[key]]
+        assert near_host == host and near_look != look
+        assert shared(path, near_path) == max(shared(path, p) for _, h, p, k in rows if h == host and k != look)
