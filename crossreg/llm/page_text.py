@@ -1,17 +1,17 @@
 """The main text of web pages, by markup and by differencing neighbouring pages.
 
 A page is read as lines: the texts of its blocks. Lines in menus, headers,
-footers, forms, adverts, comments and the like are left out by their markup,
-and lines of an article element are content. What remains is undecided, as are
-all lines of pages without an article: these are aligned, by longest common
-subsequence, with those of the page that shares the longest URL path on the same
-host, and lines that both pages share are site furniture and go. Pages with
-the same lines are copies of each other and say nothing about furniture, so the
-nearest page with other lines is taken.
+footers, forms, adverts, comments and the like are left out by their markup.
+The others are aligned, by longest common subsequence, with those of the page
+that shares the longest URL path on the same host, and lines that both pages
+share are site furniture and go. Pages with the same lines are copies of each
+other and say nothing about furniture, so the nearest page with other lines is
+taken. An article element that holds most of a page's text is a further hint:
+where the neighbour has most of the same article, the article stays.
 
 Defined cases: a null or empty page has empty text; a page without another on
-its host keeps its undecided lines unless it has an article; rows with equal ids
-are pages of their own; pages without URL share one host.
+its host keeps such an article, or else all its lines; rows with equal ids are
+pages of their own; pages without URL share one host.
 """
 
 from __future__ import annotations
@@ -117,10 +117,23 @@ def common_lines(a: list, b: list) -> set[int]:
 
 
 def own_text(lines: list[str], article: list[bool], marks: list[int], near: list[int] | None) -> list[str]:
-    """The lines of a page that are its own: those of its article, else those its neighbour doesn't share."""
-    if any(article):
-        return [x for x, inside in zip(lines, article, strict=True) if inside]
-    shared = common_lines(marks, near or [])
+    """The lines of a page that its neighbour doesn't share, by the lines' marks.
+
+    An article with most of the page's text is a hint: it is the main text of a
+    page without neighbour, and if the neighbour has most of it too, that page
+    is a copy and the article stays whole.
+    """
+    def size(places) -> int:
+        return sum(len(lines[i]) for i in places)
+
+    inside = {i for i, held in enumerate(article) if held}
+    if 2 * size(inside) <= size(range(len(lines))):
+        inside = set()
+    if near is None:
+        return [x for i, x in enumerate(lines) if i in inside or not inside]
+    shared = common_lines(marks, near)
+    if 2 * size(inside & shared) > size(inside):
+        shared -= inside
     return [x for i, x in enumerate(lines) if i not in shared]
 
 

@@ -60,3 +60,14 @@ def test_nearest_page_across_ranges(spark, scratch):
         _, near_host, near_path, near_look = rows[near[key]]
         assert near_host == host and near_look != look
         assert shared(path, near_path) == max(shared(path, p) for _, h, p, k in rows if h == host and k != look)
+
+
+def test_articles_are_compared_too(spark):
+    teaser = "<article>Read this</article><div>Site name</div><p>The long main text of page {}</p>"
+    inside = "<main><div>Site name</div><p>The long main text of page {}</p><div>Follow us</div></main>"
+    copy = "<div>Site name</div><article><p>The same long story</p><p>{}</p></article>"
+    rows = [(10 * i + n, f"http://{i}.org/{n}", html.format(n)) for i, html in enumerate((teaser, inside, copy)) for n in (1, 2)]
+    pages = spark.createDataFrame([*rows, (30, "http://3.org", teaser.format(3))], "page_id long, url string, html string")
+    want = {**{10 * i + n: f"The long main text of page {n}" for i in (0, 1) for n in (1, 2)},
+            21: "The same long story 1", 22: "The same long story 2", 30: "Read this Site name The long main text of page 3"}
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == want
