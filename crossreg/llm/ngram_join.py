@@ -219,7 +219,8 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
         root = np.arange(len(n))
         probes = np.flatnonzero(block == table["i"][0].as_py())
         for x, found in _tree_links(n, cuts, lists.flatten().to_numpy(), probes, percent):
-            joined = np.unique(root[found])
+            # a set with many shingles of its own doesn't find itself
+            joined = np.unique(root[np.append(found, x)])
             if len(joined) > 1:
                 root[np.isin(root, joined)] = joined[0]
         apart = np.flatnonzero(root != np.arange(len(root)))

@@ -58,6 +58,17 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert got == all_pairs(rows)
 
 
+def test_longer_copies_in_other_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 4)
+    rows = []
+    for group in range(4):  # each copy has 24 new words: it links with the first text only
+        first = " ".join(f"g{group}w{i}" for i in range(104))
+        rows += [first, *(" ".join([first, *(f"g{group}c{copy}w{i}" for i in range(24))]) for copy in range(12))]
+    rows = list(enumerate(rows))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == all_pairs(rows)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
