@@ -182,9 +182,12 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
     texts = _texts(docs, text, doc_id)
     keys = staged(_could_link(texts, words, percent), f"{path}/could_link")
     chosen = (sets.where("n_shingles > 0").join(keys, "key")
-              .groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")))
+              .groupBy("key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("row"),
+                                  F.first("n_shingles").alias("n"))
+              .withColumn("row", F.xxhash64("row.doc_id", "row.text_hash")))
     chosen = staged(chosen, f"{path}/chosen")
-    ids = chosen.select("doc_id").distinct()
+    # one document of each class, by a hash that rows without an id have too
+    ids = chosen.select("row").distinct()
     ids = F.broadcast(ids) if chosen.count() <= BROADCAST_ROWS else ids
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +195,7 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
             for _, _, h, owner, key in _sets(batch.column(1), words):
                 yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), pa.array(key[owner])], names=["h", "key"])
 
-    tokens = texts.join(ids, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(whole, "h long, key long")
+    tokens = texts.withColumn("row", F.xxhash64("doc_id", F.xxhash64("text"))).join(ids, "row", "left_semi").select("doc_id", "text").mapInArrow(whole, "h long, key long")
     often = staged(tokens.groupBy("h").agg(F.count("*").alias("df")).where("df > 1"), f"{path}/frequencies")
     ordered = (tokens.join(often, "h").groupBy("key")
                .agg(F.sort_array(F.collect_set(F.struct("df", "h"))).alias("t")).join(chosen.select("key", "n"), "key")

@@ -69,6 +69,12 @@ def test_longer_copies_in_other_blocks(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == all_pairs(rows)
 
 
+def test_near_copies_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (None, text + " more"), (None, text + " other"), (None, "a text of its own here")]
+    assert one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).count() == 2
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
