@@ -1,16 +1,18 @@
 """Score texts with a smoothed n-gram model laid out as a weighted backoff automaton.
 
-States are the most frequent words (and the start of a text); every other word
-leads to the root. A word pair seen often enough is an arc from the first
-word's state with its discounted probability. All other steps take the state's
+A word pair seen often enough is an arc with its discounted probability, and
+every word (or start of a text) that such a pair begins with is a state; other
+words lead to the root. All other steps take the state's
 failure arc, which costs its backoff weight, to the root and its arc for every
 word of the training texts, or for an unknown one. The probabilities after
 each state add up to one. Scoring reads a text once from left to right, adding
 the logarithms of the arcs taken.
 
-Counts cover all training texts. The root's arcs grow with the corpus, so they
-are sharded by word: executors hold the arcs of one shard at a time, and each
-step of a text is scored where the arc of its word is.
+Counts cover all training texts. States and arcs grow with the corpus, so they
+are sharded: executors hold one shard at a time. A text is first scored as if
+every step took a failure arc, and each arc found adds what it gains over that.
+The states that a text's steps leave are its own words and its start, which is
+also its end, so a word's backoff weight is added where the word is looked up.
 
 Defined cases: a null or empty text is just its end; rows with equal ids are
 scored apart; without training texts every word is unknown.
@@ -28,13 +30,14 @@ from pyspark.sql import functions as F
 
 from crossreg.session import new_run_dir, staged
 
-from .kernels import U64, Words, slices
+from .kernels import U64, Words, mix, slices
 
-STATES = 4096
 #: Times a word pair must be seen to be an arc.
 LEAST_PAIRS = 8
 DISCOUNT = 0.75
-#: Arcs (about 12 bytes each) that executors hold at a time.
+#: 64-bit words of the filter that says which words may be part of an arc.
+FILTER_WORDS = 1 << 20
+#: Arcs (about 16 bytes each) that executors hold at a time.
 SHARD_ARCS = 8_000_000
 END = U64(0x5BD1E995C6A4A793)
 
@@ -58,15 +61,23 @@ def _places(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == distinct, at, -1)[back]
 
 
+def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One hash for each word and the word before it."""
+    return mix(before * U64(0xD6E8FEB86659FD93) + tokens).view(np.int64)
+
+
 @dataclass
 class Automaton:
-    """The model's tables: ``words(w, n, shard)`` and ``arcs(pair, log, shard)``, and what all tasks share."""
+    """The model's tables and what all tasks share.
+
+    ``words(w, n, backoff, shard)`` has the log10 weight of each word's failure
+    arc, and ``arcs(a, b, pair, log, gain, shard)`` the log10 probability of b
+    after a and what it gains over the failure arc.
+    """
 
     words: DataFrame
     arcs: DataFrame
     shards: int
-    states: np.ndarray  # sorted word hashes
-    backoff: np.ndarray  # log10 weight of each state's failure arc, then 0 for the root
     total: int
     distinct: int
 
@@ -83,51 +94,59 @@ def train_language_model(docs: DataFrame, text: str = "text") -> Automaton:
     path = new_run_dir(spark, "language_model")
     texts = docs.select(F.col(text).cast("string"))
 
-    def counted(values: np.ndarray, name: str) -> pa.RecordBatch:
-        distinct, n = np.unique(values, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], names=[name, "n"])
-
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield counted(np.concatenate([t for _, _, t, _, _ in _tokens(batch.column(0))]), "w")
+                distinct, n = np.unique(np.concatenate([t for _, _, t, _, _ in _tokens(batch.column(0))]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], names=["w", "n"])
 
     words = staged(texts.mapInArrow(count_words, "w long, n long").groupBy("w").agg(F.sum("n").alias("n")), f"{path}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.orderBy(F.desc("n"), "w").limit(STATES).toPandas()
-    states = np.sort(frequent["w"].to_numpy(np.int64).view(U64))
-    seen = dict(zip(frequent["w"].to_numpy(np.int64).view(U64).tolist(), frequent["n"].tolist(), strict=True))
-    times = np.array([seen[s] for s in states.tolist()], np.int64)
+
+    # a pair is seen no more often than its words; a few rarer words pass the filter too
+    frequent = words.where(F.col("n") >= LEAST_PAIRS)
+    bits = (frequent.groupBy(F.expr(f"pmod(shiftright(w, 6), {FILTER_WORDS})").alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(pmod(w, 64))))").alias("bits")).toArrow())
+    table = np.zeros(FILTER_WORDS, np.int64)
+    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    shared = spark.sparkContext.broadcast(table)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def may_count(w: np.ndarray) -> np.ndarray:
+            return (shared.value[(w >> 6) % FILTER_WORDS] >> (w & 63) & 1).astype(bool)
+
         for batch in batches:
-            found = []
+            found = [np.zeros((2, 0), U64)]
             for _, _, tokens, _, before in _tokens(batch.column(0)):
-                at = _places(tokens, states)
-                a = np.concatenate([_places(before[:1], states), at[:-1]])
-                both = (a >= 0) & (at >= 0)
-                found.append(a[both] * STATES + at[both])
-            if found:
-                yield counted(np.concatenate(found).astype(np.int64), "pair")
-
-    # at most STATES squared pairs, whatever the corpus
-    pairs = (texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= LEAST_PAIRS))
-    known = spark.createDataFrame([(i, int(s), int(n)) for i, (s, n) in enumerate(zip(states.view(np.int64), times, strict=True))],
-                                  "i int, w long, times long")
-    a, b = F.floor(F.col("pair") / STATES), F.col("pair") % STATES
-    pairs = staged(pairs.join(F.broadcast(known.select(F.col("i").alias("a"), F.col("times").alias("a_times"))), a == F.col("a"))
-                   .join(F.broadcast(known.withColumnsRenamed({"i": "b", "times": "b_times"})), b == F.col("b"))
-                   .withColumn("p", (F.col("n") - DISCOUNT) / F.col("a_times")), f"{path}/pairs")
-    left = pairs.groupBy("a").agg(F.sum("p").alias("arcs"), (F.sum(F.col("b_times") - DISCOUNT) / max(total, 1)).alias("root")).toPandas()
-    backoff = np.zeros(len(states) + 1)
+                found.append(np.stack([before, tokens])[:, may_count(before.view(np.int64)) & may_count(tokens.view(np.int64))])
+            a, b = np.concatenate(found, axis=1)
+            _, first, n = np.unique(_pairs(a, b), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a[first].view(np.int64)), pa.array(b[first].view(np.int64)), pa.array(n)],
+                                             names=["a", "b", "n"])
+
+    pairs = staged(texts.mapInArrow(count_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+                   .where(F.col("n") >= LEAST_PAIRS), f"{path}/pairs")
+    pairs = (pairs.join(frequent.select(F.col("w").alias("a"), F.col("n").alias("a_times")), "a")
+             .join(frequent.select(F.col("w").alias("b"), F.col("n").alias("b_times")), "b")
+             .select("a", "b", ((F.col("n") - DISCOUNT) / F.col("a_times")).alias("p"),
+                     ((F.col("b_times") - DISCOUNT) / max(total, 1)).alias("root")))
     # a state all of whose steps are arcs still leaves a little for others
-    backoff[left["a"].to_numpy(int)] = np.log10(np.maximum(1 - left["arcs"], 1e-6) / np.maximum(1 - left["root"], 1e-6))
+    states = staged(pairs.groupBy("a").agg(F.log10(F.greatest(1 - F.sum("p"), F.lit(1e-6)) / F.greatest(1 - F.sum("root"), F.lit(1e-6)))
+                                           .alias("backoff")), f"{path}/states")
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(i).to_numpy().view(U64) for i in range(2))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_pairs(a, b))], names=["a", "b", "log", "gain", "pair"])
+
+    arcs = staged(pairs.join(states, "a").select("a", "b", F.log10("p").alias("log"), (F.log10("p") - F.log10("root") - F.col("backoff")).alias("gain"))
+                  .mapInArrow(hashed, "a long, b long, log double, gain double, pair long"), f"{path}/arcs")
+    weighted = staged(words.join(states.withColumnRenamed("a", "w"), "w", "left").select("w", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")),
+                      f"{path}/weighted")
 
-    shards = max(1, -(-(distinct + pairs.count()) // SHARD_ARCS))
-    shard = F.pmod("w", F.lit(shards)).alias("shard")
-    return Automaton(words.select("w", "n", shard), pairs.select("pair", F.log10("p").alias("log"), shard), shards,
-                     states, backoff, int(total), int(distinct))
+    shards = max(1, -(-(distinct + arcs.count()) // SHARD_ARCS))
+    return Automaton(weighted.withColumn("shard", F.pmod("w", F.lit(shards))), arcs.withColumn("shard", F.pmod("pair", F.lit(shards))),
+                     shards, int(total), int(distinct))
 
 
 def text_scores(docs: DataFrame, model: Automaton, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -137,31 +156,31 @@ def text_scores(docs: DataFrame, model: Automaton, text: str = "text", doc_id: s
     if model.shards > 1:
         rows = rows.withColumn("text_key", F.xxhash64("text"))
     names = [c for c in rows.columns if c != "text"]
-    small = Automaton(None, None, model.shards, model.states, model.backoff, model.total, model.distinct)
+    small = Automaton(None, None, model.shards, model.total, model.distinct)
     sums = ["n_tokens", "n_known", "base_score", "score"]
     parts = []
     for shard in range(model.shards):
-        words = model.words.where(F.col("shard") == shard).orderBy("w").toArrow()
-        arcs = model.arcs.where(F.col("shard") == shard).orderBy("pair").toArrow()
+        words = model.words.where(F.col("shard") == shard).select("w", "n", F.col("backoff").cast("float")).orderBy("w").toArrow()
+        arcs = model.arcs.where(F.col("shard") == shard).select("pair", F.col("gain").cast("float")).orderBy("pair").toArrow()
         # signed order was sorted by Spark; unsigned hashes are looked up as signed too
         shared = context.broadcast((words["w"].to_numpy(), words["n"].to_numpy().astype(np.uint32 if model.total < 2**32 else np.int64),
-                                    arcs["pair"].to_numpy(), arcs["log"].to_numpy().astype(np.float32)))
+                                    words["backoff"].to_numpy(),
+                                    arcs["pair"].to_numpy(), arcs["gain"].to_numpy()))
 
         def walk(batches: Iterator[pa.RecordBatch], shard=shard, shared=shared) -> Iterator[pa.RecordBatch]:
-            word, times, pair, log = shared.value
+            word, times, backoff, pair, gain = shared.value
             for batch in batches:
                 out = [np.zeros((4, 0))]
                 for _, _, tokens, bounds, before in _tokens(batch.column(1)):
-                    state = _places(tokens, small.states)
-                    last = np.concatenate([_places(before[:1], small.states), state[:-1]])
                     at = _places(tokens.view(np.int64), word)
                     n = np.where(at >= 0, times[at].astype(np.int64) if len(word) else 0, 0)
-                    score = small.backoff[last] + small.unigram(n)
-                    arc = _places(np.where((last >= 0) & (state >= 0), last * STATES + state, -1), pair)
-                    score[arc >= 0] = log[arc[arc >= 0]]
+                    score = small.unigram(n)
+                    score[at >= 0] += backoff[at[at >= 0]]
                     base = np.log10((n + 1) / (small.total + small.distinct + 1))
                     here = tokens.view(np.int64) % small.shards == shard
                     steps = np.stack([np.ones(len(n)), n > 0, base, score]) * here
+                    arc = _places(_pairs(before, tokens), pair)
+                    steps[3, arc >= 0] += gain[arc[arc >= 0]]
                     out.append(np.add.reduceat(steps, bounds[:-1], axis=1))
                 values = np.concatenate(out, axis=1)
                 yield pa.RecordBatch.from_arrays(

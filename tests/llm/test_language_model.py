@@ -53,14 +53,24 @@ def test_probabilities_add_up(spark):
     root = {w: 10 ** float(model.unigram(np.array([n]))[0]) for w, n in times.items()}
     unknown = 10 ** float(model.unigram(np.array([0]))[0])
     assert sum(root.values()) + unknown == pytest.approx(1)
-    states = model.states.view(np.int64).tolist()
+    backoff = {r.w: r.backoff for r in model.words.collect()}
     arcs = {}
     for r in model.arcs.collect():
-        arcs.setdefault(r.pair // language_model.STATES, {})[states[r.pair % language_model.STATES]] = 10**r.log
+        arcs.setdefault(r.a, {})[r.b] = 10**r.log
+        assert 10 ** (r.gain + backoff[r.a]) * root[r.b] == pytest.approx(10**r.log)
     assert arcs
     for a, own in arcs.items():
         rest = unknown + sum(p for w, p in root.items() if w not in own)
-        assert sum(own.values()) + 10 ** model.backoff[a] * rest == pytest.approx(1)
+        assert sum(own.values()) + 10 ** backoff[a] * rest == pytest.approx(1)
+
+
+def test_pairs_of_rarer_words_are_learnt(spark):
+    long = " ".join(f"w{i}" for i in range(5000))
+    docs = spark.createDataFrame([*[(i, long) for i in range(9)], *[(i, "rare one") for i in range(10, 18)]], "doc_id long, text string")
+    model = train_language_model(docs)
+    assert model.arcs.count() == 5001 + 3
+    score = text_scores(docs.where("doc_id = 10"), model).first().score
+    assert score == pytest.approx(math.log10(7.25 / 17) + 2 * math.log10(7.25 / 8), abs=1e-4)
 
 
 def test_no_training_texts(spark):
