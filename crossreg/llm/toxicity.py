@@ -30,26 +30,26 @@ BUCKETS = 1 << 22
 BEGINNINGS = (4, 5, 6)
 #: Labelled texts that training uses at most, chosen by hash of their id.
 MAX_LABELLED = 50_000
-#: Buckets that the model keeps at most, and the least chi-square of their counts.
-MAX_TERMS = 4096
+#: The least chi-square of a kept bucket's counts. What passes is bounded by the labelled texts.
 LEAST_CHI_SQUARE = 12.0
 FACTORS = 8
 EPOCHS = 40
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text, bucket) pairs of a batch, in order."""
-    found = []
+def _terms(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Per run of rows: first, last, and the distinct (text, bucket) pairs in order, texts counted from the first.
+
+    A batch may hold many times the bytes of its run, so no more than one run's pairs are held at once.
+    """
     for first, last, data, offsets in slices(column):
         words = Words(data, offsets)
-        owner = np.repeat(np.arange(first, last), np.diff(words.bounds))
+        owner = np.repeat(np.arange(last - first), np.diff(words.bounds))
         length = words.end - words.start
         hashes = [words.hashes, *[words.beginnings(n) for n in BEGINNINGS]]
         owners = [owner, *[owner[length > n] for n in BEGINNINGS]]
-        found.append(np.unique(np.concatenate(owners).astype(np.int64) * BUCKETS
-                               + (np.concatenate(hashes) % U64(BUCKETS)).astype(np.int64)))
-    both = np.concatenate(found) if found else np.zeros(0, np.int64)
-    return both // BUCKETS, both % BUCKETS
+        both = np.unique(np.concatenate(owners).astype(np.int64) * BUCKETS
+                         + (np.concatenate(hashes) % U64(BUCKETS)).astype(np.int64))
+        yield first, last, both // BUCKETS, both % BUCKETS
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
@@ -130,8 +130,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), _lists(
-                *_terms(batch.column(1)), batch.num_rows)], names=["id", "label", "terms"])
+            for first, last, *pairs in _terms(batch.column(1)):
+                part = batch.slice(first, last - first)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), _lists(*pairs, last - first)],
+                                                 names=["id", "label", "terms"])
 
     # the sample's ids are few by construction, so the texts stay where they are
     sample = (sample.join(F.broadcast(marked), "id").select("id", "text", "label")
@@ -154,8 +156,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
     a, b, n = F.col("a"), F.col("b"), float(toxic + clean)
     spread = (a + b) * (n - a - b) * float(toxic) * float(clean)
     chi = F.when(spread > 0, n * (a * float(clean) - b * float(toxic)) ** 2 / spread)
-    kept = (counts.withColumn("chi", chi).where(F.col("chi") >= LEAST_CHI_SQUARE)
-            .orderBy(F.desc("chi"), "term").limit(MAX_TERMS).select("term").collect())
+    kept = counts.where(chi >= LEAST_CHI_SQUARE).select("term").collect()
     terms = np.sort(np.array([r["term"] for r in kept], np.int64))
     start = np.random.default_rng(1).normal(0, 0.01, (len(terms), FACTORS))
     model = FactorizationMachine(terms, float(np.log((toxic + 0.5) / (clean + 1.5))), np.zeros(len(terms)), start)
@@ -193,8 +194,10 @@ def _scored(docs: DataFrame, model: FactorizationMachine, text: str, threshold:
     at_text = docs.columns.index(text)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
         for batch in batches:
-            logit, _ = shared.value.sums(*shared.value.kept(*_terms(batch.column(at_text))), batch.num_rows)
+            logit = np.concatenate([np.zeros(0), *[model.sums(*model.kept(*pairs), last - first)[0]
+                                                   for first, last, *pairs in _terms(batch.column(at_text))]])
             chance = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
             if threshold is None:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance)], names=schema.names)
