@@ -26,6 +26,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from crossreg.session import new_run_dir, staged
 
@@ -50,6 +51,20 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _patient_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a whole text by the tokenizers JSON file at ``path``."""
+    try:
+        return load_tokenizer(path).encode(text, allowed_special="all")
+    except ValueError:
+        # the fast splitter gives up on a million white-space characters in a row; this one is slower
+        return _patient_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = SEQUENCE_LENGTH,
                  tokenizer: str | None = None, keep_ids: bool = True) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length, ids_crc32 and, if kept, ids.
@@ -58,13 +73,13 @@ def token_pieces(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", le
     50k byte-level BPE in the folder that ``TOKENIZER_DIR`` names.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+        vocabulary = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows, ids_ = [], []
                 for k, t in enumerate(part.column(1)):
-                    ids = np.array([*encoding.encode(t.as_py() or "", allowed_special="all"), END_TOKEN], "<u4")
+                    ids = np.array([*token_ids(t.as_py() or "", vocabulary), END_TOKEN], "<u4")
                     cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                     for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         rows.append((k, i, a, b - a, zlib.crc32(ids[a:b].tobytes())))

@@ -46,6 +46,13 @@ def test_round_trip(spark):
     assert len(sequences) <= -(-sum(g.length for g in got) // 2048) + 1
 
 
+def test_very_long_white_space(spark):
+    docs = spark.createDataFrame([(1, f"a{' ' * 2_000_000}b")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = sorted(pack(token_pieces(docs)).collect(), key=lambda p: p.piece)
+    assert [i for p in pieces for i in p.ids] == [*tokenizer.encode(docs.first().text, add_special_tokens=False).ids, 0]
+
+
 def test_fullest_combinations():
     r = random.Random(4)
     counts = {s: r.randrange(1, 40) for s in r.sample(range(1, 2049), 700)}
