@@ -91,12 +91,15 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
 
 
 class Words:
-    """The words of a run of texts: ``hashes`` in order, and ``bounds`` (len+1) per text."""
+    """The words of a run of texts: ``hashes`` in order, and ``bounds`` (len+1) per text.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, seed: int = 0):
+    ``gaps`` says of each byte, once lower-cased, whether it parts words.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, seed: int = 0, gaps: np.ndarray = _SPACE):
         data = _LOWER[data]
         solid = np.zeros(len(data) + 1, bool)
-        np.logical_not(_SPACE[data], out=solid[:-1])
+        np.logical_not(gaps[data], out=solid[:-1])
         starts = solid[:-1].copy()
         starts[1:] &= ~solid[:-2]
         ends = solid[:-1] & ~solid[1:]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crossreg.sources.landed import read_table
 
+from .decontamination import benchmark_hits
+from .filter_audit import failure_counts, filter_interactions
 from .language_model import text_scores, train_language_model
 from .line_dedup import drop_shared_lines
+from .manifest import fields_digest, folded, merkle_manifest
 from .mixing import mix_sources
 from .nearest import nearest
 from .ngram_join import similar_documents
@@ -82,3 +87,33 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Per document: how much of it occurred earlier in the corpus, and a digest of the rest."""
     cut = cut_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def table_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its leaf and proof in the table's Merkle manifest, and whether the root still follows from it.
+
+    Every fifth document or so is checked with its text lower-cased, as if someone had changed it.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0,
+                     fields_digest(*fields[:-1], F.translate("text", ascii_uppercase, ascii_lowercase)))
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "source", fields_digest(*fields).alias("leaf"), changed.alias("changed"))
+    whole = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (merkle_manifest(docs)
+            .withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(whole, 256).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per language, order of the five quality filters and step: documents kept, removed and lost."""
+    return filter_interactions(failure_counts(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many of its words repeat a benchmark passage, and a digest of the items found."""
+    hits = benchmark_hits(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
