@@ -4,6 +4,7 @@
 
 * one typed Parquet table per data member (``persons``, ``vehicles`` ...),
   partitioned by ``archive``, with ``archive`` and ``line_no`` columns;
+* ``code_tables``: every line of every code table, tagged by archive and table;
 * ``_manifest``: for every archive and expected member, whether it arrived;
 * ``_quarantine``: data lines that could not be landed cleanly, with a reason;
 * ``_summary``: per archive and data table, lines landed, rejected and landed
@@ -33,6 +34,7 @@ from crossreg.sources.landed import read_table
 MANIFEST = "_manifest"
 QUARANTINE = "_quarantine"
 SUMMARY = "_summary"
+CODES = "code_tables"
 
 SUMMARY_SCHEMA = schema_of(
     "archive string, table_name string, found boolean, rows_landed bigint, rows_rejected bigint, "
@@ -41,6 +43,7 @@ MANIFEST_SCHEMA = schema_of(
     "archive string, table_name string, member string, found boolean, data_lines bigint")
 QUARANTINE_SCHEMA = schema_of(
     "archive string, table_name string, line_no bigint, reason string")
+CODES_SCHEMA = schema_of("archive string, tabla string, line_no bigint, codigo string, descripcion string")
 
 
 def table_schema(spec: MemberSpec) -> StructType:
@@ -86,19 +89,20 @@ def _landed_before(spark: SparkSession, out_root: str, manifest: DataFrame, path
     return None if again.isEmpty() else again
 
 
-def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame) -> None:
+def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame, codes: DataFrame) -> None:
     """Empty the partitions of tables in which archives landed again have no rows any more."""
     summary = read_summary(spark, out_root).join(again, "archive", "left_semi")
     without = summary.where("rows_landed = 0").select("archive", "table_name").unionByName(
         summary.groupBy("archive").agg(F.sum(F.col("rows_rejected") + F.col("rows_bad_number")).alias("n"))
         .where("n = 0").select("archive", F.lit(QUARANTINE).alias("table_name")))
+    without = without.unionByName(again.join(codes, "archive", "left_anti").select("archive", F.lit(CODES).alias("table_name")))
+    tables = {QUARANTINE: (QUARANTINE, QUARANTINE_SCHEMA), CODES: (CODES, CODES_SCHEMA),
+              **{m: (s.dataset, table_schema(s)) for m, s in DATA_MEMBERS.items()}}
     # names of archives and tables only
-    for archive, table in without.collect():
-        if table == QUARANTINE:
-            empty_archive(spark, f"{out_root}/{QUARANTINE}", archive, QUARANTINE_SCHEMA)
-        else:
-            spec = DATA_MEMBERS[table]
-            empty_archive(spark, f"{out_root}/{spec.dataset}", archive, table_schema(spec))
+    run_concurrently([
+        (lambda archive=archive, name=tables[table][0], schema=tables[table][1]:
+         empty_archive(spark, f"{out_root}/{name}", archive, schema))
+        for archive, table in without.collect()])
 
 
 def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lines: bool = True) -> DataFrame:
@@ -120,11 +124,13 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lin
     staged_headers = spark.read.parquet(f"{stage}/headers")
     data = dl.member_data(lines, staged_headers)
     run_concurrently([
+        lambda: dl.code_tables(lines).write.mode("overwrite").parquet(f"{stage}/codes"),
         lambda: data.write.mode("overwrite").partitionBy("table_name").parquet(f"{stage}/data"),
         lambda: dl.manifest(lines).write.mode("overwrite").parquet(f"{stage}/manifest"),
     ])
     parsed = spark.read.schema(data.schema).parquet(f"{stage}/data")
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{stage}/manifest")
+    codes = spark.read.schema(CODES_SCHEMA).parquet(f"{stage}/codes")
 
     again = _landed_before(spark, out_root, manifest, f"{stage}/again")
     # the manifest goes first: it tells a restarted run which archives have partitions to replace
@@ -135,12 +141,13 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lin
         for member, spec in DATA_MEMBERS.items()
     ]
     writes += [
+        lambda: write_by_archive(codes, f"{out_root}/{CODES}"),
         lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}"),
         lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}"),
     ]
     run_concurrently(writes)
     if again is not None:
-        _empty_old_partitions(spark, out_root, again)
+        _empty_old_partitions(spark, out_root, again, codes)
     remove_tree(spark, stage)
     return read_summary(spark, out_root)
 

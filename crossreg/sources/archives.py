@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crossreg.catalog import schema_of
 
@@ -90,22 +91,30 @@ def _lines_of(file, archive: str, received_at: pa.Scalar, member_no: int, member
         yield batch([None], [None])
 
 
+def _members(raw) -> Iterator[tuple[int, tarfile.TarInfo, object]]:
+    """Number, header and file of every member of an archive, which is then read to its end and checked."""
+    unpacked = _Unpacked(raw)
+    with tarfile.open(fileobj=unpacked, mode="r|", bufsize=READ_BYTES) as tar:
+        for member_no, info in enumerate(tar):
+            yield member_no, info, tar.extractfile(info) if info.isfile() else None
+        while unpacked.read(READ_BYTES):  # to the checksum at the end
+            pass
+        # reading also stops at a header that is damaged: only zeros may follow the last member
+        if not BLOCK <= unpacked.size - tar.offset <= unpacked.zeros:
+            raise tarfile.ReadError(f"damaged after byte {tar.offset} of the unpacked archive")
+
+
+DAMAGE = (tarfile.TarError, zlib.error, EOFError, OSError)
+
+
 def archive_lines(path: str, received_at: pa.Scalar) -> Iterator[pa.RecordBatch]:
     """Batches of the lines of every member of one archive, read to its end and checked."""
     archive = os.path.basename(path.rstrip("/"))
     try:
         with _open(path) as raw:
-            unpacked = _Unpacked(raw)
-            with tarfile.open(fileobj=unpacked, mode="r|", bufsize=READ_BYTES) as tar:
-                for member_no, info in enumerate(tar):
-                    yield from _lines_of(tar.extractfile(info) if info.isfile() else None, archive, received_at,
-                                         member_no, info.name, info.isdir())
-                while unpacked.read(READ_BYTES):  # to the checksum at the end
-                    pass
-                # reading also stops at a header that is damaged: only zeros may follow the last member
-                if not BLOCK <= unpacked.size - tar.offset <= unpacked.zeros:
-                    raise tarfile.ReadError(f"damaged after byte {tar.offset} of the unpacked archive")
-    except (tarfile.TarError, zlib.error, EOFError, OSError) as exc:
+            for member_no, info, file in _members(raw):
+                yield from _lines_of(file, archive, received_at, member_no, info.name, info.isdir())
+    except DAMAGE as exc:
         raise UnreadableArchive(f"unreadable archive {path}: {exc}") from exc
 
 
@@ -115,6 +124,48 @@ def _explode_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield from archive_lines(path.as_py(), modified)
 
 
+def _damage_of(content: pa.Scalar) -> str | None:
+    """What is wrong with an archive's bytes; None if they can be read to their end."""
+    if not content.is_valid:
+        return "no content"
+    try:
+        for _ in _members(pa.BufferReader(content.as_buffer())):
+            pass
+    except DAMAGE as exc:
+        return str(exc) or type(exc).__name__
+    return None
+
+
+def _explode_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_damage(batch: pa.RecordBatch, damage: str | None) -> pa.RecordBatch:
+        return batch.append_column("damage", pa.repeat(pa.scalar(damage, pa.string()), batch.num_rows))
+
+    for rows in batches:
+        for name, received_at, content in zip(*rows.columns):
+            archive, damage, empty = name.as_py(), _damage_of(content), True
+            if damage is None:
+                for member_no, info, file in _members(pa.BufferReader(content.as_buffer())):
+                    empty = False
+                    for batch in _lines_of(file, archive, received_at, member_no, info.name, info.isdir()):
+                        yield with_damage(batch, None)
+            if empty:
+                for batch in _lines_of(None, archive, received_at, 0, "", True):
+                    yield with_damage(batch, damage)
+
+
+def read_archive_table(archives: DataFrame) -> DataFrame:
+    """The line table of archives held in a table (``archive, received_at, content``), and what is damaged.
+
+    A damaged archive gives none of its lines, but one row with the reason as
+    ``damage``, null for all others; so each is checked to its end before its
+    lines are read. An archive without members is one directory without a name.
+    """
+    spark = archives.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    files = archives.select("archive", F.col("received_at").cast("timestamp"), "content").repartition(parts, "archive")
+    return files.mapInArrow(_explode_contents, StructType([*LINE_SCHEMA.fields, StructField("damage", StringType())]))
+
+
 def _explode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
         for path, modified, archive, member, member_no in zip(*files.columns):
@@ -144,7 +195,7 @@ def read_extracted(spark: SparkSession, location: str) -> DataFrame:
     )
     numbered = files.withColumn(
         "member_no", F.row_number().over(Window.partitionBy("archive").orderBy("member")) - 1)
-    return numbered.repartition(F.col("path")).mapInArrow(_explode_files, LINE_SCHEMA)
+    return numbered.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path").mapInArrow(_explode_files, LINE_SCHEMA)
 
 
 def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz",
@@ -158,7 +209,7 @@ def read_archives(spark: SparkSession, location: str, pattern: str = "*.tar.gz",
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(location)
              .select("path", "modificationTime"))
-    # spread archives over tasks (gzip does not split); the path list is tiny to shuffle
-    files = files.repartition(F.col("path"))
+    # spread archives over tasks (gzip does not split); without a number, Spark would join such small partitions
+    files = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
     lines = files.mapInArrow(_explode_archives, LINE_SCHEMA)
     return lines.repartition("archive", "member_no", "line_no") if spread else lines

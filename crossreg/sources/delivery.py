@@ -49,6 +49,9 @@ from crossreg.functions.text import (
 )
 
 ARCHIVE_KEYS = ["archive", "member_no"]
+#: Parts that the lines of one member are dealt to, so that a large member spreads over tasks.
+MEMBER_PARTS = 8
+PART_KEYS = [*ARCHIVE_KEYS, "part"]
 
 
 # --------------------------------------------------------------------------
@@ -62,7 +65,12 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def _of_members(lines: DataFrame, names) -> DataFrame:
-    """Lines of members that a table of ``names`` may read: a filter that reaches the Parquet scan."""
+    """Lines of members that a table of ``names`` may read: a filter that reaches the Parquet scan.
+
+    Where all data tables are read, testing every line's path would cost more than it saves.
+    """
+    if set(DATA_MEMBERS) <= set(names):
+        return lines
     return lines.where(reduce(Column.__or__, [F.col("member").contains(n) for n in names],
                               F.col("member").isNull()))
 
@@ -155,6 +163,15 @@ def member_headers(lines: DataFrame, names=tuple(DATA_MEMBERS)) -> DataFrame:
         *ARCHIVE_KEYS, "table_name", "header", *positions)
 
 
+def _for_each_part(members: DataFrame) -> DataFrame:
+    """One row per member and part of its lines.
+
+    Member tables come from aggregates, and Spark doesn't split a join with one
+    of those, however many lines a member has; joining by part does.
+    """
+    return members.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(MEMBER_PARTS - 1))))
+
+
 def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False,
                 names=tuple(DATA_MEMBERS)) -> DataFrame:
     """Data lines (line_no > 1) of routed members, split into null-resolved fields.
@@ -162,21 +179,22 @@ def member_data(lines: DataFrame, headers: DataFrame, with_header: bool = False,
     Every data row is kept: a row whose line is missing, or whose member has
     no header line, is not well-formed and lands in the quarantine.
 
-    Columns: ``archive, table_name, member_no, line_no, fields, well_formed, bad_number``.
+    Columns: ``archive, table_name, member_no, part, line_no, fields, well_formed, bad_number``.
     ``well_formed`` says the field count equals the header's; ``bad_number``
     says a non-null field bound to a numeric catalog column is not a number.
     With ``with_header`` the member's header names come along as ``header``.
     """
     data = _of_members(lines, names).where(F.col("line_no") > 1).select(
-        *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("fields"))
+        *ARCHIVE_KEYS, F.pmod("line_no", F.lit(MEMBER_PARTS)).cast("int").alias("part"), "line_no",
+        clean_fields(split_fields(decoded_line("line"))).alias("fields"))
     meta = headers.select(*ARCHIVE_KEYS, "table_name", F.size("header").alias("_header_size"),
                           *[f"pos_{t}" for t in _NUMERIC_TYPES], *(["header"] if with_header else []))
     # A line without bytes, or a member without a header line, cannot be bound.
     well_formed = "coalesce(size(fields) = _header_size, false)"
     bad = " OR ".join(f"exists(pos_{t}, p -> {bad_number_sql('get(fields, p)', t)})"
                       for t in _NUMERIC_TYPES)
-    return data.join(meta, ARCHIVE_KEYS).selectExpr(
-        "archive", "table_name", "member_no", "line_no", "fields",
+    return data.join(_for_each_part(meta), PART_KEYS).selectExpr(
+        "archive", "table_name", "member_no", "part", "line_no", "fields",
         f"{well_formed} AS well_formed", f"({well_formed} AND ({bad})) AS bad_number",
         *(["header"] if with_header else []))
 
@@ -241,7 +259,7 @@ def bind(headers: DataFrame, data: DataFrame, spec: MemberSpec, columns=None, ty
     columns = tuple(columns or spec.columns)
     types = types or spec.types
     pos = _positions(headers, spec.member, columns)
-    rows = data.where((F.col("table_name") == spec.member) & F.col("well_formed")).join(pos, ARCHIVE_KEYS)
+    rows = data.where((F.col("table_name") == spec.member) & F.col("well_formed")).join(_for_each_part(pos), PART_KEYS)
     out = ["archive", "CAST(line_no AS BIGINT) AS line_no"]
     out += [f"{typed_sql(f'get(fields, _pos_{i})', types.get(c, 'string'))} AS {sql_name(c)}"
             for i, c in enumerate(columns)]
@@ -287,11 +305,12 @@ def malformed(data: DataFrame) -> DataFrame:
 def code_tables(lines: DataFrame, names=CODE_TABLES) -> DataFrame:
     """All code tables of every archive in one table: ``(archive, tabla, line_no, codigo, descripcion)``.
 
-    Line 1 is a header and is skipped; fields bind by position and stay text exactly.
+    Line 1 is a header and is skipped; fields bind by position and stay text,
+    with quotes and missing-value markers resolved as in the data tables.
     """
     routes = route_members(lines, names)
     body = _of_members(lines, names).where((F.col("line_no") > 1) & F.col("line").isNotNull()).select(
-        *ARCHIVE_KEYS, "line_no", F.split(decoded_line("line"), "\t", -1).alias("f"))
+        *ARCHIVE_KEYS, "line_no", clean_fields(split_fields(decoded_line("line"))).alias("f"))
     return body.join(routes, ARCHIVE_KEYS).select(
         "archive", F.col("table_name").alias("tabla"), F.col("line_no").cast("long").alias("line_no"),
         F.get("f", 0).alias("codigo"), F.get("f", 1).alias("descripcion"))

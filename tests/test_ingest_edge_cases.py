@@ -43,7 +43,7 @@ def lines(spark):
     rows += _member("a1.tar.gz", 6, "EMPLEO_DEPENDIENTE.txt",
                     [enc("ID_PERSONA\tMONTO\tDENO_EMPLEADOR")]
                     + [enc(f"{i}\t{tok}\tX") for i, tok in enumerate(NULL_TOKENS, start=1)])
-    rows += _member("a1.tar.gz", 7, "TCA_1000.txt", [enc("CODIGO\tDESCRIPCION\r"), enc("007\tSIETE\r")])
+    rows += _member("a1.tar.gz", 7, "TCA_1000.txt", [enc("CODIGO\tDESCRIPCION\r"), enc("007\tSIETE\r"), enc('"a ""b"""\tNULL\tmore\r'), enc(" 8 ")])
     return spark.createDataFrame(
         rows, "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
               "line_no bigint, line binary")
@@ -103,6 +103,7 @@ def test_null_tokens_and_no_stray_cr(lines):
     assert not any(t.endswith("\r") for t in text)
 
 
-def test_code_table_keeps_text(lines):
-    codes = dl.code_tables(lines).collect()
-    assert [(r["tabla"], r["codigo"], r["descripcion"]) for r in codes] == [("TCA_100", "007", "SIETE")]
+def test_code_table_resolves_quotes_and_markers(lines):
+    codes = dl.code_tables(lines).orderBy("line_no").collect()
+    assert [(r["tabla"], r["codigo"], r["descripcion"]) for r in codes] == [
+        ("TCA_100", "007", "SIETE"), ("TCA_100", 'a "b"', None), ("TCA_100", " 8 ", None)]
