@@ -142,9 +142,11 @@ def with_total(report: DataFrame, keys: list[str], measures: list[str],
 
 
 def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
-                    registries: list[tuple[str, DataFrame]], by: tuple[str, ...] = ()) -> DataFrame:
+                    registries: list[tuple[str, DataFrame]], by: tuple[str, ...] = (),
+                    groups: DataFrame | None = None) -> DataFrame:
     """Per activity province: distinct enrolled people per registry, each next to its
-    ``_activos`` twin counting hub rows matched to the active tax-id list.
+    ``_activos`` twin counting hub rows matched to the active tax-id list, and a TOTAL row
+    (one for each of ``groups`` with ``by``).
 
     Every enrollee row pairs with every active-list row of the same tax id, so
     repeated roster rows or tax ids raise the twins. The pairs are counted as
@@ -169,4 +171,4 @@ def active_coverage(enrollees: DataFrame, active_ids: DataFrame,
         c for m, _ in registries for c in (m, f"{m}_activos")]
     report = rows.groupBy(*by, "provincia").agg(*aggs).select(
         *by, "provincia", *[F.col(c).cast("long").alias(c) for c in measures])
-    return with_total(report, ["provincia"], measures, by=by)
+    return with_total(report, ["provincia"], measures, by=by, groups=groups)

@@ -5,6 +5,7 @@
 * one typed Parquet table per data member (``persons``, ``vehicles`` ...),
   partitioned by ``archive``, with ``archive`` and ``line_no`` columns;
 * ``code_tables``: every line of every code table, tagged by archive and table;
+* ``_headers``: the column names that each data table arrived with;
 * ``_manifest``: for every archive and expected member, whether it arrived;
 * ``_quarantine``: data lines that could not be landed cleanly, with a reason;
 * ``_summary``: per archive and data table, lines landed, rejected and landed
@@ -23,7 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from crossreg.catalog import DATA_MEMBERS, DELIVERY_LINES_TABLE, MemberSpec, schema_of, spark_type
 from crossreg.session import new_run_dir, staged
@@ -35,6 +36,7 @@ MANIFEST = "_manifest"
 QUARANTINE = "_quarantine"
 SUMMARY = "_summary"
 CODES = "code_tables"
+HEADERS = "_headers"
 
 SUMMARY_SCHEMA = schema_of(
     "archive string, table_name string, found boolean, rows_landed bigint, rows_rejected bigint, "
@@ -44,6 +46,8 @@ MANIFEST_SCHEMA = schema_of(
 QUARANTINE_SCHEMA = schema_of(
     "archive string, table_name string, line_no bigint, reason string")
 CODES_SCHEMA = schema_of("archive string, tabla string, line_no bigint, codigo string, descripcion string")
+HEADERS_SCHEMA = StructType([*schema_of("archive string, table_name string").fields,
+                             StructField("header", ArrayType(StringType()))])
 
 
 def table_schema(spec: MemberSpec) -> StructType:
@@ -89,14 +93,18 @@ def _landed_before(spark: SparkSession, out_root: str, manifest: DataFrame, path
     return None if again.isEmpty() else again
 
 
-def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame, codes: DataFrame) -> None:
-    """Empty the partitions of tables in which archives landed again have no rows any more."""
+def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame, others: dict[str, DataFrame]) -> None:
+    """Empty the partitions of tables in which archives landed again have no rows any more.
+
+    ``others`` holds this run's rows of the tables that the summary doesn't count.
+    """
     summary = read_summary(spark, out_root).join(again, "archive", "left_semi")
     without = summary.where("rows_landed = 0").select("archive", "table_name").unionByName(
         summary.groupBy("archive").agg(F.sum(F.col("rows_rejected") + F.col("rows_bad_number")).alias("n"))
         .where("n = 0").select("archive", F.lit(QUARANTINE).alias("table_name")))
-    without = without.unionByName(again.join(codes, "archive", "left_anti").select("archive", F.lit(CODES).alias("table_name")))
-    tables = {QUARANTINE: (QUARANTINE, QUARANTINE_SCHEMA), CODES: (CODES, CODES_SCHEMA),
+    for name, rows in others.items():
+        without = without.unionByName(again.join(rows, "archive", "left_anti").select("archive", F.lit(name).alias("table_name")))
+    tables = {QUARANTINE: (QUARANTINE, QUARANTINE_SCHEMA), CODES: (CODES, CODES_SCHEMA), HEADERS: (HEADERS, HEADERS_SCHEMA),
               **{m: (s.dataset, table_schema(s)) for m, s in DATA_MEMBERS.items()}}
     # names of archives and tables only
     run_concurrently([
@@ -140,14 +148,16 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lin
             dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}"))
         for member, spec in DATA_MEMBERS.items()
     ]
+    names = staged_headers.where("header is not null").select(*HEADERS_SCHEMA.fieldNames())
     writes += [
         lambda: write_by_archive(codes, f"{out_root}/{CODES}"),
+        lambda: write_by_archive(names, f"{out_root}/{HEADERS}"),
         lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}"),
         lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}"),
     ]
     run_concurrently(writes)
     if again is not None:
-        _empty_old_partitions(spark, out_root, again, codes)
+        _empty_old_partitions(spark, out_root, again, {CODES: codes, HEADERS: names})
     remove_tree(spark, stage)
     return read_summary(spark, out_root)
 
@@ -187,11 +197,25 @@ class LandedDelivery:
         self.spark = spark
         self.out_root = out_root
 
+    @property
+    def manifest(self) -> DataFrame:
+        """For every landed archive and expected table, whether it arrived."""
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.out_root}/{MANIFEST}")
+
+    @property
+    def headers(self) -> DataFrame:
+        """``(archive, table_name, header)``: the column names that each data table arrived with."""
+        return self.spark.read.schema(HEADERS_SCHEMA).parquet(f"{self.out_root}/{HEADERS}")
+
+    @property
+    def codes(self) -> DataFrame:
+        """Every landed code-table line."""
+        return self.spark.read.schema(CODES_SCHEMA).parquet(f"{self.out_root}/{CODES}")
+
     @property
     def archives(self) -> DataFrame:
         """Every landed archive, with or without rows."""
-        return (self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.out_root}/{MANIFEST}")
-                .select("archive").distinct())
+        return self.manifest.select("archive").distinct()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "social_benefits":

@@ -18,6 +18,8 @@ first_wage_job_per_person  first employment row of each person in file order
 registry_membership      which registries every enrolled person appears in
 coverage*                enrolled people per province/locality/sex present per registry
 active_coverage          coverage per province next to matches with the active tax-id list
+payments_after_death     payments for months after their person's death
+benefits_while_employed  benefits for months with a job, and the spell of employment
 table_profile            rows, types and non-null counts of every registry table
 """
 
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from crossreg.catalog import ACTIVE_IDS_TABLE, COVERAGE_MEASURES, KEY, LANDED_TABLES
 from crossreg.operators import coverage as cov
-from crossreg.operators import holders
+from crossreg.operators import events, holders
 from crossreg.operators.keys import bit, first_per_key, has_bit
 from crossreg.operators.profile import profile_tables
 from crossreg.operators.screening import INCOME_LIMIT, screen, screen_first_record
@@ -96,7 +98,7 @@ def active_coverage_report(t, by: tuple[str, ...] = ()) -> DataFrame:
     return cov.active_coverage(t.enrollees, t[ACTIVE_IDS_TABLE], cov.registry_sources(t), by)
 
 
-def membership_report(t) -> DataFrame:
+def membership_report(t, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per enrolled person with a presence flag per registry."""
     regs = cov.registry_sources(t)
     n = len(regs)
@@ -106,10 +108,10 @@ def membership_report(t) -> DataFrame:
         (t.property_titles, bit(n + 2)),
         (t.enrollees, bit(n + 3)),
     ]
-    bits = cov.registry_bits(regs, extra).where(has_bit(F.col("bits"), n + 3))
+    bits = cov.registry_bits(regs, extra, by).where(has_bit(F.col("bits"), n + 3))
     b = F.col("bits")
     return bits.select(
-        KEY,
+        *by, KEY,
         has_bit(b, n).alias("in_person_data"),
         *[has_bit(b, i).alias(m) for i, (m, _) in enumerate(regs)],
         has_bit(b, n + 1).alias("vehicles"),
@@ -196,3 +198,13 @@ def active_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_report(Tables(spark, root))
+
+
+def payments_after_death(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return events.payments_after_death(t.death_records, {n: t[n] for n in ("wage_jobs", "pension_payments", "social_benefits")})
+
+
+def benefits_while_employed(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return events.benefits_while_employed(t.social_benefits, t.wage_jobs)

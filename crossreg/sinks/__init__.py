@@ -94,6 +94,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finished_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written versions (``<path>/v=<name>``) of a small table, oldest first."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in files]
+    return sorted(n[len("v="):] for n in names if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def run_concurrently(actions, max_workers: int = 8) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs.
 

@@ -37,7 +37,7 @@ from pyspark.sql.types import (
 from crossreg.catalog import DELIVERY_LINES_TABLE, schema_of
 from crossreg.plans.landing import land_delivery, read_summary
 from crossreg.session import new_run_dir
-from crossreg.sinks import path_exists, remove_tree
+from crossreg.sinks import finished_versions, remove_tree
 from crossreg.sources.landed import table_path
 
 LINE_SCHEMA = schema_of(
@@ -65,14 +65,7 @@ class ArchiveStreamLander:
         return f"{batch_id:020d}-{1 if flush else 0}"
 
     def _versions(self) -> list[str]:
-        if not path_exists(self.spark, self.arrivals):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.arrivals)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(n[len("v="):] for n in names if n.startswith("v=")
-                      and path_exists(self.spark, f"{self.arrivals}/{n}/_SUCCESS"))
+        return finished_versions(self.spark, self.arrivals)
 
     def _arrivals_before(self, version: str) -> DataFrame | None:
         older = [v for v in self._versions() if v < version]

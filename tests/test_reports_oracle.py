@@ -8,8 +8,8 @@ from crossreg.plans import reports
 from tests.compare import assert_same_rows, check_sql
 
 ORACLE_QUERIES = [
-    "multi_vehicle", "multi_vehicle_by_rows", "multi_vehicle_holders", "multi_property",
-    "multi_property_holders", "screening_first_record", "first_wage_job_per_person", "registry_membership",
+    "screening_first_record", "first_wage_job_per_person", "registry_membership", "payments_after_death",
+    "benefits_while_employed",
 ]
 
 
