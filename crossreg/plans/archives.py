@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossreg.catalog import ACTIVE_IDS_TABLE, KEY, schema_of
+from crossreg.catalog import ACTIVE_IDS_TABLE, DATA_MEMBERS, KEY, schema_of
 from crossreg.operators.coverage import active_coverage, registry_sources
 from crossreg.plans import reports as rp
 from crossreg.plans.landing import LandedDelivery, land_delivery
@@ -53,8 +53,8 @@ def received(landed: LandedDelivery) -> DataFrame:
 
 
 def found_tables(landed: LandedDelivery) -> DataFrame:
-    """``(archive, office, received_at, table_name)`` of every table that a landed archive held, also without rows."""
-    return (landed.manifest.where("found").select("archive", "table_name").join(received(landed), "archive")
+    """``(archive, office, received_at, table_name)`` of every data table that a landed archive held, also without rows."""
+    return (landed.manifest.where(F.col("found") & F.col("table_name").isin(list(DATA_MEMBERS))).select("archive", "table_name").join(received(landed), "archive")
             .select("archive", "office", "received_at", "table_name"))
 
 
