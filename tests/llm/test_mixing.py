@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -49,6 +50,24 @@ def test_targets_and_copies(spark):
     assert sorted(map(tuple, mix_sources(docs.repartition(2)).collect()), key=repr) == sorted(map(tuple, got), key=repr)
 
 
+def test_rates_are_tilted_by_size(spark):
+    r = random.Random(3)
+    rows = [(i, "w " * r.choice([1, 20, 100, 400, r.randrange(1, 900)]), s) for i, s in enumerate("aaaaaabbc" * 100)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in "abc":
+        own = sorted((g for g in got if g.source == source), key=lambda g: -g.size)
+        low, high = -1.0, 1.0
+        for _ in range(100):  # the tilt by plain halving
+            tilt = (low + high) / 2
+            met = sum(g.size * min(2, math.exp(tilt * g.size)) for g in own) >= own[0].target
+            low, high = (low, tilt) if met else (tilt, high)
+        assert abs(high) > 1e-5
+        upto = copies = 0
+        for g in own:  # copies follow the running sum of the rates
+            upto, copies = upto + min(2, math.exp(high * g.size)), copies + g.copies
+            assert abs(upto - copies) <= 8, (source, g, upto, copies)
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(empty).collect() == []
