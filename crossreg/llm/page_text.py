@@ -17,6 +17,7 @@ pages of their own; pages without URL share one host.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -29,9 +30,12 @@ from crossreg.session import new_run_dir, staged
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LEFT_OUT = frozenset("head script style noscript template svg iframe object nav header footer aside form button "
+_LEFT_OUT = frozenset("head script style noscript template svg iframe object nav header footer aside button "
                       "select textarea dialog menu figure".split())
 _CONTENT = frozenset(("article", "main"))
+#: Class names that say what the page has or lacks, not what the element is.
+_STATE = re.compile(r"(?:^|(?<=\s))(?:has|with|no|not|without|is|hide|hides)[_-]\S*", re.I)
+_COMMENTS = re.compile(r"(?:^|[\s_-])(comments?|replies|disqus)(?=$|[\s_-])", re.I)
 #: Words in an element's class, id or role that mark site furniture.
 _FURNITURE = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|"
                         r"menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|share|social|related|"
@@ -40,18 +44,19 @@ _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
 class _Reader(HTMLParser):
-    """Collects a page's lines and whether each is content of an article."""
+    """Collects a page's lines, whether each is content of an article, and the marked elements it is in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, content
+        self.open: list[tuple[str, bool, bool, tuple[int, ...]]] = []  # tag, left out, content, marked elements
         self.parts: list[str] = []
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.comments: list[bool] = []  # of each marked element
 
     def _end_line(self) -> None:
         line = _SPACE.sub(" ", "".join(self.parts)).strip(" ")
         if line:
-            self.lines.append((line, bool(self.open) and self.open[-1][2]))
+            self.lines.append((line, *(self.open[-1][2:] if self.open else (False, ()))))
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -61,12 +66,18 @@ class _Reader(HTMLParser):
             return
         if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
             self.open.pop()
-        _, out, content = self.open[-1] if self.open else ("", False, False)
+        _, out, content, marks = self.open[-1] if self.open else ("", False, False, ())
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        marked = tag in _LEFT_OUT and not (content and tag in ("header", "figure")) or bool(_FURNITURE.search(named))
-        if tag in _CONTENT and not marked and not content:
-            out = False  # an article ends a menu that was never closed
-        self.open.append((tag, out or marked or named == "hidden", content or tag in _CONTENT))
+        left_out = tag in _LEFT_OUT and not (content and tag in ("header", "figure")) or named == "hidden"
+        marked = tag == "form" or bool(_FURNITURE.search(_STATE.sub("", named)))
+        if tag in _CONTENT and not left_out and not marked and not content:
+            out, marks = False, ()  # an article ends a menu that was never closed
+        if marked and tag in _INLINE:
+            left_out = True
+        elif marked:
+            marks = (*marks, len(self.comments))
+            self.comments.append(bool(_COMMENTS.search(_STATE.sub("", named))))
+        self.open.append((tag, out or left_out, content or tag in _CONTENT, marks))
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
@@ -82,12 +93,25 @@ class _Reader(HTMLParser):
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
-    """The lines of a page that its markup doesn't rule out, and whether an article holds them."""
+    """The lines of a page that its markup doesn't rule out, and whether an article holds them.
+
+    Names are only hints: an element that is named like site furniture, or a
+    form, stays if it holds most of the page's text and hardly any is elsewhere, or
+    if it holds the only article and more than all unnamed elements. Comments always go.
+    """
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader._end_line()
-    return reader.lines
+    size, articles = Counter(), Counter()
+    for line, content, marks in reader.lines:
+        if not any(reader.comments[m] for m in marks):
+            for m in ("page", *(marks or ["unnamed"])):
+                size[m] += len(line)
+                articles[m] += content
+    stays = {m for m in size if 2 * size[m] > size["page"] and (articles[m] or not articles["page"] and size[m] > 10 * size["unnamed"])
+             or articles[m] == articles["page"] > 0 and size[m] > size["unnamed"]}
+    return [(line, content) for line, content, marks in reader.lines if stays.issuperset(marks)]
 
 
 def common_lines(a: list, b: list) -> set[int]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 
-from crossreg.llm.page_text import _nearest, common_lines, main_text
+from crossreg.llm.page_text import _nearest, common_lines, main_text, page_lines
 
 
 def test_longest_common_lines():
@@ -34,6 +34,18 @@ def test_pages(spark):
     assert main_text(pages.limit(0)).collect() == []
 
 
+def test_names_are_only_hints():
+    side = f"<div class='sidebar'>{'See also. ' * 20}</div>"
+    pages = [f"<body class='post has-sidebar'><p>{'Main text. ' * 20}</p>{side}</body>", f"<div class='page no-comments'><p>{'Main text. ' * 9}</p>{side}</div>",
+             f"<form><nav>Menu</nav><p>Main text</p><div class='comments'>{'I agree. ' * 50}</div></form>",
+             f"<article class='post social'><p>Main text</p></article>{side}", f"<article>Main text</article>{side}",
+             "<article><h1>Main</h1><section id='search-results'><p>text of the page</p></section></article>",
+             "<p>Main text of the page</p><article class='ad'>Buy this</article>"]
+    for page in pages:
+        text = " ".join(line for line, _ in page_lines(page))
+        assert text.startswith("Main") and "See" not in text and "agree" not in text and "Buy" not in text, page
+
+
 def test_neighbours_without_articles(spark):
     page = "<div>Site name</div><p>{}</p><div>{} footer</div>"
     rows = [(1, "http://a.org/n/10", page.format("one", "News")), (2, "http://a.org/n/10?print=1", page.format("one", "News")),
