@@ -7,7 +7,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from crossreg.llm import language_model
@@ -47,30 +46,62 @@ def test_scores(spark, monkeypatch, arcs):
     assert sum(g[4] for g in got if g[0] >= 2000) > 0.8 * sum(g[3] for g in got if g[0] >= 2000)
 
 
-def test_probabilities_add_up(spark):
-    model = train_language_model(spark.createDataFrame(made(400, 3), "doc_id long, text string"))
-    times = {r.w: r.n for r in model.words.collect()}
-    root = {w: 10 ** float(model.unigram(np.array([n]))[0]) for w, n in times.items()}
-    unknown = 10 ** float(model.unigram(np.array([0]))[0])
-    assert sum(root.values()) + unknown == pytest.approx(1)
-    backoff = {r.w: r.backoff for r in model.words.collect()}
-    arcs = {}
-    for r in model.arcs.collect():
-        arcs.setdefault(r.a, {})[r.b] = 10**r.log
-        assert 10 ** (r.gain + backoff[r.a]) * root[r.b] == pytest.approx(10**r.log)
-    assert arcs
-    for a, own in arcs.items():
-        rest = unknown + sum(p for w, p in root.items() if w not in own)
-        assert sum(own.values()) + 10 ** backoff[a] * rest == pytest.approx(1)
-
-
-def test_pairs_of_rarer_words_are_learnt(spark):
-    long = " ".join(f"w{i}" for i in range(5000))
-    docs = spark.createDataFrame([*[(i, long) for i in range(9)], *[(i, "rare one") for i in range(10, 18)]], "doc_id long, text string")
-    model = train_language_model(docs)
-    assert model.arcs.count() == 5001 + 3
-    score = text_scores(docs.where("doc_id = 10"), model).first().score
-    assert score == pytest.approx(math.log10(7.25 / 17) + 2 * math.log10(7.25 / 8), abs=1e-4)
+class Plain:
+    """The same model from plain counts, walked word by word with a state."""
+
+    def __init__(self, texts, least):
+        self.counts = [Counter(), Counter(), Counter()]
+        for text in texts:
+            words = [None, *tokens(text)]  # a text's start and end are one token
+            self.counts[0].update(words[1:])
+            self.counts[1].update(zip(words, words[1:], strict=False))
+            self.counts[2].update(zip(words, words[1:], words[2:], strict=False))
+        self.total, self.distinct = sum(self.counts[0].values()), len(self.counts[0])
+        self.arcs = {}
+        for order in (1, 2):
+            for gram, n in self.counts[order].items():
+                if n >= least:
+                    times = self.counts[order - 1][gram[0] if order == 1 else gram[:-1]]
+                    self.arcs.setdefault(gram[:-1], {})[gram[-1]] = (n - 0.75) / times
+        self.backoff = {state: max(1 - sum(own.values()), 1e-6) / max(1 - sum(self.chance(state[1:], w) for w in own), 1e-6)
+                        for state, own in sorted(self.arcs.items(), key=lambda x: len(x[0]))}
+
+    def chance(self, state, word):
+        if word in self.arcs.get(state, {}):
+            return self.arcs[state][word]
+        if state:
+            return getattr(self, "backoff", {}).get(state, 1) * self.chance(state[1:], word)
+        return (max(self.counts[0][word] - 0.75, 0) + 0.75 * self.distinct / (self.distinct + 1)) / self.total
+
+    def score(self, text):
+        state, total = (None,), 0
+        for word in tokens(text):
+            total += math.log10(self.chance(state, word))
+            state = (*state, word)[-2:]
+        return total
+
+
+@pytest.mark.parametrize("arcs", [8_000_000, 300])
+def test_equals_a_walk_from_left_to_right(spark, monkeypatch, arcs):
+    monkeypatch.setattr(language_model, "SHARD_ARCS", arcs)
+    train, new = made(500, 3), [*made(60, 4), (1, ""), (2, "w1"), (3, "never seen"), (4, "w1 w7 w1 w7 w1")]
+    model = train_language_model(spark.createDataFrame(train, "doc_id long, text string").repartition(3))
+    plain = Plain([t for _, t in train], language_model.LEAST_TIMES)
+    assert {len(state) for state in plain.arcs} == {1, 2}
+    for state in [(), ("w1",), (None,), *[s for s in plain.arcs if len(s) == 2][:20]]:
+        assert sum(plain.chance(state, w) for w in [*plain.counts[0], "unknown"]) == pytest.approx(1)
+    got = text_scores(spark.createDataFrame(new, "doc_id long, text string"), model).collect()
+    texts = dict(new)
+    for r in got:
+        assert r.score == pytest.approx(plain.score(texts[r.doc_id]), abs=1e-4), texts[r.doc_id]
+
+
+def test_nonsense_scores_below_text(spark):
+    model = train_language_model(spark.createDataFrame(made(600, 5), "doc_id long, text string"))
+    real = made(50, 6)
+    noise = [(i + 10**6, " ".join(f"zz{i}x{k}" for k in range(len(t.split())))) for i, t in real]
+    got = {r.doc_id: r.score for r in text_scores(spark.createDataFrame(real + noise, "doc_id long, text string"), model).collect()}
+    assert all(got[i + 10**6] < got[i] for i, t in real if len(t.split()) > 1)
 
 
 def test_no_training_texts(spark):
