@@ -76,8 +76,10 @@ def source_tilts(sizes: DataFrame, targets: DataFrame, path: str, max_copies: in
     two bounds; a Newton step that leaves them is replaced by their middle.
     """
     table = staged(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), f"{path}/sizes")
-    # one word is the least size, so at log(max_copies) every document has the highest rate
-    tilts = targets.withColumns({"tilt": F.lit(0.0), "low": F.lit(-50.0), "high": F.log(F.lit(float(max_copies)))})
+    # one word is the least size, so at log(max_copies) every document has the highest rate, as a full source needs
+    highest = F.log(F.lit(float(max_copies)))
+    full = F.col("target") >= F.col("source_size") * float(max_copies)
+    tilts = targets.withColumns({"tilt": F.when(full, highest).otherwise(0.0), "low": F.lit(-50.0), "high": highest})
     for step in range(MOST_STEPS):
         known = tilts.select(F.col("source").alias("t_source"), "tilt")
         words = F.col("n").cast("decimal(38,0)") * F.col("size") * _rate(max_copies)
@@ -86,10 +88,10 @@ def source_tilts(sizes: DataFrame, targets: DataFrame, path: str, max_copies: in
                 .agg((F.sum(words).cast("double") / UNIT).alias("words"), (F.coalesce(F.sum(slope), F.lit(0)).cast("double") / UNIT).alias("slope")))
         found = tilts.join(sums, F.col("source").eqNullSafe(F.col("t_source")), "left").drop("t_source")
         gap = F.col("words") - F.col("target")
-        newton = F.col("tilt") - gap / F.col("slope")
+        newton = F.col("tilt") - F.try_divide(gap, F.col("slope"))
         low, high = F.when(gap < 0, F.col("tilt")).otherwise(F.col("low")), F.when(gap < 0, F.col("high")).otherwise(F.col("tilt"))
         found = staged(found.withColumns({"gap": gap, "newton": newton, "low": low, "high": high}), f"{path}/gaps{step}")
-        if not (found.agg(F.max(F.abs("gap") / F.col("target"))).first()[0] or 0) > CLOSE_ENOUGH:
+        if not (found.agg(F.max(F.try_divide(F.abs("gap"), F.col("target")))).first()[0] or 0) > CLOSE_ENOUGH:
             break
         inside = F.when((F.col("slope") > 0) & (F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton"))
         settled = F.abs("gap") <= F.col("target") * CLOSE_ENOUGH

@@ -68,6 +68,12 @@ def test_rates_are_tilted_by_size(spark):
             assert abs(upto - copies) <= 8, (source, g, upto, copies)
 
 
+def test_full_and_empty_sources(spark):
+    rows = [(i, "w " * 9, "small") for i in range(3)] + [(i, "w " * 30, "large") for i in range(10, 60)] + [(99, "", "none")]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {g.copies for g in got if g.source == "small"} == {2} and {g.copies for g in got if g.source == "none"} == {0}
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(empty).collect() == []
