@@ -37,6 +37,8 @@ from .kernels import U64, Words, mix, slices
 #: Times a run of two or three words must be seen to be an arc.
 LEAST_TIMES = 8
 DISCOUNT = 0.75
+#: Words that are counted at once.
+COUNTED_WORDS = 2_000_000
 #: 64-bit words of the filter that says what may be part of an arc.
 FILTER_WORDS = 1 << 20
 #: Arcs (about 16 bytes each) that executors hold at a time.
@@ -68,11 +70,10 @@ def _joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * U64(0xD6E8FEB86659FD93) + tokens)
 
 
-def _grams(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pair that ends at each token, the one before it, and the run of three; a text's first token ends none of three."""
+def _pairs(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pair that ends at each token, the pair before it, and where both make a run of three: not at a text's first token."""
     pairs = _joined(before, tokens)
-    earlier = np.concatenate([[END], pairs[:-1]])
-    return pairs, earlier, np.where(before == END, U64(0), _joined(earlier, tokens))
+    return np.concatenate([[END], pairs[:-1]]), pairs, before != END
 
 
 def _filter_of(keys: DataFrame, key: str) -> np.ndarray:
@@ -124,21 +125,35 @@ def train_language_model(docs: DataFrame, text: str = "text") -> Automaton:
     path = new_run_dir(spark, "language_model")
     texts = docs.select(F.col(text).cast("string"))
 
-    def counted(names: list[str], found) -> DataFrame:
-        """Times that each first column of ``found(tokens, before)`` was seen; the others follow from it."""
+    def counted(names: str, found) -> DataFrame:
+        """Times that every row of the hashes ``found(tokens, before)`` was seen."""
+        columns = names.split()
+
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [found(tokens, before) for _, _, tokens, _, before in _tokens(batch.column(0))]
-                if rows:
-                    columns = [np.concatenate(c) for c in zip(*rows, strict=True)]
-                    _, first, n = np.unique(columns[0], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([*[pa.array(c[first].view(np.int64)) for c in columns], pa.array(n)], names=[*names, "n"])
+                rows, size = [], 0
+                for _, last, tokens, _, before in _tokens(batch.column(0)):
+                    rows.append(found(tokens, before))
+                    size += len(tokens)
+                    if size >= COUNTED_WORDS or last == batch.num_rows:
+                        parts = [np.concatenate(c) for c in zip(*rows, strict=True)]
+                        _, first, n = np.unique(reduce(_joined, parts), return_index=True, return_counts=True)
+                        yield pa.RecordBatch.from_arrays([*[pa.array(c[first].view(np.int64)) for c in parts], pa.array(n)], names=[*columns, "n"])
+                        rows, size = [], 0
+
+        return (texts.mapInArrow(count, ", ".join(f"{c} long" for c in [*columns, "n"]))
+                .groupBy(*columns).agg(F.sum("n").alias("n")))
+
+    def named(rows: DataFrame) -> DataFrame:
+        """``rows`` with the hash of their first two columns as ``gram``."""
+        def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                a, b = (batch.column(i).to_numpy().view(U64) for i in range(2))
+                yield batch.append_column("gram", pa.array(_joined(a, b).view(np.int64)))
 
-        schema = ", ".join(f"{c} long" for c in [*names, "n"])
-        return (texts.mapInArrow(count, schema).groupBy(names[0])
-                .agg(*[F.first(c).alias(c) for c in names[1:]], F.sum("n").alias("n")))
+        return rows.mapInArrow(name, ", ".join(f"{c} {t}" for c, t in [*rows.dtypes, ("gram", "long")]))
 
-    words = staged(counted(["w"], lambda tokens, before: (tokens,)), f"{path}/words")
+    words = staged(counted("w", lambda tokens, before: (tokens,)), f"{path}/words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     share = DISCOUNT * distinct / (distinct + 1)
 
@@ -148,9 +163,9 @@ def train_language_model(docs: DataFrame, text: str = "text") -> Automaton:
 
     def pairs_of(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
         may = _may_hold(known.value, before) & _may_hold(known.value, tokens)
-        return _joined(before[may], tokens[may]), before[may], tokens[may]
+        return before[may], tokens[may]
 
-    pairs = staged(counted(["gram", "a", "b"], pairs_of).where(F.col("n") >= LEAST_TIMES), f"{path}/pairs")
+    pairs = staged(named(counted("a b", pairs_of).where(F.col("n") >= LEAST_TIMES)), f"{path}/pairs")
     pairs = (pairs.join(frequent.select(F.col("w").alias("a"), F.col("n").alias("a_times")), "a")
              .join(frequent.select(F.col("w").alias("b"), F.col("n").alias("b_times")), "b")
              .select("gram", "a", "n", ((F.col("n") - DISCOUNT) / F.col("a_times")).alias("p"),
@@ -160,11 +175,11 @@ def train_language_model(docs: DataFrame, text: str = "text") -> Automaton:
     known_pairs = spark.sparkContext.broadcast(_filter_of(pairs, "gram"))
 
     def triples_of(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
-        pair, earlier, triple = _grams(tokens, before)
-        may = (triple != 0) & _may_hold(known_pairs.value, pair) & _may_hold(known_pairs.value, earlier)
-        return triple[may], earlier[may], pair[may]
+        earlier, pair, both = _pairs(tokens, before)
+        may = both & _may_hold(known_pairs.value, pair) & _may_hold(known_pairs.value, earlier)
+        return earlier[may], pair[may]
 
-    triples = counted(["gram", "earlier", "pair"], triples_of).where(F.col("n") >= LEAST_TIMES)
+    triples = named(counted("earlier pair", triples_of).where(F.col("n") >= LEAST_TIMES))
     triples = staged(triples.join(pairs.select(F.col("gram").alias("earlier"), F.col("n").alias("times")), "earlier")
                      .join(pairs.select(F.col("gram").alias("pair"), F.col("p").alias("below")), "pair")
                      .select("gram", "earlier", ((F.col("n") - DISCOUNT) / F.col("times")).alias("p"), "below"), f"{path}/triples")
@@ -213,9 +228,9 @@ def text_scores(docs: DataFrame, model: Automaton, text: str = "text", doc_id: s
                     base = np.log10((n + 1) / (small.total + small.distinct + 1))
                     here = tokens.view(np.int64) % small.shards == shard
                     steps = np.stack([np.ones(len(n)), n > 0, base, score]) * here
-                    pairs, _, triples = _grams(tokens, before)
-                    for found in (pairs, triples):
-                        arc = _places(found.view(np.int64), gram)
+                    earlier, pairs, both = _pairs(tokens, before)
+                    for found, counts in ((pairs, True), (_joined(earlier, pairs), both)):
+                        arc = np.where(counts, _places(found.view(np.int64), gram), -1)
                         steps[3, arc >= 0] += gain[arc[arc >= 0]]
                     out.append(np.add.reduceat(steps, bounds[:-1], axis=1))
                 values = np.concatenate(out, axis=1)
