@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,10 +93,12 @@ class FactorizationMachine:
         pairs = (total**2 - _column_sums(owner, self.factors[at] ** 2, n)).sum(axis=1) / 2
         return self.base + np.bincount(owner, self.weights[at], n) + pairs, total
 
-    def fit(self, owner: np.ndarray, at: np.ndarray, labels: np.ndarray) -> None:
-        """Stochastic gradient descent on the log loss, with a step size for each parameter."""
+    def fit(self, bounds: np.ndarray, at: np.ndarray, labels: np.ndarray) -> None:
+        """Stochastic gradient descent on the log loss, with a step size for each parameter.
+
+        Text i has the terms ``at[bounds[i]:bounds[i + 1]]``.
+        """
         rng = np.random.default_rng(0)
-        bounds = np.searchsorted(owner, np.arange(len(labels) + 1))
         seen = [np.full_like(self.weights, 1e-2), np.full_like(self.factors, 1e-2)]
         base_seen = 1e-2
         for _ in range(EPOCHS):
@@ -169,11 +172,12 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _lists(*kept, batch.num_rows)],
                                              names=["id", "label", "terms"])
 
-    # at most max_labelled short lists
-    rows = sample.mapInArrow(known, "id long, label int, terms array<int>").toPandas().sort_values("id", kind="stable")
-    lists = rows["terms"].to_numpy()
-    owner = np.repeat(np.arange(len(rows)), [len(x) for x in lists])
-    model.fit(owner, np.concatenate([*lists, np.zeros(0)]).astype(np.int64), rows["label"].to_numpy(float))
+    # at most max_labelled short lists, kept as one array of small numbers
+    rows = sample.mapInArrow(known, "id long, label int, terms array<int>").toArrow().combine_chunks()
+    rows = rows.take(pc.sort_indices(rows["id"])).combine_chunks()
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    at = pc.list_flatten(rows["terms"]).combine_chunks().to_numpy()
+    model.fit(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), at, rows["label"].to_numpy().astype(float))
     return model
 
 
