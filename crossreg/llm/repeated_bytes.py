@@ -9,6 +9,8 @@ found by their hash; one of each different kind is then sorted by suffix, a
 bucket of anchors at a time. There the anchors align the suffixes, so one
 residue class is a difference cover: ranks of the sampled suffixes, computed
 first, settle every comparison beyond the few bytes before the next sample.
+Where one anchor has more kinds of stretches than a bucket may hold, their
+windows are compared by hash instead, spread over all tasks.
 
 Defined cases: a null text is empty; a null id comes before all others; rows
 with equal ids are read as one document and cut alike.
@@ -30,8 +32,8 @@ from .kernels import U64, RollingHash, ranges, slices
 WINDOW = 100
 SEED = 36
 SAMPLE = 20
-#: Documents whose positions may be broadcast to the texts; more are joined by shuffle.
-BROADCAST_ROWS = 500_000
+#: Documents and positions (8 bytes each) that may be broadcast to the texts; more are joined by shuffle.
+BROADCAST_ITEMS = 4_000_000
 #: Stretches that one task sorts at a time.
 BUCKET_ROWS = 20_000
 NULL_ID = -(2**63)
@@ -113,6 +115,28 @@ def _spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start[new], np.maximum.reduceat(end, new) if len(new) else end
 
 
+def _later_windows(pieces: DataFrame, path: str) -> DataFrame:
+    """Spans ``(id, start, end)`` of the windows in ``pieces(id, start, body)`` that start earlier in another place."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, BUCKET_ROWS):
+                ids, start, bodies = batch.slice(at, BUCKET_ROWS).columns
+                bodies = bodies.to_pylist()
+                sizes = np.array([len(b) for b in bodies], np.int64)
+                first, count = np.cumsum(sizes) - sizes, sizes - WINDOW + 1
+                place, owner = ranges(first, count), np.repeat(np.arange(len(sizes)), count)
+                h = RollingHash(np.frombuffer(b"".join(bodies), np.uint8), 2)(place, place + WINDOW)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(h.view(np.int64)), pa.array(ids.to_numpy()[owner]),
+                    pa.array(start.to_numpy()[owner] + place - first[owner])], names=["window", "id", "start"])
+
+    every = pieces.select("id", "start", "body").mapInArrow(windows, "window long, id long, start long")
+    firsts = staged(every.groupBy("window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("times"))
+                    .where("times > 1").drop("times"), path)
+    return (every.join(firsts, "window").where(F.struct("id", "start") > F.col("first"))
+            .select("id", "start", (F.col("start") + WINDOW).alias("end")))
+
+
 def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
     """Per document of ``docs(id, text)`` with repeats: its maximal repeated byte spans."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,22 +144,27 @@ def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
             ids = batch.column(0).to_numpy()
             for first, _, data, offsets in slices(batch.column(1)):
                 owner, start, n, _, seed, body = _stretches(data, offsets)
+                # an anchor found twice here is shared; only its first row has to meet those of other texts
+                _, at, same, times = np.unique(seed, return_index=True, return_inverse=True, return_counts=True)
+                deal = np.arange(1, len(seed) + 1, dtype=np.int32)
+                deal[at] = 0
                 yield pa.RecordBatch.from_arrays([
                     pa.array(seed.view(np.int64)), pa.array(body.view(np.int64)), pa.array(ids[first + owner]),
-                    pa.array(start - offsets[owner]), pa.array(n.astype(np.int32))], names=["seed", "body", "id", "start", "n"])
+                    pa.array(start - offsets[owner]), pa.array(n.astype(np.int32)), pa.array(deal), pa.array(times[same] > 1)],
+                    names=["seed", "body", "id", "start", "n", "deal", "shared"])
 
-    rows = docs.mapInArrow(describe, "seed long, body long, id long, start long, n int")
-    shared = F.count("*").over(Window.partitionBy("seed"))
-    rows = staged(rows.withColumn("times", shared).where("times > 1").drop("times"), f"{path}/shared")
+    rows = docs.mapInArrow(describe, "seed long, body long, id long, start long, n int, deal int, shared boolean")
+    times = F.count("*").over(Window.partitionBy("seed", "deal"))
+    rows = staged(rows.withColumn("times", times).where("shared or times > 1").drop("times", "deal", "shared"), f"{path}/shared")
     kinds = rows.groupBy("seed", "body").agg(F.min(F.struct("id", "start")).alias("first"))
     kinds = staged(kinds, f"{path}/kinds")
     later = (rows.join(kinds, ["seed", "body"]).where(F.struct("id", "start") > F.col("first"))
              .select("id", "start", (F.col("start") + F.col("n") + WINDOW - 1).alias("end")))
 
     # anchors with several kinds of stretches: the texts of the first of each
-    mixed = kinds.groupBy("seed").count().where("count > 1").select("seed")
+    mixed = staged(kinds.groupBy("seed").count().where("count > 1"), f"{path}/mixed")
     wanted = staged(kinds.join(mixed, "seed").groupBy("first.id").agg(F.collect_set("first.start").alias("starts")), f"{path}/wanted")
-    found = docs.join(_bounded(wanted), "id").select("id", "text", "starts")
+    found = docs.join(_bounded(wanted, "starts"), "id").select("id", "text", "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +197,14 @@ def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
         return pa.table({"id": ids[owner[a]], "start": at[a], "end": at[b - 1] + WINDOW})
 
     buckets = max(1, -(-kinds.count() // BUCKET_ROWS))
-    partly = (found.mapInArrow(cut, "seed long, id long, start long, anchor int, body binary")
-              .withColumn("bucket", F.pmod(F.xxhash64("seed"), F.lit(buckets))).dropDuplicates(["seed", "id", "start"])
+    pieces = found.mapInArrow(cut, "seed long, id long, start long, anchor int, body binary")
+    # of these anchors there is at most one for each bucket
+    crowded = mixed.where(F.col("count") > BUCKET_ROWS).select("seed")
+    if not crowded.isEmpty():
+        pieces = staged(pieces, f"{path}/pieces")
+        later = later.union(_later_windows(pieces.join(F.broadcast(crowded), "seed", "left_semi"), f"{path}/windows"))
+        pieces = pieces.join(F.broadcast(crowded), "seed", "left_anti")
+    partly = (pieces.withColumn("bucket", F.pmod(F.xxhash64("seed"), F.lit(buckets))).dropDuplicates(["seed", "id", "start"])
               .groupBy("bucket").applyInArrow(compare, "id long, start long, end long"))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,8 +222,10 @@ def repeated_spans(docs: DataFrame, path: str) -> DataFrame:
                   f"{path}/spans")
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _bounded(df: DataFrame, positions: str) -> DataFrame:
+    """``df`` to be broadcast if its rows and the positions they list are few enough."""
+    items = df.agg(F.sum(F.size(positions) + 1)).first()[0] or 0
+    return F.broadcast(df) if items <= BROADCAST_ITEMS else df
 
 
 def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -208,6 +245,6 @@ def cut_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, pa.int64()) for c in columns[:3]],
                                               pa.array(columns[3], pa.binary())], names=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    out = texts.join(_bounded(spans), "id", "left").select("id", "text", "starts", "ends").mapInArrow(
+    out = texts.join(_bounded(spans, "starts"), "id", "left").select("id", "text", "starts", "ends").mapInArrow(
         remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumn("id", F.nullif("id", F.lit(NULL_ID))).withColumnRenamed("id", "doc_id")

@@ -44,6 +44,17 @@ def test_equals_lookup(spark, monkeypatch, bucket):
     assert got == in_order(rows)
 
 
+def test_one_phrase_in_many_contexts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "BUCKET_ROWS", 8)
+    monkeypatch.setattr(repeated_bytes, "BROADCAST_ITEMS", 0)
+    r = random.Random(2)
+    phrase, ends = "a phrase that stands in every text and is short of 100 bytes", ["".join(r.choices("abcdef", k=70)) for _ in range(3)]
+    rows = [(i, "".join(r.choices("ghijkl", k=80)) + phrase + r.choice(ends)[:r.choice([20, 70])] + str(i)) for i in range(60)]
+    found = cut_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    got = sorted((x.doc_id, x.n_bytes, x.n_removed, x.n_spans, bytes(x.kept)) for x in found)
+    assert got == in_order(rows) and any(removed for _, _, removed, _, _ in got)
+
+
 def test_odd_tables(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     text = "".join(random.Random(1).choices("abcdef", k=300))
