@@ -6,7 +6,8 @@ triangle inequality says its vectors are farther than the best found so far,
 with that bound multiplied by ``factor``: one is exact, more skips sooner.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite numbers
-take no part; vectors are compared with those of the same length only.
+take no part; vectors are compared with those of the same length only;
+repeated rows count once.
 """
 
 from __future__ import annotations
@@ -90,7 +91,7 @@ def nearest(points: DataFrame, queries: DataFrame, k: int, factor: float = FACTO
         return df.where(is_finite(F.col("v")) & F.exists("v", lambda x: x != 0))
 
     candidates = staged(fewest_copies(valid(points), k + 1), f"{path}/points")
-    asked = staged(valid(queries), f"{path}/queries")
+    asked = staged(valid(queries).distinct(), f"{path}/queries")
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["is_query"].to_numpy()

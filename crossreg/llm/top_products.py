@@ -4,12 +4,13 @@ Vectors are cut into ``PARTS`` runs of dimensions, each scored apart from the
 others. Phase one gathers every part's highest partial scores and resolves
 those candidates; the k-th best total is a cutoff that no result lies below.
 A total that reaches it has a part that reaches cutoff / PARTS, so phase two,
-told each query's cutoff, collects just the entries that do. Phase three
+told each query's cutoff, collects just the entries that do, unless the lengths
+of both vectors' other parts show that the total can't get there. Phase three
 resolves the totals of what was collected.
 
 Defined cases: vectors that are null, or hold null or non-finite numbers take
 no part; vectors are compared with those of the same length only; ties go to
-the smaller id.
+the smaller id; repeated rows count once.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ def _partial_scores(table: pa.Table, k: int) -> pa.Table:
     v, ids = matrix(table["v"]), table["id"].to_numpy()
     cutoff = table["cutoff"].to_numpy(zero_copy_only=False)[asks] if "cutoff" in table.column_names else None
     q, qid, p, pid = v[asks], ids[asks], v[~asks], ids[~asks]
+    # length of each vector outside this part, a little too long rather than too short
+    squares = table["squares"].to_numpy()
+    rest = np.sqrt(np.maximum(0, squares - (v * v).sum(axis=1)) + 1e-9 * squares)
     out = [(np.zeros(0, np.int64),) * 2]
     for at in range(0, len(q) if len(p) else 0, 64):
         scores = q[at:at + 64] @ p.T
@@ -43,7 +47,9 @@ def _partial_scores(table: pa.Table, k: int) -> pa.Table:
             seen = ~np.isneginf(scores[row, column])
             row, column = row[seen], column[seen]
         else:
-            row, column = np.nonzero((scores * PARTS >= cutoff[at:at + 64, None]) & ~np.isneginf(scores))
+            least = cutoff[at:at + 64, None]
+            most = scores + rest[asks][at:at + 64, None] * rest[~asks]
+            row, column = np.nonzero((scores * PARTS >= least) & (most >= least) & ~np.isneginf(scores))
         out.append((qid[at + row], pid[column]))
     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
     return pa.table({"query_id": columns[0], "vec_id": columns[1]})
@@ -59,12 +65,13 @@ def top_products(points: DataFrame, queries: DataFrame, k: int, vector: str = "e
         return df.where(is_finite(F.col("v"))).withColumn("v", F.transform("v", lambda x: F.floor(x * SCALE)))
 
     candidates = staged(fewest_copies(valid(points), k + 1), f"{path}/points")
-    asked = staged(valid(queries), f"{path}/queries")
+    asked = staged(valid(queries).distinct(), f"{path}/queries")
     sizes = candidates.count(), asked.count()
 
     def entries(questions: DataFrame) -> DataFrame:
         """(query_id, vec_id) of the entries that the parts report."""
-        both = meet(candidates, questions, *sizes).withColumn("length", F.size("v"))
+        squares = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+        both = meet(candidates, questions, *sizes).withColumns({"length": F.size("v"), "squares": squares})
         width = F.greatest(F.lit(1), F.ceil(F.col("length") / PARTS)).cast("int")
         parts = (both.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
                  .withColumn("v", F.slice("v", F.col("part") * width + 1, width)).where(F.size("v") > 0))

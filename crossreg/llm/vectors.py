@@ -19,16 +19,18 @@ def is_finite(vector: Column) -> Column:
 
 
 def fewest_copies(points: DataFrame, keep: int) -> DataFrame:
-    """``points(id, v)`` with only the ``keep`` smallest ids of each distinct vector.
+    """``points(id, v)``, repeated rows once, with only the ``keep`` smallest ids of each distinct vector.
 
     Ties go to smaller ids, so further copies can't be among any results. A
     first cut in 64 parts keeps a vector with many copies out of one task.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(64))
-    for key in ([F.xxhash64("v"), part], [F.xxhash64("v")]):
+    points = points.select(F.xxhash64("v").alias("hash"), F.pmod(F.xxhash64("id"), F.lit(64)).alias("part"), "id", "v")
+    # dealt once, for repeated rows and for the first cut
+    points = points.repartition("hash", "part").distinct()
+    for key in (["hash", "part"], ["hash"]):
         rank = F.row_number().over(Window.partitionBy(*key, "v").orderBy("id"))
         points = points.withColumn("rank", rank).where(F.col("rank") <= keep).drop("rank")
-    return points
+    return points.select("id", "v")
 
 
 def meet(points: DataFrame, queries: DataFrame, n_points: int, n_queries: int) -> DataFrame:

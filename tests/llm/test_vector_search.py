@@ -60,6 +60,14 @@ def test_top_products(table):
     assert sorted(map(tuple, top_products(points, points.where("vec_id % 100 = 0"), 10).collect())) == want
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [0.9, 0.1]), *[(1, [1.0, 0.0])] * 20, (2, [1.0, 0.0]), (3, [0.0, 1.0])]
+    points = spark.createDataFrame(rows * 2, SCHEMA).repartition(3)
+    for search in (nearest, top_products):
+        found = search(points, points.where("vec_id < 2"), 2)
+        assert sorted((r.query_id, r["rank"], r.vec_id) for r in found.collect()) == [(0, 1, 1), (0, 2, 2), (1, 1, 2), (1, 2, 0)]
+
+
 def test_small_tables(spark):
     for rows in ([], [(0, [1.0, 0.0])], [(0, [1.0, 0.0]), (1, [1.0, 1.0])]):
         points = spark.createDataFrame(rows, SCHEMA)
