@@ -33,5 +33,7 @@ def connected_components(edges: DataFrame, path: str) -> DataFrame:
         if state == known:
             break
         known = state
+    else:
+        raise RuntimeError(f"groups are still apart after {turn} turns")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
