@@ -219,13 +219,16 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
         n, key, block = (table[c].to_numpy() for c in ("n", "key", "own"))
         lists = table["tokens"].combine_chunks()
         cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-        root = np.arange(len(n))
+        root, groups_left = np.arange(len(n)), len(n)
         probes = np.flatnonzero(block == table["i"][0].as_py())
         for x, found in _tree_links(n, cuts, lists.flatten().to_numpy(), probes, percent):
             # a set with many shingles of its own doesn't find itself
             joined = np.unique(root[np.append(found, x)])
             if len(joined) > 1:
                 root[np.isin(root, joined)] = joined[0]
+                groups_left -= len(joined) - 1
+                if groups_left == 1:
+                    break  # further links would join nothing
         apart = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": key[apart], "b": key[root[apart]]})
 
