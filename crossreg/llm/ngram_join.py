@@ -9,7 +9,8 @@ so linked sets share a shingle near the start. All classes that share such a
 shingle meet at one of them, usually one or two groups a class. There the sets
 stand in a prefix tree, each probing it once: partial overlaps are shared by
 all sets below a node, and a subtree is left as soon as the tokens remaining
-can't reach the threshold. Groups above ``BLOCK`` sets meet block by block.
+can't reach the threshold. In groups above ``BLOCK`` sets, those that link with
+the set they meet at are joined first; only the others meet block by block.
 
 Defined cases: a text of fewer than n words has its whole sequence as its one
 shingle; a null text or one without words has none and links with nothing;
@@ -18,7 +19,7 @@ rows with equal ids are documents of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +125,7 @@ def _could_link(texts: DataFrame, words: int, percent: int) -> DataFrame:
             .where("n >= least").select("key"))
 
 
-def _tree_links(n: np.ndarray, cuts: np.ndarray, tokens: np.ndarray, probes: np.ndarray,
+def _tree_links(n: np.ndarray, cuts: np.ndarray, tokens: np.ndarray, probes: Iterable[int],
                 percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each probing set the sets it links with, by one walk down the prefix tree of all.
 
@@ -208,31 +209,77 @@ def links(docs: DataFrame, sets: DataFrame, path: str, text: str = "text", doc_i
     meet = starts.groupBy("h").agg(F.min(F.struct(F.xxhash64("key"), "key"))["key"].alias("home"),
                                    F.count("*").alias("df")).where("df > 1").drop("df")
     homes = staged(starts.join(staged(meet, f"{path}/meet"), "h").select("key", "home").distinct(), f"{path}/homes")
-    blocks = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    groups = (homes.join(blocks, "home").select("key", "home", own.alias("own"), other.alias("other"))
-              .select("key", "home", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    large = staged(homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+                   .where("parts > 1"), f"{path}/large")
+    tied = staged(_tied_to_home(homes, large, ordered, percent), f"{path}/tied")
+
+    # sets that link with their home are joined already; the others of a large group meet every block of it
+    def deal(into: str):
+        return F.pmod(F.xxhash64("key", F.lit(1)), F.greatest(into, F.lit(1))).cast("int")
+
+    marked = homes.join(tied.withColumn("tied", F.lit(True)), ["key", "home"], "left").fillna(False, ["tied"])
+    blocks = (marked.join(large, "home").groupBy("home")
+              .agg(F.ceil(F.count_if(~F.col("tied")) / BLOCK).cast("int").alias("loose"),
+                   F.ceil(F.count_if("tied") / BLOCK).cast("int").alias("bound")))
+    own = F.when(F.col("tied"), F.col("loose") + deal("bound")).otherwise(deal("loose"))
+    last = F.when(F.col("tied"), F.col("loose")).otherwise(F.col("loose") + F.col("bound")) - 1
+    groups = (marked.join(blocks, "home", "left").fillna({"loose": 1, "bound": 0}).where("loose > 0")
+              .select("key", "home", "tied", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+              .select("key", "home", "tied", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
               .join(ordered, "key"))
 
     def link(table: pa.Table) -> pa.Table:
-        n, key, block = (table[c].to_numpy() for c in ("n", "key", "own"))
+        n, key, bound = (table[c].to_numpy() for c in ("n", "key", "tied"))
         lists = table["tokens"].combine_chunks()
         cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-        root, groups_left = np.arange(len(n)), len(n)
-        probes = np.flatnonzero(block == table["i"][0].as_py())
-        for x, found in _tree_links(n, cuts, lists.flatten().to_numpy(), probes, percent):
+        root = np.arange(len(n))
+        root[bound] = first_bound = bound.argmax()
+        for x, found in _tree_links(n, cuts, lists.flatten().to_numpy(), _apart(root), percent):
             # a set with many shingles of its own doesn't find itself
             joined = np.unique(root[np.append(found, x)])
             if len(joined) > 1:
                 root[np.isin(root, joined)] = joined[0]
-                groups_left -= len(joined) - 1
-                if groups_left == 1:
-                    break  # further links would join nothing
-        apart = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": key[apart], "b": key[root[apart]]})
+        at = np.arange(len(n))
+        new = np.flatnonzero((root != at) & (~bound | (at == first_bound)))
+        return pa.table({"a": key[new], "b": key[root[new]]})
 
-    return groups.groupBy("home", "i", "j").applyInArrow(link, "a long, b long")
+    return (groups.groupBy("home", "i", "j").applyInArrow(link, "a long, b long")
+            .union(tied.where("key <> home")))
+
+
+def _tied_to_home(homes: DataFrame, large: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """``(key, home)`` of the sets in large groups that link with the set they meet at, and of that set itself.
+
+    In a group of near copies these are most sets, and they need no comparison
+    among themselves, so its cost grows with its size and not with the square.
+    """
+    centres = (large.join(ordered.withColumnRenamed("key", "home"), "home")
+               .select("home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                       F.col("n").alias("home_n"), F.col("tokens").alias("home_tokens")))
+    part = F.pmod(F.xxhash64("key", F.lit(1)), "parts").cast("int")
+    both = F.size(F.array_intersect("tokens", "home_tokens"))
+    return (homes.join(large, "home").select("key", "home", part.alias("part"))
+            .join(ordered, "key").join(centres, ["home", "part"])
+            .where((F.col("key") == F.col("home"))
+                   | ((100 + percent) * both >= percent * (F.col("n") + F.col("home_n"))))
+            .select("key", "home"))
+
+
+def _apart(root: np.ndarray) -> Iterator[int]:
+    """Sets to compare with all others, until those left have one root, which the caller keeps up to date.
+
+    Of two sets in different groups it is enough to compare one, so most sets
+    of the largest group are never compared.
+    """
+    left = np.arange(len(root))
+    while True:
+        roots = root[left]
+        apart = np.flatnonzero(roots != np.bincount(roots).argmax()) if len(left) else left
+        if not len(apart):
+            return
+        x = left[apart[0]]
+        left = np.delete(left, apart[0])
+        yield x
 
 
 def _groups(docs: DataFrame, path: str, text: str, doc_id: str, words: int,
