@@ -13,22 +13,28 @@ def connected_components(edges: DataFrame, path: str) -> DataFrame:
 
     Each turn links every node's larger neighbours, then its smaller ones, to
     its smallest neighbour, which halves long chains; turns are written under
-    ``path``, so a lost executor costs no earlier turn.
+    ``path``, so a lost executor costs no earlier turn. A node may have any
+    number of neighbours: their rows are spread over tasks.
     """
     def smallest_first(pairs: DataFrame) -> DataFrame:
         return (pairs.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                 .distinct())
 
+    def with_low(pairs: DataFrame, low: DataFrame) -> DataFrame:
+        # on "a" alone ``low`` would keep the partitions of its aggregate, and Spark splits no skewed join of those
+        again = F.xxhash64("a").alias("again")
+        return pairs.select("*", again).join(low.select("*", again), ["a", "again"]).drop("again")
+
     edges, known = staged(smallest_first(edges), f"{path}/turn0"), None
     for turn in range(1, 64):
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(low, "a").where("b > a").select("b", F.col("low").alias("a"))
+        large = with_low(both, low).where("b > a").select("b", F.col("low").alias("a"))
         large = smallest_first(large)
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        edges = staged(smallest_first(small.select("b", F.col("low").alias("a"))
-                                      .union(small.select("a", "low"))), f"{path}/turn{turn}")
+        small = with_low(large, low)
+        edges = staged(smallest_first(small.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))),
+                       f"{path}/turn{turn}")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == known:
             break
