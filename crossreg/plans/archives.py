@@ -19,7 +19,7 @@ from crossreg.plans import reports as rp
 from crossreg.plans.landing import LandedDelivery, land_delivery
 from crossreg.plans.runs import run_reports_per_archive
 from crossreg.session import new_run_dir, staged
-from crossreg.sinks import write_by_archive, write_tsv
+from crossreg.sinks import archives_in, write_by_archive, write_tsv
 from crossreg.sources.archives import read_archive_table
 from crossreg.sources.landed import read_key_list, read_table
 
@@ -39,10 +39,11 @@ def unpacked_lines(archives: DataFrame, out_root: str) -> tuple[DataFrame, DataF
 def land_archives(spark: SparkSession, archives: DataFrame, out_root: str) -> LandedDelivery:
     """Land every sound archive of ``archives`` under ``out_root`` and list the damaged ones."""
     lines, damaged = unpacked_lines(archives, out_root)
-    write_by_archive(damaged, f"{out_root}/{DAMAGED}")
+    write_by_archive(damaged, f"{out_root}/{DAMAGED}", archives_in(damaged, f"{out_root}/{DAMAGED}"))
     land_delivery(spark, lines, out_root, copy_lines=False)
-    sound = archives.join(damaged.select("archive"), "archive", "left_anti")
-    write_by_archive(sound.select("office", F.col("received_at").cast("timestamp"), "archive"), f"{out_root}/{RECEIVED}")
+    sound = archives.join(damaged.select("archive"), "archive", "left_anti").select(
+        "office", F.col("received_at").cast("timestamp"), "archive")
+    write_by_archive(sound, f"{out_root}/{RECEIVED}", archives_in(sound, f"{out_root}/{RECEIVED}"))
     return LandedDelivery(spark, out_root)
 
 

@@ -3,7 +3,7 @@
 ``land_delivery`` turns the raw line table of any number of archives into:
 
 * one typed Parquet table per data member (``persons``, ``vehicles`` ...),
-  partitioned by ``archive``, with ``archive`` and ``line_no`` columns;
+  with ``archive`` and ``line_no`` columns;
 * ``code_tables``: every line of every code table, tagged by archive and table;
 * ``_headers``: the column names that each data table arrived with;
 * ``_manifest``: for every archive and expected member, whether it arrived;
@@ -13,9 +13,9 @@
 
 Lines are decoded and split once into a staging dataset partitioned by table,
 so each typed table reads only its own partition; the independent table writes
-then run as concurrent Spark jobs. Every output is written with
-dynamic partition overwrite: rerunning an archive replaces its partitions, also
-where it no longer has rows, and never appends it twice. Every row is kept; nothing is de-duplicated.
+then run as concurrent Spark jobs. Archives share a fixed number of folders per
+table. Rerunning an archive replaces its rows, also where it no longer has any,
+and never appends it twice. Every row is kept; nothing is de-duplicated.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from crossreg.catalog import DATA_MEMBERS, DELIVERY_LINES_TABLE, MemberSpec, schema_of, spark_type
 from crossreg.session import new_run_dir, staged
-from crossreg.sinks import empty_archive, path_exists, remove_tree, run_concurrently, write_by_archive
+from crossreg.sinks import archives_in, remove_tree, run_concurrently, write_by_archive
 from crossreg.sources import delivery as dl
 from crossreg.sources.landed import read_table
 
@@ -84,35 +84,6 @@ def _summary(data: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _landed_before(spark: SparkSession, out_root: str, manifest: DataFrame, path: str) -> DataFrame | None:
-    """The archives of ``manifest`` that an earlier run landed, or began to; None without any."""
-    if not path_exists(spark, f"{out_root}/{MANIFEST}/_SUCCESS"):
-        return None
-    old = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out_root}/{MANIFEST}")
-    again = staged(old.join(manifest, "archive", "left_semi").select("archive").distinct(), path)
-    return None if again.isEmpty() else again
-
-
-def _empty_old_partitions(spark: SparkSession, out_root: str, again: DataFrame, others: dict[str, DataFrame]) -> None:
-    """Empty the partitions of tables in which archives landed again have no rows any more.
-
-    ``others`` holds this run's rows of the tables that the summary doesn't count.
-    """
-    summary = read_summary(spark, out_root).join(again, "archive", "left_semi")
-    without = summary.where("rows_landed = 0").select("archive", "table_name").unionByName(
-        summary.groupBy("archive").agg(F.sum(F.col("rows_rejected") + F.col("rows_bad_number")).alias("n"))
-        .where("n = 0").select("archive", F.lit(QUARANTINE).alias("table_name")))
-    for name, rows in others.items():
-        without = without.unionByName(again.join(rows, "archive", "left_anti").select("archive", F.lit(name).alias("table_name")))
-    tables = {QUARANTINE: (QUARANTINE, QUARANTINE_SCHEMA), CODES: (CODES, CODES_SCHEMA), HEADERS: (HEADERS, HEADERS_SCHEMA),
-              **{m: (s.dataset, table_schema(s)) for m, s in DATA_MEMBERS.items()}}
-    # names of archives and tables only
-    run_concurrently([
-        (lambda archive=archive, name=tables[table][0], schema=tables[table][1]:
-         empty_archive(spark, f"{out_root}/{name}", archive, schema))
-        for archive, table in without.collect()])
-
-
 def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lines: bool = True) -> DataFrame:
     """Land every archive of ``lines`` under ``out_root``; returns the landing summary.
 
@@ -140,24 +111,24 @@ def land_delivery(spark: SparkSession, lines: DataFrame, out_root: str, copy_lin
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{stage}/manifest")
     codes = spark.read.schema(CODES_SCHEMA).parquet(f"{stage}/codes")
 
-    again = _landed_before(spark, out_root, manifest, f"{stage}/again")
-    # the manifest goes first: it tells a restarted run which archives have partitions to replace
-    write_by_archive(manifest, f"{out_root}/{MANIFEST}")
+    again = archives_in(manifest, f"{out_root}/{MANIFEST}")
+    if again is not None:
+        again = staged(again, f"{stage}/again")
+    # the manifest goes first: it tells a restarted run which archives have rows to replace
+    write_by_archive(manifest, f"{out_root}/{MANIFEST}", again)
     writes = [
         (lambda m=member, s=spec: write_by_archive(
-            dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}"))
+            dl.typed_table(staged_headers, parsed, m), f"{out_root}/{s.dataset}", again))
         for member, spec in DATA_MEMBERS.items()
     ]
     names = staged_headers.where("header is not null").select(*HEADERS_SCHEMA.fieldNames())
     writes += [
-        lambda: write_by_archive(codes, f"{out_root}/{CODES}"),
-        lambda: write_by_archive(names, f"{out_root}/{HEADERS}"),
-        lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}"),
-        lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}"),
+        lambda: write_by_archive(codes, f"{out_root}/{CODES}", again),
+        lambda: write_by_archive(names, f"{out_root}/{HEADERS}", again),
+        lambda: write_by_archive(dl.malformed(parsed), f"{out_root}/{QUARANTINE}", again),
+        lambda: write_by_archive(_summary(parsed, manifest), f"{out_root}/{SUMMARY}", again),
     ]
     run_concurrently(writes)
-    if again is not None:
-        _empty_old_partitions(spark, out_root, again, {CODES: codes, HEADERS: names})
     remove_tree(spark, stage)
     return read_summary(spark, out_root)
 
@@ -197,20 +168,23 @@ class LandedDelivery:
         self.spark = spark
         self.out_root = out_root
 
+    def _table(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.out_root}/{name}").select(*schema.fieldNames())
+
     @property
     def manifest(self) -> DataFrame:
         """For every landed archive and expected table, whether it arrived."""
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.out_root}/{MANIFEST}")
+        return self._table(MANIFEST, MANIFEST_SCHEMA)
 
     @property
     def headers(self) -> DataFrame:
         """``(archive, table_name, header)``: the column names that each data table arrived with."""
-        return self.spark.read.schema(HEADERS_SCHEMA).parquet(f"{self.out_root}/{HEADERS}")
+        return self._table(HEADERS, HEADERS_SCHEMA)
 
     @property
     def codes(self) -> DataFrame:
         """Every landed code-table line."""
-        return self.spark.read.schema(CODES_SCHEMA).parquet(f"{self.out_root}/{CODES}")
+        return self._table(CODES, CODES_SCHEMA)
 
     @property
     def archives(self) -> DataFrame:

@@ -1,15 +1,20 @@
-"""Sinks: tab-separated reports, report bundles and archive-partitioned Parquet tables.
+"""Sinks: tab-separated reports, report bundles and Parquet tables of many archives.
 
 Every write is a distributed ``DataFrame.write``; nothing is collected to the
-driver. Writes overwrite their target, so a retried or rerun job replaces its
-output instead of appending it twice.
+driver. A retried or rerun job replaces its output instead of appending it twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+#: Folders that the archives of a table are spread over, and the column named after them.
+ARCHIVE_PARTS = 16
+PART = "part"
 
 #: Options for tab-separated text: header line, null as an empty field, fields
 #: holding a tab or quote quoted with doubled quotes, spaces kept.
@@ -58,27 +63,58 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_archive(df: DataFrame, path: str) -> None:
-    """Write a table partitioned by ``archive``, replacing the partitions of the archives in ``df``.
+def archives_in(archives: DataFrame, path: str) -> DataFrame | None:
+    """Those of ``archives`` that a table written by :func:`write_by_archive` has rows of; None without any."""
+    spark = archives.sparkSession
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    found = spark.read.parquet(path).select("archive").join(archives, "archive", "left_semi").distinct()
+    return None if found.isEmpty() else found
+
 
-    Other archives stay untouched. A new table starts with a file without
-    rows, so it can always be read with its columns. Rows are rebalanced by
-    archive, which keeps files few and still splits a large archive.
+def write_by_archive(df: DataFrame, path: str, again: DataFrame | None = None) -> None:
+    """Add the rows of some archives to a table, in place of those that the archives of ``again`` have there.
+
+    Archives share a fixed number of folders (``part``, by a hash of their
+    names), so files grow with the rows, not with the number of archives. Other
+    archives' rows stay. A new table starts with a file without rows, so it can
+    always be read with its columns.
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{path}/_SUCCESS"):
         spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
-    (df.hint("rebalance", "archive").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive").parquet(path))
-
-
-def empty_archive(spark: SparkSession, path: str, archive: str, schema: StructType) -> None:
-    """Replace an archive's partition of a table, if it has one, by one without rows."""
-    folder = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    partition = f"{path}/{folder('archive', archive)}"
-    if path_exists(spark, partition):
-        columns = StructType([f for f in schema.fields if f.name != "archive"])
-        spark.createDataFrame([], columns).write.mode("overwrite").parquet(partition)
+    schema = StructType([*df.schema.fields, StructField(PART, IntegerType())])
+    for version in finished_versions(spark, f"{path}/_next"):
+        # a run stopped while it replaced folders: finish that, then leave nothing to repeat
+        _replace_parts(spark.read.schema(schema).parquet(f"{path}/_next/v={version}"), path)
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/_next/v={version}")
+
+    rows = df.withColumn(PART, _part_of_archive())
+    if again is not None:
+        # numbers of folders only
+        parts = [r[0] for r in again.select(_part_of_archive()).distinct().collect()]
+        others = (spark.read.schema(schema).parquet(path).where(F.col(PART).isin(parts))
+                  .join(again, "archive", "left_anti"))
+        following = f"{path}/_next/v={uuid.uuid4().hex}"
+        others.unionByName(rows.where(F.col(PART).isin(parts))).hint("rebalance", PART).write.parquet(following)
+        content = spark.read.schema(schema).parquet(following)
+        _replace_parts(content, path)
+        for part in set(parts) - {r[0] for r in content.select(PART).distinct().collect()}:
+            if path_exists(spark, f"{path}/{PART}={part}"):
+                spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{PART}={part}")
+        remove_tree(spark, following)
+        rows = rows.where(~F.col(PART).isin(parts))
+    rows.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(path)
+
+
+def _part_of_archive() -> Column:
+    return F.pmod(F.crc32("archive"), F.lit(ARCHIVE_PARTS)).cast("int").alias(PART)
+
+
+def _replace_parts(content: DataFrame, path: str) -> None:
+    """Replace the folders that ``content`` has rows for."""
+    (content.hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART).parquet(path))
 
 
 def remove_tree(spark: SparkSession, path: str) -> None:

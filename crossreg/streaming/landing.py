@@ -18,7 +18,7 @@ Every micro-batch (``foreachBatch``) does three idempotent steps:
 3. archives that became complete are landed with
    :func:`crossreg.plans.landing.land_delivery`, reading only the inbox
    folders of the batches that hold them, so the work per batch does not grow
-   with the history. Landing overwrites each archive's partitions, so
+   with the history. Landing replaces the rows of archives landed before, so
    repeating it after a restart changes nothing.
 
 Structured Streaming's checkpoint records which input was processed; together
@@ -43,6 +43,8 @@ from crossreg.sources.landed import table_path
 LINE_SCHEMA = schema_of(
     "archive string, received_at timestamp, member_no int, member string, is_dir boolean, "
     "line_no bigint, line binary")
+#: Size of the files that a micro-batch takes when a whole table is landed: each landing has a fixed cost.
+BATCH_BYTES = 256 << 20
 ARRIVALS_SCHEMA = StructType([
     StructField("archive", StringType()), StructField("received_at", TimestampType()),
     StructField("landed", BooleanType()), StructField("batches", ArrayType(LongType())),
@@ -145,11 +147,15 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def stream_lines(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """Archive lines as a stream of Parquet files landing in ``folder``, oldest first."""
+                 files_per_batch: int = 1, bytes_per_batch: int | None = None) -> DataFrame:
+    """Archive lines as a stream of Parquet files landing in ``folder``, oldest first.
+
+    With ``bytes_per_batch`` a micro-batch takes files up to that size (at least one), however many they are.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .option("latestFirst", "false")
             .parquet(folder))
 
@@ -159,8 +165,8 @@ def delivery_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     out_root = new_run_dir(spark, "delivery_stream_landing")
     lander = ArchiveStreamLander(spark, out_root)
     table = table_path(root, DELIVERY_LINES_TABLE)
-    lines = (stream_lines(spark, table) if _is_folder(spark, table)
-             else stream_lines(spark, root, f"{DELIVERY_LINES_TABLE}.parquet"))
+    folder, pattern = (table, "*.parquet") if _is_folder(spark, table) else (root, f"{DELIVERY_LINES_TABLE}.parquet")
+    lines = stream_lines(spark, folder, pattern, bytes_per_batch=BATCH_BYTES)
     query = lander.start(lines, f"{out_root}/_checkpoint")
     query.awaitTermination()
     lander.flush()

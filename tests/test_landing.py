@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from crossreg import sinks
 from crossreg.catalog import DATA_MEMBERS
 from crossreg.plans import ingest
-from crossreg.plans.landing import QUARANTINE, land_delivery, read_landed, read_summary
+from crossreg.plans.landing import HEADERS, MANIFEST, QUARANTINE, SUMMARY, land_delivery, read_landed, read_summary
 from crossreg.sources.landed import read_table
-from crossreg.streaming.landing import ArchiveStreamLander, delivery_stream_landing, stream_lines
+from crossreg.streaming.landing import LINE_SCHEMA, ArchiveStreamLander, delivery_stream_landing, stream_lines
 
 
 def _bag(df):
@@ -87,6 +90,41 @@ def test_few_files_per_archive_and_table(spark, tiny, scratch):
     assert files.agg(F.max("count")).first()[0] == 1
 
 
+def test_files_do_not_grow_with_archives(spark, scratch):
+    rows = [(f"a{i}.tar.gz", dt.datetime(2020, 1, 1), 0, "DATOS.txt", False, n, line)
+            for i in range(60) for n, line in ((1, b"id_persona"), (2, str(i).encode()))]
+    land_delivery(spark, spark.createDataFrame(rows, LINE_SCHEMA), scratch)
+    landed = spark.read.parquet(f"{scratch}/persons")
+    assert {(r.archive, r.id_persona) for r in landed.collect()} == {(f"a{i}.tar.gz", i) for i in range(60)}
+    for table in ("persons", MANIFEST, SUMMARY, HEADERS):
+        files = spark.read.parquet(f"{scratch}/{table}").select("_metadata.file_path").distinct().count()
+        assert files <= sinks.ARCHIVE_PARTS, table
+
+
+def test_stopped_replacement_is_finished_by_the_next(spark, scratch, monkeypatch):
+    def table(value, *archives):
+        return spark.createDataFrame([(a, value) for a in archives], "archive string, value int")
+
+    names, path = [f"a{i}" for i in range(40)], f"{scratch}/table"
+    sinks.write_by_archive(table(1, *names), path)
+
+    def stop(content, path):
+        # the folders are emptied, and nothing has taken their place yet
+        for part in {r.part for r in content.select("part").distinct().collect()}:
+            table(1).write.mode("overwrite").parquet(f"{path}/part={part}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sinks, "_replace_parts", stop)
+        with pytest.raises(RuntimeError):
+            sinks.write_by_archive(table(2, "a0"), path, table(1, "a0").select("archive"))
+    assert spark.read.parquet(path).count() < len(names)
+    for value in (2, 3):
+        sinks.write_by_archive(table(value, "a0"), path, table(1, "a0").select("archive"))
+        assert {r.archive: r.value for r in spark.read.parquet(path).collect()} == {**dict.fromkeys(names, 1), "a0": value}
+        assert spark.read.parquet(path).count() == len(names)
+
+
 def _arrival_files(root, folder):
     """Arrange the lines as Parquet files in arrival order: two files per archive."""
     table = pq.read_table(f"{root}/delivery_lines.parquet")
