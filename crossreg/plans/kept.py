@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from crossreg.catalog import COVERAGE_MEASURES, DATA_MEMBERS, KEY, schema_of
 from crossreg.operators.coverage import registry_bits, registry_sources
@@ -19,12 +20,14 @@ from crossreg.operators.keys import bit, has_bit
 from crossreg.plans.archives import ARCHIVES_TABLE, found_tables, land_archives, received
 from crossreg.plans.landing import LandedDelivery, read_landed
 from crossreg.session import new_run_dir
-from crossreg.sinks import finished_versions, path_exists, run_concurrently, write_by_archive
+from crossreg.sinks import finished_versions, path_exists, run_concurrently, write_by_archive, write_parquet
 from crossreg.sources.landed import read_table
 
 CURRENT = "_current"
 CURRENT_SCHEMA = schema_of(
     "office string, table_name string, archive string, received_at timestamp, rows bigint, people bigint")
+#: The stored index also says which merge wrote the rows.
+STORED_SCHEMA = StructType([*CURRENT_SCHEMA.fields, StructField("merge", IntegerType())])
 SKETCHES = "people"
 #: Buckets of a sketch, as a power of two: about 0.8% relative error.
 SKETCH_SIZE = 14
@@ -34,19 +37,23 @@ SKETCH_SIZE = 14
 # Current registers
 # --------------------------------------------------------------------------
 
-def current_index(spark: SparkSession, state: str) -> DataFrame:
-    """Per office and table found at least once: the archive whose rows are current, and how many they are."""
+def _stored_index(spark: SparkSession, state: str) -> DataFrame:
     versions = finished_versions(spark, f"{state}/{CURRENT}")
     if not versions:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{state}/{CURRENT}/v={versions[-1]}")
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(f"{state}/{CURRENT}/v={versions[-1]}")
+
+
+def current_index(spark: SparkSession, state: str) -> DataFrame:
+    """Per office and table found at least once: the archive whose rows are current, and how many they are."""
+    return _stored_index(spark, state).select(*CURRENT_SCHEMA.fieldNames())
 
 
 def read_current(spark: SparkSession, state: str, member: str) -> DataFrame:
     """The current rows of one registry, tagged by office and archive."""
-    index = current_index(spark, state).where((F.col("table_name") == member) & (F.col("rows") > 0))
+    index = _stored_index(spark, state).where((F.col("table_name") == member) & (F.col("rows") > 0))
     rows = spark.read.parquet(f"{state}/{DATA_MEMBERS[member].dataset}")
-    return rows.join(index.select("office", "archive"), ["office", "archive"], "left_semi")
+    return rows.join(index.select("office", "archive", "merge"), ["office", "archive", "merge"], "left_semi").drop("merge")
 
 
 def merge_current(spark: SparkSession, landed: LandedDelivery, state: str) -> DataFrame:
@@ -54,32 +61,30 @@ def merge_current(spark: SparkSession, landed: LandedDelivery, state: str) -> Da
 
     An archive replaces a table's rows if it was received later than the one
     supplying them (on a tie, the greater name), so the order of runs doesn't
-    matter. Rows are written first and the index last: until then, readers see
-    the registers as they were, and a run that stopped can be repeated.
+    matter. Each merge writes its rows to one folder per table, whatever the
+    number of offices, and the index last: until then, readers see the registers
+    as they were, and a run that stopped can be repeated.
     """
-    old = current_index(spark, state)
+    old = _stored_index(spark, state)
+    merge = int((finished_versions(spark, f"{state}/{CURRENT}") or ["0"])[-1]) + 1
+    version = f"{merge:09d}"
     tables = {m: read_landed(spark, landed.out_root, m) for m in DATA_MEMBERS}
     sizes = reduce(DataFrame.unionByName, [df.select("archive", F.lit(m).alias("table_name"), KEY) for m, df in tables.items()])
     sizes = (sizes.groupBy("archive", "table_name", KEY).count().groupBy("archive", "table_name")
              .agg(F.sum("count").alias("rows"), F.count(KEY).alias("people")))
     new = found_tables(landed).join(sizes, ["archive", "table_name"], "left").na.fill(0, ["rows", "people"])
-    order = F.struct("received_at", "archive", "is_new", "rows", "people")
-    best = (old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    order = F.struct("received_at", "archive", "merge", "rows", "people")
+    best = (old.unionByName(new.withColumn("merge", F.lit(merge)))
             .groupBy("office", "table_name").agg(F.max(order).alias("b")).select("office", "table_name", "b.*"))
-    version = f"{int((finished_versions(spark, f'{state}/{CURRENT}') or ['0'])[-1]) + 1:09d}"
     best.write.mode("overwrite").parquet(f"{state}/_next/v={version}")
     best = spark.read.schema(best.schema).parquet(f"{state}/_next/v={version}")
 
     def replace(member: str) -> None:
-        path = f"{state}/{DATA_MEMBERS[member].dataset}"
-        rows = tables[member].join(best.where(F.col("is_new") & (F.col("table_name") == member)).select("office", "archive"), "archive")
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            spark.createDataFrame([], rows.schema).write.mode("append").parquet(path)
-        (rows.hint("rebalance", "office", "archive").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("office", "archive").parquet(path))
+        own = best.where((F.col("merge") == merge) & (F.col("table_name") == member)).select("office", "archive")
+        write_parquet(tables[member].join(own, "archive").hint("rebalance"), f"{state}/{DATA_MEMBERS[member].dataset}/merge={merge}")
 
     run_concurrently([lambda m=m: replace(m) for m in tables])
-    best.select(*CURRENT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{state}/{CURRENT}/v={version}")
+    best.select(*STORED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{state}/{CURRENT}/v={version}")
     return current_index(spark, state)
 
 

@@ -206,6 +206,13 @@ def test_current_registers_from_one_run_and_from_two(spark, case):
     people_reached(spark, case, f"{case.folder}/people")
 
 
+def test_current_rows_of_all_offices_share_files(spark, case):
+    kept.merge_current(spark, case.landed, f"{case.folder}/shared")
+    rows = spark.read.parquet(f"{case.folder}/shared/persons")
+    assert rows.select("office").distinct().count() > 1
+    assert rows.select("_metadata.file_path").distinct().count() == 1
+
+
 def people_reached(spark, case, state):
     tables = {"pnc": "PNC", "jub_pen": "JUBILACIONES_PENSIONES", "empleo_dep": "EMPLEO_DEPENDIENTE", "asig_fam": "ASIGNACIONES",
               "fallecidos": "FALLECIDOS", "juridicas": "PERSONAS_JURIDICAS", "rubps": "RUBPS"}
