@@ -106,7 +106,8 @@ def unpaired_rows(tables: dict[str, DataFrame], headers: DataFrame, found: DataF
         both = F.zip_with("arrived", other, lambda a, b: a & b)
         return F.unhex(F.sha2(F.to_json(F.zip_with("content", both, lambda value, kept: F.when(kept, value))), 256))
 
-    rows = rows.join(chains, ["archive", "table_name"]).withColumns({
+    # packed on disk, registries look small enough to be copied to every executor; unpacked they aren't
+    rows = rows.join(chains.hint("shuffle_hash"), ["archive", "table_name"]).withColumns({
         "with_before": F.when(F.col("before").isNotNull(), shared("arrived_before")),
         "with_after": F.when(F.col("after").isNotNull(), shared("arrived_after"))})
     sides = (both_sides(rows, "office", "table_name", "line_no", KEY, "with_before", "with_after")

@@ -34,7 +34,7 @@ def write_register_changes(spark: SparkSession, landed: LandedDelivery, out_root
         own = changed.where(F.col("table_name") == member).select(
             "office", F.col("archive").alias("later_archive"), "previous_archive",
             F.when(F.col("side") > 0, "added").otherwise("removed").alias("change"), F.col("row_archive").alias("archive"), "line_no")
-        write_parquet(tables[member].join(own, ["archive", "line_no"]), f"{out_root}/{DATA_MEMBERS[member].dataset}")
+        write_parquet(tables[member].join(own.hint("merge"), ["archive", "line_no"]), f"{out_root}/{DATA_MEMBERS[member].dataset}")
 
     run_concurrently([lambda member=member: write(member) for member in tables])
     return changed.groupBy("office", "table_name", "archive", "previous_archive", KEY).agg(

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from crossreg.catalog import COVERAGE_MEASURES, DATA_MEMBERS
 from crossreg.operators.screening import FLAGS
-from crossreg.operators.successive import RULE_TABLES, screening_changes
+from crossreg.operators.successive import RULE_TABLES, screening_changes, unpaired_rows
 from crossreg.plans import archives as jobs
 from crossreg.plans import kept, reports
 from crossreg.plans.columns import land_column_types
+from crossreg.plans.landing import read_landed
 from crossreg.plans.runs import run_reports_per_archive
 from crossreg.plans.successive import code_history, write_register_changes
 from tests.brute_force_delivery import Delivery, code_tables, typed_rows, typed_value
@@ -265,3 +266,11 @@ def test_column_types(spark, case):
     colors = spark.read.parquet(f"{case.folder}/columns/vehicles").where("color is not null")
     assert bag(colors.select("archive", "line_no", "color").collect()) == bag([
         *[("m1.tar.gz", i + 2, str(i)) for i in range(3)], ("m1.tar.gz", 5, "7"), *[("m3.tar.gz", i + 2, "red") for i in range(3)], ("m3.tar.gz", 5, "1")])
+
+
+def test_compared_registries_are_not_copied_to_every_executor(spark, case):
+    tables = {m: read_landed(spark, case.landed.out_root, m) for m in DATA_MEMBERS}
+    rows = unpaired_rows(tables, case.landed.headers, jobs.found_tables(case.landed))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    # the join with the chains is the topmost one
+    assert re.search(r"\w+Join", plan).group() == "ShuffledHashJoin"
