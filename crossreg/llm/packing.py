@@ -147,7 +147,8 @@ def minimum_bin_slack(counts: dict[int, int], length: int = SEQUENCE_LENGTH) ->
 
 def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """``pieces`` with sequence_id and offset: gapless from 0 in sequences of at most ``length``."""
-    pieces = staged(pieces, f"{new_run_dir(pieces.sparkSession, 'packing')}/pieces")
+    # ids of documents may repeat; the number of a stored row doesn't
+    pieces = staged(pieces.withColumn("row", F.monotonically_increasing_id()), f"{new_run_dir(pieces.sparkSession, 'packing')}/pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `length` rows
     places = minimum_bin_slack(counts, length)
     parts = 16 + sum(counts.values()) // GROUP_ROWS
@@ -156,7 +157,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (keyed.groupBy("length", "part").count()
                .select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")))
-    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
+    order = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "row")
     # the ids stay out of the sort
     slim = [c for c in pieces.columns if c != "ids"]
     ranked = (keyed.select(*slim, "part").join(offsets, ["length", "part"])
@@ -174,11 +175,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     schema = ", ".join(f"{c} {t}" for c, t in ranked.select(*slim).dtypes)
     placed = ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
     if "ids" not in pieces.columns:
-        return placed
-    key = ["doc_id", "piece", "ids_crc32", "length"]
-    ids = (pieces.select(*[F.col(c).alias(f"k_{c}") for c in key], "ids")
-           .dropDuplicates([f"k_{c}" for c in key]))
-    same = F.lit(True)
-    for c in key:
-        same &= F.col(c).eqNullSafe(F.col(f"k_{c}"))
-    return placed.join(ids, same).drop(*[f"k_{c}" for c in key])
+        return placed.drop("row")
+    # the places are few bytes a piece and are looked up; the ids pass by them, neither sorted nor grouped
+    columns = [c for c in placed.columns if c != "row"]
+    return pieces.select("row", "ids").join(placed.hint("shuffle_hash"), "row").select(*columns, "ids")

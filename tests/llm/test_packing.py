@@ -65,3 +65,12 @@ def test_fullest_combinations():
 
 def test_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string"))).collect() == []
+
+
+def test_token_ids_are_neither_sorted_nor_grouped(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "c")], "doc_id long, text string")
+    packed = pack(token_pieces(docs))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "ids#" in line]
+    assert "ShuffledHashJoin" in packed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((p.doc_id, len(p.ids), p.sequence_id) for p in packed.collect()) == [(1, 3, 0), (1, 3, 0), (2, 2, 0)]
